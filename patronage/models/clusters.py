@@ -66,7 +66,8 @@ def _mean(point: list[Column]) -> Column:
 
 
 def _distances(point: list[Column], centres: list[list[float]]) -> Column:
-    return F.array(*[sum((axis - at) ** 2 for axis, at in zip(point, centre)) for centre in centres])
+    squares = [sum((axis - at) ** 2 for axis, at in zip(point, centre)) for centre in centres]
+    return F.array(*squares)
 
 
 def _nearest(point: list[Column], centres: list[list[float]]) -> Column:

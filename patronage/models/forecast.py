@@ -29,7 +29,8 @@ def forecast_revenue(lines: DataFrame) -> DataFrame:
     history = History.of(lines)
     cutoff = history.last_day - YEAR
     lookback = history.training_horizon(cutoff, YEAR)
-    per_day = _fit_daily_revenue(materialize(history.snapshot(cutoff - lookback, lookback)), lookback)
+    examples = materialize(history.snapshot(cutoff - lookback, lookback))
+    per_day = _fit_daily_revenue(examples, lookback)
     return materialize(
         history.snapshot(cutoff, YEAR).select(
             "customer_id",

@@ -4,7 +4,6 @@ Days are numbered from 1970-01-01. All sums are exact, so a customer's figures d
 how the data happens to be partitioned.
 """
 
-import math
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.nulls import known
-from patronage.operators.skew import in_sequence, lookup
+from patronage.operators.sequence import in_sequence
+from patronage.operators.skew import lookup
 from patronage.sources.scratch import materialize
 
 # How many places apart two products may lie in a customer's history to support a rule.
@@ -82,7 +83,7 @@ def _catalogue_and_histories(training: DataFrame) -> tuple[DataFrame, DataFrame]
     catalogue = materialize(ranked.select("product_id", F.col("position").alias("item")))
     # The hash shuffles the products of one day, so that similar ids do not look related.
     order = ["order_date", F.xxhash64("customer_id", "product_id"), "product_id"]
-    histories = in_sequence(first_bought, order, per=["customer_id"]).join(catalogue, "product_id")
+    histories = in_sequence(first_bought, order, per="customer_id").join(catalogue, "product_id")
     return catalogue, materialize(histories.select("customer_id", "position", "item"))
 
 

@@ -103,7 +103,8 @@ def _customer_months_by_kind(orders: DataFrame) -> DataFrame:
         *[F.sum(name).alias(name) for name in measures],
     )
     opens = known("customer_id") & (F.col("month") == _first_month())
-    first = {name: F.when(F.col("opens"), F.col("earliest")[name]).otherwise(0) for name in measures}
+    earliest = F.col("earliest")
+    first = {name: F.when(F.col("opens"), earliest[name]).otherwise(0) for name in measures}
     kinds = F.array(
         F.struct(
             F.lit("first").alias("order_kind"), *[first[name].alias(name) for name in measures]

@@ -42,11 +42,8 @@ def _neighbours(links: DataFrame) -> DataFrame:
 
 def _only_stars(links: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no other."""
-    degrees = (
-        _neighbours(links)
-        .groupBy("node")
-        .agg(F.count("*").alias("degree"), F.bool_or(F.col("neighbour") < F.col("node")).alias("led"))
-    )
+    is_led = F.bool_or(F.col("neighbour") < F.col("node")).alias("led")
+    degrees = _neighbours(links).groupBy("node").agg(F.count("*").alias("degree"), is_led)
     return degrees.where(F.col("led") & (F.col("degree") > 1)).isEmpty()
 
 

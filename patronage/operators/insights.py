@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from patronage.functions.exact import SHARE_OF_AMOUNT, percent, rounded_mean, rounded_ratio, total
 from patronage.functions.labels import CHURNED, HIGH_VALUE
-from patronage.operators.skew import in_sequence, lookup
+from patronage.operators.sequence import in_sequence
+from patronage.operators.skew import lookup
 from patronage.schema import MEAN_DAYS, money
 from patronage.sources.scratch import materialize
 

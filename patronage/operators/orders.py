@@ -6,7 +6,8 @@ from pyspark.sql.types import DecimalType, LongType
 
 from patronage.functions.nulls import known, nulls_last
 from patronage.operators.entities import ORDER_ITEMS, ORDERS
-from patronage.operators.skew import has_heavy_key, in_sequence, lookup
+from patronage.operators.sequence import in_sequence
+from patronage.operators.skew import has_heavy_key, lookup
 from patronage.schema import money
 
 ORDER_KEY = ["customer_id", "order_id", "order_date"]
@@ -64,7 +65,7 @@ def sequence_orders(base: DataFrame) -> DataFrame:
     A customer's orders follow one another by date, undated ones last, then by id. Orders without
     a customer form one sequence of their own.
     """
-    numbered = in_sequence(base, purchase_order(), per=["customer_id"], previous=["order_date"])
+    numbered = in_sequence(base, purchase_order(), per="customer_id", previous=["order_date"])
     return numbered.select(
         *base.columns,
         F.col("position").alias("order_number"),

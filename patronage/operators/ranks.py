@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.operators.skew import in_sequence
+from patronage.operators.sequence import in_sequence
 from patronage.sources.scratch import materialize
 
 
@@ -33,8 +33,8 @@ def with_mean_ranks(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     rank = F.col("position") - (F.col("count") - 1) / 2
     ranks = materialize(_positions(values).select("measure", "value", rank.alias("rank")))
     for name in columns:
-        own = ranks.where(F.col("measure") == name).select("value", F.col("rank").alias(f"{name}_rank"))
-        rows = rows.join(own, F.col(name).cast("double") == F.col("value")).drop("value")
+        own = ranks.where(F.col("measure") == name).withColumnRenamed("rank", f"{name}_rank")
+        rows = rows.join(own, F.col(name).cast("double") == F.col("value")).drop("measure", "value")
     return rows
 
 
@@ -42,4 +42,4 @@ def _positions(values: DataFrame) -> DataFrame:
     """Each distinct value of each column, with its count and the last position that it takes."""
     stacked = values.unpivot([], values.columns, "measure", "value")
     histogram = materialize(stacked.groupBy("measure", "value").count())
-    return in_sequence(histogram, by=["value"], per=["measure"], weight="count")
+    return in_sequence(histogram, by=["value"], per="measure", weight="count")

@@ -11,7 +11,7 @@ from patronage.functions.nulls import known
 from patronage.limits import DEFAULT_LIMITS, Limits
 from patronage.operators.activity import order_days
 from patronage.operators.customers import with_anchor
-from patronage.operators.skew import in_sequence
+from patronage.operators.sequence import in_sequence
 from patronage.schema import MEAN_DAYS, money
 from patronage.sources.scratch import materialize
 
@@ -118,7 +118,7 @@ def next_order_transitions(lines: DataFrame) -> DataFrame:
         .groupBy("customer_id", "order_id")
         .agg(F.min("order_date").alias("order_date"), F.collect_set("sub_category").alias("bought"))
     )
-    steps = in_sequence(orders, ["order_date", "order_id"], ["customer_id"], previous=["bought"])
+    steps = in_sequence(orders, ["order_date", "order_id"], "customer_id", previous=["bought"])
     # The null target stands for "anything", and so counts all steps from a sub-category.
     targets = F.array_append("bought", F.lit(None).cast("string"))
     moves = (

@@ -37,9 +37,9 @@ def approx_distinct_buyers(lines: DataFrame) -> DataFrame:
             sketch("order_id").alias("orders"),
         )
     )
-    periods = F.array(F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit("all"))
+    periods = [F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit("all")]
     return (
-        months.withColumn("period", F.explode(periods))
+        months.withColumn("period", F.explode(F.array(*periods)))
         .groupBy("period")
         .agg(
             F.sum("lines").alias("line_count"),

@@ -1,19 +1,14 @@
-"""Joins and sequences that stay distributed when one key holds much of the data."""
+"""Find hot keys, and join on them without overloading a task."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 _PROBE_FRACTION = 0.01
 # Fewer sampled rows than this may be chance, and are little work in any case.
 _PROBE_EVIDENCE = 20
 
-_SLICES_PER_TASK = 8
-_MOST_SLICES = 32_768
-_SAMPLES_PER_SLICE = 16
-
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks among which the session spreads a shuffle."""
@@ -38,106 +33,3 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "in
     aliases = {name: f"_other_{name}" for name in key}
     same = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
     return rows.join(table.withColumnsRenamed(aliases), same, how).drop(*aliases.values())
-
-
-def in_sequence(
-    rows: DataFrame,
-    by: Sequence[Column | str],
-    per: Sequence[str] = (),
-    weight: str | None = None,
-    previous: Sequence[str] = (),
-) -> DataFrame:
-    """Number the rows of each group in order, without sorting any large group in one task.
-
-    The sort order is cut into slices of about equal size at sampled keys, and a window numbers
-    each slice. Only a group that holds a cut continues in another slice, so at most two rows per
-    cut carry the counts across, and those are broadcast. The cuts decide the balance but never
-    the result. `rows` is scanned several times and shuffled once, so pass a written table.
-
-    Args:
-        rows: the rows to number.
-        by: the ascending sort key within a group, nulls first. It should be unique there.
-        per: the columns that form the groups; none for one sequence of all rows.
-        weight: a column that says how many positions a row takes; one by default.
-        previous: columns whose value on the preceding row is wanted.
-
-    Returns:
-        The rows with `position`, the total weight up to and including the row, and with
-        `previous_<name>` for each name in `previous`.
-    """
-    keyed = rows.withColumns(
-        {
-            "_key": F.struct(*per, F.struct(*by).alias("_order")),
-            "_weight": (F.col(weight) if weight else F.lit(1)).cast("long"),
-        }
-    )
-    cuts = _sample_cuts(keyed)
-    sliced = keyed.withColumn("_slice", _cuts_reached(F.col("_key"), cuts))
-
-    window = Window.partitionBy(*per, "_slice").orderBy(*by)
-    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    numbered = sliced.select(
-        *rows.columns,
-        "_slice",
-        F.row_number().over(window).alias("_row"),
-        F.sum("_weight").over(so_far).alias("_weight_so_far"),
-        *[F.lag(name).over(window).alias(f"_lag_{name}") for name in previous],
-    )
-    carried = F.broadcast(_carried_into_slices(sliced, cuts, per, previous))
-    within_slice = F.col("_weight_so_far" if weight else "_row")
-    return lookup(numbered, carried, [*per, "_slice"], "left").select(
-        *rows.columns,
-        (within_slice + F.coalesce("_weight_before", F.lit(0))).alias("position"),
-        *[
-            F.when(F.col("_row") == 1, F.col(f"_carried_{name}"))
-            .otherwise(F.col(f"_lag_{name}"))
-            .alias(f"previous_{name}")
-            for name in previous
-        ],
-    )
-
-
-def _sample_cuts(keyed: DataFrame) -> Column:
-    """A constant sorted array of at most `_MOST_SLICES` keys that divide the rows evenly."""
-    slices = min(_SLICES_PER_TASK * shuffle_partitions(keyed), _MOST_SLICES)
-    fraction = min(1.0, slices * _SAMPLES_PER_SLICE / max(keyed.count(), 1))
-    sample = keyed.select("_key").sample(fraction, seed=0)
-    ordered = F.sort_array(F.collect_list("_key"))
-    spaced = F.filter(ordered, lambda _, at: (at + 1) % _SAMPLES_PER_SLICE == 0)
-    (text,) = sample.agg(F.to_json(F.slice(spaced, 1, _MOST_SLICES))).first()
-    return F.sort_array(F.from_json(F.lit(text), ArrayType(keyed.schema["_key"].dataType)))
-
-
-def _cuts_reached(key: Column, cuts: Column) -> Column:
-    """How many of the cuts are at most `key`, found by binary search."""
-    powers = [2**bit for bit in reversed(range(_MOST_SLICES.bit_length()))]
-    steps = F.filter(F.lit(powers), lambda step: step <= F.size(cuts))
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda at, step: F.when(F.get(cuts, at + step - 1) <= key, at + step).otherwise(at),
-    )
-
-
-def _carried_into_slices(
-    sliced: DataFrame, cuts: Column, per: Sequence[str], previous: Sequence[str]
-) -> DataFrame:
-    """For each group at the edge of a slice: its weight and last values in earlier slices."""
-
-    def shares_group_with(cut: Column) -> Column:
-        return F.struct(*[cut[name].alias(name) for name in per]) == F.struct(*per)
-
-    if per:
-        lower, upper = F.get(cuts, F.col("_slice") - 1), F.get(cuts, F.col("_slice"))
-        sliced = sliced.where(shares_group_with(lower) | shares_group_with(upper))
-    edges = sliced.groupBy(*per, "_slice").agg(
-        F.sum("_weight").alias("_weight"),
-        *[F.max_by(name, "_key").alias(name) for name in previous],
-    )
-    window = Window.partitionBy(*per).orderBy("_slice")
-    return edges.select(
-        *per,
-        "_slice",
-        (F.sum("_weight").over(window) - F.col("_weight")).alias("_weight_before"),
-        *[F.lag(name).over(window).alias(f"_carried_{name}") for name in previous],
-    )

@@ -22,8 +22,9 @@ def start(
 ) -> StreamingQuery:
     """Start a writer with its checkpoint under `target`."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = writer.option("checkpointLocation", f"{target}/checkpoint").trigger(**trigger)
     with _state_defaults(spark):
-        return writer.option("checkpointLocation", f"{target}/checkpoint").trigger(**trigger).start()
+        return writer.start()
 
 
 def start_upserts(

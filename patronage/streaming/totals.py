@@ -25,7 +25,11 @@ def start_order_totals(feed: DataFrame, target: str, interval: str | None = None
     totals = (
         _messages(feed.where(known("order_id")), *key, "order_date", *amounts)
         .groupBy(key)
-        .agg(F.min("order_date").alias("order_date"), *order_sums(), F.count("*").alias("line_count"))
+        .agg(
+            F.min("order_date").alias("order_date"),
+            *order_sums(),
+            F.count("*").alias("line_count"),
+        )
     )
     return start_upserts(totals, ORDER_TOTALS, key, target, interval)
 
