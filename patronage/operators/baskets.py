@@ -1,17 +1,27 @@
-"""Products that are often ordered together."""
+"""Products that are often ordered together.
+
+Sets grow by one product per pass, from *projections*: rows that say how many `baskets` contain a
+frequent set, the `prefix`, together with the later products in `rest` that may still extend it.
+Equal projections are merged, and every step is an aggregation or a join that can spill. Spark's
+FP-growth would hold all baskets of a product in one task's memory, and overflows the stack on a
+very long basket.
+"""
 
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.nulls import known
-from patronage.operators.skew import lookup, shuffle_partitions
+from patronage.operators.reshape import stack
+from patronage.operators.skew import lookup
 from patronage.sources.scratch import materialize
 
 _DEFAULT_SHARE = Fraction(5, 10_000)
+# Baskets of up to so many products are projected whole. Longer ones are only searched for the
+# pairs that can still become frequent. The result is exact either way.
+_SHORT_BASKET = 32
 
 
 def frequent_product_sets(
@@ -21,35 +31,90 @@ def frequent_product_sets(
 
     A set needs `min_baskets` orders and `min_share` of all orders. Products that are rare by
     themselves can be in no such set and go first. At most the mean basket size over `min_share`
-    products remain, which bounds every basket. Parallel FP-growth then mines sets of any size.
+    products remain, which bounds every array here however large an order is.
     """
     items = materialize(
         lines.where(known("order_id", "product_id")).select("order_id", "product_id").distinct()
     )
     needed = max(min_baskets, math.ceil(min_share * items.select("order_id").distinct().count()))
+    projections, found = _first_projections(materialize(_baskets(items, needed)), needed), []
+    while True:
+        frequent = materialize(_count_extensions(projections).where(F.col("baskets") >= needed))
+        found.append(frequent)
+        # A set of n products needs n frequent subsets that are one product smaller.
+        if frequent.count() < len(found) + 2:
+            break
+        projections = materialize(_project(_keep_extensions(projections, frequent)))
+    members = F.array_append("prefix", F.col("product_id"))
+    return stack(found).select(
+        members.alias("product_ids"),
+        F.size(members).alias("set_size"),
+        F.col("baskets").alias("basket_count"),
+    )
+
+
+def _baskets(items: DataFrame, needed: int) -> DataFrame:
+    """Each order's frequent products, as a projection with an empty prefix."""
     frequent = items.groupBy("product_id").count().where(F.col("count") >= needed)
-    baskets = materialize(
-        lookup(items, frequent, ["product_id"], "left_semi")
+    return (
+        items.join(materialize(frequent), "product_id", "left_semi")
         .groupBy("order_id")
-        .agg(F.collect_list("product_id").alias("items"))
-        .where(F.size("items") > 1)
-        .select("items")
+        .agg(F.sort_array(F.collect_list("product_id")).alias("rest"))
+        .where(F.size("rest") > 1)
+        .withColumns({"prefix": F.array().cast("array<string>"), "baskets": F.lit(1)})
     )
+
+
+def _project(projections: DataFrame) -> DataFrame:
+    """Move each product of `rest` into the prefix, keeping the products that follow it."""
+    following = F.slice("rest", F.col("at") + 2, F.size("rest"))
     return (
-        _frequent_sets(baskets, needed)
-        .where(F.size("items") > 1)
-        .select(
-            F.sort_array("items").alias("product_ids"),
-            F.size("items").alias("set_size"),
-            F.col("freq").alias("basket_count"),
-        )
+        projections.select("*", F.posexplode("rest").alias("at", "product_id"))
+        .where(F.col("at") + 1 < F.size("rest"))
+        .withColumns({"prefix": F.array_append("prefix", F.col("product_id")), "rest": following})
+        .groupBy("prefix", "rest")
+        .agg(F.sum("baskets").alias("baskets"))
+    )
+
+
+def _count_extensions(projections: DataFrame) -> DataFrame:
+    """How many baskets hold each prefix with each further `product_id`."""
+    extended = projections.withColumn("product_id", F.explode("rest"))
+    return extended.groupBy("prefix", "product_id").agg(F.sum("baskets").alias("baskets"))
+
+
+def _keep_extensions(projections: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Leave in `rest` only the products that are frequent together with the prefix."""
+    allowed = frequent.groupBy("prefix").agg(F.collect_list("product_id").alias("allowed"))
+    kept = F.sort_array(F.array_intersect("rest", "allowed"))
+    promising = lookup(projections.where(F.size("rest") > 1), allowed, ["prefix"])
+    return promising.withColumn("rest", kept)
+
+
+def _first_projections(baskets: DataFrame, needed: int) -> DataFrame:
+    is_short = F.size("rest") <= _SHORT_BASKET
+    short = materialize(_project(baskets.where(is_short)))
+    long_items = baskets.where(~is_short).select("order_id", F.explode("rest").alias("product_id"))
+    if long_items.isEmpty():
+        return short
+    long = (
+        long_items.select("order_id", F.array("product_id").alias("prefix"))
+        .join(materialize(_candidate_pairs(short, long_items, needed)), "prefix")
+        .join(long_items, ["order_id", "product_id"], "left_semi")
+        .groupBy("order_id", "prefix")
+        .agg(F.collect_list("product_id").alias("rest"))
+        .select("prefix", "rest", F.lit(1).alias("baskets"))
     )
+    return short.unionByName(materialize(long))
 
 
-def _frequent_sets(baskets: DataFrame, needed: int) -> DataFrame:
-    count = baskets.count()
-    if count < needed:
-        return baskets.limit(0).withColumn("freq", F.lit(0).cast("long"))
-    # The miner rounds share times count up; half a basket keeps that clear of float error.
-    miner = FPGrowth(minSupport=(needed - 0.5) / count, numPartitions=shuffle_partitions(baskets))
-    return miner.fit(baskets).freqItemsets
+def _candidate_pairs(short: DataFrame, long_items: DataFrame, needed: int) -> DataFrame:
+    """The pairs that would be frequent if all long baskets of their first product held them.
+
+    A pair that is in no short basket can be frequent only if both its products are frequent in
+    the long baskets alone, so just those products are projected.
+    """
+    seen = _count_extensions(short.unionByName(_project(_baskets(long_items, needed))))
+    chances = long_items.groupBy(F.array("product_id").alias("prefix")).count()
+    hopeful = lookup(seen, chances, ["prefix"]).where(F.col("baskets") + F.col("count") >= needed)
+    return hopeful.select("prefix", "product_id")
