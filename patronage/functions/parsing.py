@@ -1,50 +1,45 @@
-"""Strict parsers for landed text. Text that is malformed gives null, never an error.
-
-Each parser first matches the accepted spelling, because Spark's casts accept more than that.
-"""
+"""Strict parsers for landed text. Text that is malformed gives null, never an error."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DecimalType, IntegralType
+from pyspark.sql.types import DataType, DateType, DecimalType, IntegerType, LongType
 
 # The accepted spellings, with optional ASCII white space around them. There is no year 0000.
 _DAY_FIRST_DATE = r"\A\s*+(\d{1,2})[-/.](\d{1,2})[-/.](?!0000)(\d{4})\s*+\z"
 _INTEGER = r"\A\s*+[+-]?\d++\s*+\z"
-_DIGITS_WITH_POINT = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
-_PLAIN_NUMBER = rf"\A\s*+{_DIGITS_WITH_POINT}\s*+\z"
-_SCIENTIFIC_NUMBER = rf"\A\s*+{_DIGITS_WITH_POINT}[eE][+-]?\d++\s*+\z"
+_NUMBER = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
+_SPELLINGS = {
+    DateType: _DAY_FIRST_DATE,
+    IntegerType: _INTEGER,
+    LongType: _INTEGER,
+    DecimalType: _NUMBER,
+}
+
+
+def parse_as(text: Column, kind: DataType) -> Column:
+    """The text as a day-first date, an integer or a decimal; null if it is malformed.
 
+    The spelling is matched first, because Spark's casts accept far more than they should here.
+    """
+    return F.when(text.rlike(_SPELLINGS[type(kind)]), convert_to(text, kind))
 
-def parse_date(text: Column) -> Column:
-    """Day, month and four-digit year, separated by hyphens, slashes or dots."""
-    year_first = F.regexp_replace(text, _DAY_FIRST_DATE, "$3-$2-$1")
-    return F.when(text.rlike(_DAY_FIRST_DATE), year_first.try_cast(DateType()))
 
+def convert_to(text: Column, kind: DataType) -> Column:
+    """The value of well-spelled text; null if it names no real day or does not fit the type.
 
-def parse_integer(text: Column, kind: IntegralType) -> Column:
-    """An optional sign and digits."""
-    return F.when(text.rlike(_INTEGER), text.try_cast(kind))
+    Decimals are rounded half away from zero.
+    """
+    if isinstance(kind, DateType):
+        return F.regexp_replace(text, _DAY_FIRST_DATE, "$3-$2-$1").try_cast(kind)
+    if isinstance(kind, DecimalType):
+        has_exponent = text.contains("e") | text.contains("E")
+        return F.when(has_exponent, _scientific(text, kind)).otherwise(text.try_cast(kind))
+    return text.try_cast(kind)
 
 
-def parse_decimal(text: Column, kind: DecimalType) -> Column:
-    """A number with optional sign, point and exponent, rounded half away from zero."""
+def _scientific(text: Column, kind: DecimalType) -> Column:
     # An exponent like that of 1e-999999999 would make the decimal cast spell out a billion
     # digits, so numbers far outside the type are settled by their size as a double.
     size = F.abs(text.try_cast("double"))
-    scientific = F.when(size < 10.0 ** -(kind.scale + 1), F.lit(0).cast(kind)).when(
-        size < 10.0**kind.precision, text.try_cast(kind)
-    )
-    return F.when(text.rlike(_PLAIN_NUMBER), text.try_cast(kind)).when(
-        text.rlike(_SCIENTIFIC_NUMBER), scientific
-    )
-
-
-def parse_as(text: Column, kind: DataType) -> Column:
-    """The text as a value of the given type. Strings pass through unchanged."""
-    if isinstance(kind, DateType):
-        return parse_date(text)
-    if isinstance(kind, IntegralType):
-        return parse_integer(text, kind)
-    if isinstance(kind, DecimalType):
-        return parse_decimal(text, kind)
-    return text
+    vanishes, may_fit = size < 10.0 ** -(kind.scale + 1), size < 10.0**kind.precision
+    return F.when(vanishes, F.lit(0).cast(kind)).when(may_fit, text.try_cast(kind))

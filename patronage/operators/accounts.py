@@ -35,7 +35,7 @@ def linked_accounts(lines: DataFrame) -> DataFrame:
 
 def _links(lines: DataFrame) -> DataFrame:
     """One edge from each user of a shared identity to its smallest user, instead of all pairs."""
-    name = F.replace(F.lower("customer_name"), F.lit(" "))
+    name = F.lower(F.replace("customer_name", F.lit(" ")))
     uses = (
         lines.select("customer_id", "customer_name", "postal_code")
         .distinct()

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.csv_fields import has_fields, split_fields
+from patronage.functions.once import evaluated_once
 from patronage.schema import LANDING_TYPES
 
 BROKEN_REASON = f"not {len(LANDING_TYPES)} well-formed comma-separated fields"
@@ -23,13 +24,7 @@ def split_records(records: DataFrame) -> DataFrame:
     All fields of a broken record are null.
     """
     fields = F.when(_is_whole(), split_fields(F.col("record_text")))
-    # Behind a generator, a record is split once rather than again in every later filter.
-    split = data_records(records).withColumn("_fields", F.explode(F.array(fields)))
-    return split.select(
-        *records.columns,
-        F.col("_fields").isNull().alias("is_broken"),
-        *[F.get("_fields", at).alias(name) for at, name in enumerate(LANDING_TYPES)],
-    )
+    return _with_fields(data_records(records), fields)
 
 
 def refused_files(records: DataFrame) -> DataFrame:
@@ -43,9 +38,18 @@ def refused_files(records: DataFrame) -> DataFrame:
 
 
 def landed_text(records: DataFrame, refused: DataFrame) -> DataFrame:
-    """The all-text lines of every file that is not refused. Each file is one load."""
-    accepted = records.join(refused, "file_id", "left_anti")
-    return split_records(accepted).select(F.col("file_id").alias("load_id"), *LANDING_TYPES)
+    """The all-text lines of every file that `refused_files` has not listed. Each is one load."""
+    accepted = data_records(records).join(refused, "file_id", "left_anti")
+    split = _with_fields(accepted, split_fields(F.col("record_text")))
+    return split.select(F.col("file_id").alias("load_id"), *LANDING_TYPES)
+
+
+def _with_fields(records: DataFrame, fields: Column) -> DataFrame:
+    return records.withColumn("_fields", evaluated_once(fields)).select(
+        *records.columns,
+        F.col("_fields").isNull().alias("is_broken"),
+        *[F.get("_fields", at).alias(name) for at, name in enumerate(LANDING_TYPES)],
+    )
 
 
 def _is_whole() -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql.types import DecimalType, LongType
 from patronage.functions.nulls import known, nulls_last
 from patronage.operators.entities import ORDER_ITEMS, ORDERS
 from patronage.operators.sequence import in_sequence
-from patronage.operators.skew import has_heavy_key, lookup
+from patronage.operators.skew import hot_keys, lookup, salted_join
 from patronage.schema import money
 
 ORDER_KEY = ["customer_id", "order_id", "order_date"]
@@ -15,6 +15,7 @@ ORDER_KEY = ["customer_id", "order_id", "order_date"]
 BASE_INPUTS = ["customer_id", *ORDERS.columns, "product_id", *ORDER_ITEMS.attributes]
 
 _ITEM_KEY = list(ORDER_ITEMS.grain)
+_SALTS = 64
 _MEASURE_TYPES = {
     "order_revenue": money(20),
     "total_quantity": LongType(),
@@ -40,23 +41,11 @@ def order_level_base(lines: DataFrame) -> DataFrame:
     an order or a product are left out. `reconcile_orders` gives the true totals.
     """
     lines = lines.where(known("order_id"))
-    if has_heavy_key(lines, "order_id"):
-        charges = _charges_of_any_size(lines)
-    else:
-        # Every order fits a task, so this one shuffle serves all the steps below.
-        lines = lines.repartition("order_id")
-        charges = _charges_within_task(lines)
-    totals = charges.groupBy("order_id", "customer_id").agg(
-        *[F.sum(name).alias(name) for name in _MEASURE_TYPES]
-    )
-    headers = ORDERS.of(lines).groupBy("order_id", "order_date").agg(F.count("*").alias("headers"))
-    return totals.join(headers.hint("merge"), "order_id").select(
-        *ORDER_KEY,
-        *[
-            (F.col(name) * F.col("headers")).cast(kind).alias(name)
-            for name, kind in _MEASURE_TYPES.items()
-        ],
-    )
+    huge_orders = hot_keys(lines, "order_id")
+    if not huge_orders:
+        return _roll_up(lines)
+    is_huge = F.col("order_id").isin(huge_orders)
+    return _roll_up(lines.where(~is_huge)).union(_roll_up_huge(lines.where(is_huge)))
 
 
 def sequence_orders(base: DataFrame) -> DataFrame:
@@ -116,26 +105,45 @@ def _line_measures() -> dict[str, Column]:
     }
 
 
-def _charges_within_task(lines: DataFrame) -> DataFrame:
-    """Each line with the sums of all lines of its order and product."""
+def _roll_up(lines: DataFrame) -> DataFrame:
+    """For orders that fit a task. One partitioning by order serves every step."""
+    lines = lines.repartition("order_id")
     same_item = Window.partitionBy(_ITEM_KEY)
-    return lines.where(known("product_id")).select(
+    charges = lines.where(known("product_id")).select(
         "order_id",
         "customer_id",
         *[F.sum(value).over(same_item).alias(name) for name, value in _line_measures().items()],
     )
+    return _times_headers(_summed(charges).join(_headers(lines).hint("merge"), "order_id"))
 
 
-def _charges_of_any_size(lines: DataFrame) -> DataFrame:
-    """The same charges, summed before each shuffle and never gathered by order."""
-    per_customer = (
-        lines.where(known("product_id"))
-        .groupBy(*_ITEM_KEY, "customer_id")
-        .agg(F.count("*").alias("lines"))
-    )
-    per_item = lines.where(known("product_id")).groupBy(_ITEM_KEY).agg(*order_sums())
-    return lookup(per_customer, per_item, _ITEM_KEY).select(
+def _roll_up_huge(lines: DataFrame) -> DataFrame:
+    """The same for orders of any size. Lines are summed before each shuffle, never by order."""
+    items = lines.where(known("product_id"))
+    per_customer = items.groupBy(*_ITEM_KEY, "customer_id").agg(F.count("*").alias("lines"))
+    charges = lookup(per_customer, items.groupBy(_ITEM_KEY).agg(*order_sums()), _ITEM_KEY).select(
         "order_id",
         "customer_id",
         *[(F.col(name) * F.col("lines")).alias(name) for name in _MEASURE_TYPES],
     )
+    dated = salted_join(_summed(charges), _headers(lines), "order_id", F.col("customer_id"), _SALTS)
+    return _times_headers(dated)
+
+
+def _summed(charges: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in _MEASURE_TYPES]
+    return charges.groupBy("order_id", "customer_id").agg(*sums)
+
+
+def _headers(lines: DataFrame) -> DataFrame:
+    return ORDERS.of(lines).groupBy("order_id", "order_date").agg(F.count("*").alias("headers"))
+
+
+def _times_headers(orders: DataFrame) -> DataFrame:
+    return orders.select(
+        *ORDER_KEY,
+        *[
+            (F.col(name) * F.col("headers")).cast(kind).alias(name)
+            for name, kind in _MEASURE_TYPES.items()
+        ],
+    )

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from patronage.functions.once import evaluated_once
 from patronage.operators.skew import lookup, shuffle_partitions
 
 _SLICES_PER_TASK = 16
@@ -21,11 +22,11 @@ _MOST_CUTS = 32_767
 _SAMPLES_PER_SLICE = 16
 
 
-class _Cuts(NamedTuple):
-    """A constant sorted array of keys, and the group in which each of them lies."""
+class _Cut(NamedTuple):
+    """The key, as JSON, at which a slice begins, and the group in which it lies."""
 
-    keys: Column
-    groups: list[Any]
+    key: str
+    group: Any
 
 
 def in_sequence(
@@ -50,12 +51,11 @@ def in_sequence(
         "_key", F.struct("_group", *by)
     )
     cuts = _sample_cuts(keyed)
-    sliced = _with_slice(keyed, cuts)
-
     slice_key = [per, "_slice"] if per else ["_slice"]
+
     window = Window.partitionBy(slice_key).orderBy(*by)
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    numbered = sliced.select(
+    numbered = _with_slice(keyed, cuts).select(
         *rows.columns,
         "_slice",
         F.row_number().over(window).alias("_row"),
@@ -63,17 +63,8 @@ def in_sequence(
         *[F.lag(name).over(window).alias(f"_lag_{name}") for name in previous],
     )
 
-    slices = sliced.where(_is_among(F.col("_group"), set(cuts.groups))).groupBy(slice_key).agg(
-        (F.sum(weight) if weight else F.count("*")).alias("_weight"),
-        *[F.max_by(name, "_key").alias(name) for name in previous],
-    )
-    chain = Window.partitionBy(slice_key[:-1]).orderBy("_slice")
-    carried = slices.select(
-        *slice_key,
-        (F.sum("_weight").over(chain) - F.col("_weight")).alias("_weight_before"),
-        *[F.lag(name).over(chain).alias(f"_carried_{name}") for name in previous],
-    )
-
+    large_groups = _with_slice(keyed.where(_in_a_cut_group(cuts)), cuts)
+    carried = _carried_into_slices(large_groups, slice_key, weight, previous)
     within_slice = F.col("_weight_so_far" if weight else "_row")
     return lookup(numbered, F.broadcast(carried), slice_key, "left").select(
         *rows.columns,
@@ -87,40 +78,57 @@ def in_sequence(
     )
 
 
-def _sample_cuts(keyed: DataFrame) -> _Cuts:
-    """Evenly spaced keys of a sample, in the groups that are large enough to hold several."""
+def _sample_cuts(keyed: DataFrame) -> list[_Cut]:
+    """Evenly spaced keys of a sample, in order, from the groups that fill a slice or more."""
     slices = min(_SLICES_PER_TASK * shuffle_partitions(keyed), _MOST_CUTS)
     fraction = min(1.0, slices * _SAMPLES_PER_SLICE / max(keyed.count(), 1))
     sample = keyed.select("_key").sample(fraction, seed=0)
 
-    def ends_a_full_slice(key: Column, at: Column) -> Column:
+    def follows_a_full_slice(key: Column, at: Column) -> Column:
         start = F.get("keys", at - _SAMPLES_PER_SLICE)
         return (at > 0) & (at % _SAMPLES_PER_SLICE == 0) & key["_group"].eqNullSafe(start["_group"])
 
-    text, groups = (
+    cuts = (
         sample.agg(F.sort_array(F.collect_list("_key")).alias("keys"))
-        .select(F.slice(F.filter("keys", ends_a_full_slice), 1, _MOST_CUTS).alias("cuts"))
-        .select(F.to_json("cuts"), "cuts._group")
-        .first()
+        .select(F.explode(F.filter("keys", follows_a_full_slice)).alias("cut"))
+        .select(F.to_json("cut"), "cut._group")
     )
-    keys = F.from_json(F.lit(text), ArrayType(keyed.schema["_key"].dataType))
-    return _Cuts(F.sort_array(keys), groups)
+    return [_Cut(*row) for row in cuts.take(_MOST_CUTS)]
 
 
-def _with_slice(keyed: DataFrame, cuts: _Cuts) -> DataFrame:
+def _with_slice(keyed: DataFrame, cuts: list[_Cut]) -> DataFrame:
     """Add `_slice`, the number of cuts up to the row's key.
 
-    This is a binary search with one projection per step, which keeps it in generated code.
+    This is a binary search that finds one bit per projection, which keeps it in generated code.
+    Each step is given only the cuts that it can ask about.
     """
+    keys_type = ArrayType(keyed.schema["_key"].dataType)
     at = F.col("_slice")
     sliced = keyed.withColumn("_slice", F.lit(0))
-    for bit in reversed(range(len(cuts.groups).bit_length())):
-        further = at + 2**bit
-        reached = F.get(cuts.keys, further - 1) <= F.col("_key")
-        sliced = sliced.withColumn("_slice", F.when(reached, further).otherwise(at))
-    return sliced
+    for bit in reversed(range(len(cuts).bit_length())):
+        level = ",".join(cut.key for cut in cuts[2**bit - 1 :: 2 ** (bit + 1)])
+        reached = F.get(F.from_json(F.lit(f"[{level}]"), keys_type), at) <= F.col("_key")
+        sliced = sliced.withColumn("_slice", at * 2 + F.when(reached, 1).otherwise(0))
+    return sliced.withColumn("_slice", evaluated_once(at))
 
 
-def _is_among(group: Column, values: set[Any]) -> Column:
-    listed = group.isin(sorted(values - {None}))
-    return listed | group.isNull() if None in values else listed
+def _in_a_cut_group(cuts: list[_Cut]) -> Column:
+    groups = {cut.group for cut in cuts}
+    listed = F.col("_group").isin(sorted(groups - {None}))
+    return listed | F.col("_group").isNull() if None in groups else listed
+
+
+def _carried_into_slices(
+    sliced: DataFrame, slice_key: list[str], weight: str | None, previous: Sequence[str]
+) -> DataFrame:
+    """For each slice of a group: the weight of the slices before it, and their last values."""
+    slices = sliced.groupBy(slice_key).agg(
+        (F.sum(weight) if weight else F.count("*")).alias("_weight"),
+        *[F.max_by(name, "_key").alias(name) for name in previous],
+    )
+    chain = Window.partitionBy(slice_key[:-1]).orderBy("_slice")
+    return slices.select(
+        *slice_key,
+        (F.sum("_weight").over(chain) - F.col("_weight")).alias("_weight_before"),
+        *[F.lag(name).over(chain).alias(f"_carried_{name}") for name in previous],
+    )

@@ -1,12 +1,13 @@
 """Find hot keys, and join on them without overloading a task."""
 
 from collections.abc import Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _PROBE_FRACTION = 0.01
-# Fewer sampled rows than this may be chance, and are little work in any case.
+# Up to so many sampled rows of one key may be chance, and are little work in any case.
 _PROBE_EVIDENCE = 20
 
 
@@ -15,13 +16,17 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def has_heavy_key(rows: DataFrame, key: str) -> bool:
-    """Whether, judging by a sample, one key holds over a quarter of a task's fair share."""
+def hot_keys(rows: DataFrame, key: str) -> list[Any]:
+    """The keys that, judging by a sample, hold over a quarter of a task's fair share of the rows.
+
+    There are fewer than four of them per shuffle partition, whatever the size of the data.
+    """
     sizes = rows.select(key).sample(_PROBE_FRACTION, seed=0).groupBy(key).count()
     largest, sampled = sizes.agg(F.max("count"), F.sum("count")).first()
-    if largest is None or largest < _PROBE_EVIDENCE:
-        return False
-    return largest * 4 * shuffle_partitions(rows) > sampled
+    limit = max(_PROBE_EVIDENCE, (sampled or 0) // (4 * shuffle_partitions(rows)))
+    if (largest or 0) <= limit:
+        return []
+    return [value for value, _ in sizes.where(F.col("count") > limit).collect()]
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
@@ -33,3 +38,17 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "in
     aliases = {name: f"_other_{name}" for name in key}
     same = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
     return rows.join(table.withColumnsRenamed(aliases), same, how).drop(*aliases.values())
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: Column, salts: int
+) -> DataFrame:
+    """An inner join that deals the rows of each key out to several tasks by `spread_by`.
+
+    `table` is copied once per salt. This is for joins whose skew adaptive execution cannot see:
+    those of streams, and those whose output is far larger than their input.
+    """
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    dealt = dealt.repartition(shuffle_partitions(rows), key, "_salt")
+    return dealt.join(copies.hint("merge"), [key, "_salt"]).drop("_salt")

@@ -6,13 +6,15 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions.parsing import parse_as
+from patronage.functions.parsing import convert_to, parse_as
 from patronage.schema import LINE_COLUMNS, LINE_TYPES, TYPED_COLUMNS
 
 
 def stage_tolerant(landed: DataFrame) -> DataFrame:
     """Type every line. Malformed values become null, and `reject_reason` lists their columns."""
-    typed = landed.withColumns({f"_typed_{name}": _parsed(name) for name in TYPED_COLUMNS})
+    typed = landed.withColumns(
+        {f"_typed_{name}": parse_as(F.col(name), LINE_TYPES[name]) for name in TYPED_COLUMNS}
+    )
     faults = [
         F.when(F.col(name).isNotNull() & F.col(f"_typed_{name}").isNull(), name)
         for name in TYPED_COLUMNS
@@ -45,9 +47,10 @@ def refused_loads(landed: DataFrame) -> DataFrame:
 
 
 def stage_clean(landed: DataFrame, refused: DataFrame) -> DataFrame:
-    """The typed lines of every load that is not refused."""
-    accepted = landed.join(refused, "load_id", "left_anti")
-    return accepted.withColumns({name: _parsed(name) for name in TYPED_COLUMNS})
+    """The typed lines of every load that `refused_loads` has not listed in `refused`."""
+    return landed.join(refused, "load_id", "left_anti").withColumns(
+        {name: convert_to(F.col(name), LINE_TYPES[name]) for name in TYPED_COLUMNS}
+    )
 
 
 def column_profile(landed: DataFrame) -> DataFrame:
@@ -78,9 +81,5 @@ def column_profile(landed: DataFrame) -> DataFrame:
     )
 
 
-def _parsed(name: str) -> Column:
-    return parse_as(F.col(name), LINE_TYPES[name])
-
-
 def _is_malformed(text: Column, name: str) -> Column:
     return text.isNotNull() & parse_as(text, LINE_TYPES[name]).isNull()

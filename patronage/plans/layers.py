@@ -13,13 +13,19 @@ from patronage.sources.scratch import materialize
 class Layers:
     """Builds each layer when it is first asked for, and only those that it needs.
 
-    A layer reuses what earlier requests have written. Of facts, summary and dimension, ask for
-    those that are wanted in this order.
+    Args:
+        lines: the typed order lines.
+        limits: the churn and value limits.
+        share_base: write the order-level table once, for a caller who needs several of `base`,
+            `facts` and the per-customer layers. Otherwise each computes just the columns it uses.
     """
 
-    def __init__(self, lines: DataFrame, limits: Limits = DEFAULT_LIMITS) -> None:
+    def __init__(
+        self, lines: DataFrame, limits: Limits = DEFAULT_LIMITS, *, share_base: bool = False
+    ) -> None:
         self.lines = lines
         self.limits = limits
+        self._share_base = share_base
 
     @cached_property
     def customers(self) -> DataFrame:
@@ -29,24 +35,25 @@ class Layers:
     @cached_property
     def base(self) -> DataFrame:
         """The order-level table."""
-        return orders.order_level_base(self.lines)
-
-    @cached_property
-    def written_base(self) -> DataFrame:
-        """The order-level table as a written table, which from now on also serves as `base`."""
-        self.base = materialize(self.base)
-        return self.base
+        base = orders.order_level_base(self.lines)
+        return materialize(base) if self._share_base else base
 
     @cached_property
     def facts(self) -> DataFrame:
         """The fact table."""
-        return orders.sequence_orders(self.written_base)
+        return orders.sequence_orders(self.base if self._share_base else materialize(self.base))
 
     @cached_property
     def totals(self) -> DataFrame:
         """The written totals of each customer."""
         return materialize(customers.customer_totals(self.base))
 
+    @cached_property
+    def lifespans(self) -> DataFrame:
+        """Only the order counts and dates of the totals, which is half the work."""
+        totals = customers.customer_totals(self.base)
+        return materialize(totals.select("customer_id", *customers.LIFESPAN_COLUMNS))
+
     @cached_property
     def profiles(self) -> DataFrame:
         """The summary's figures, once per customer."""
@@ -58,14 +65,11 @@ class Layers:
         return customers.behavior_summary(self.customers, self.profiles)
 
     @cached_property
-    def lifespans(self) -> DataFrame:
-        """Each customer's order count and dates. Unless the totals exist, no amounts are read."""
-        if "totals" in vars(self):
-            return self.totals
-        totals = customers.customer_totals(self.base)
-        return materialize(totals.select("customer_id", *customers.LIFESPAN_COLUMNS))
+    def dimension(self) -> DataFrame:
+        """The customer dimension, sharing the totals with the summary."""
+        return customers.dim_customers(self.customers, self.totals, self.limits)
 
     @cached_property
-    def dimension(self) -> DataFrame:
-        """The customer dimension."""
+    def dimension_alone(self) -> DataFrame:
+        """The same dimension from the lifespans, for a caller who needs no amounts."""
         return customers.dim_customers(self.customers, self.lifespans, self.limits)

@@ -15,32 +15,30 @@ def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows in each layer, from the landed text to the summary."""
     landed = read_table(spark, data_dir, "landed_lines")
     staged = staging.stage_clean(landed, materialize(staging.refused_loads(landed)))
-    layers = Layers(materialize(staged.drop(*entities.PRODUCTS.attributes)))
-    facts, summary = layers.facts, layers.summary
+    layers = Layers(materialize(staged.drop(*entities.PRODUCTS.attributes)), share_base=True)
     return quality.row_counts(
         {
             "raw": landed,
             "staging": layers.lines,
             "customers": layers.customers,
             "base": layers.base,
-            "fact": facts,
+            "fact": layers.facts,
             "dimension": layers.dimension,
-            "summary": summary,
+            "summary": layers.summary,
         }
     )
 
 
 def preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """A few rows of five layers as JSON, for a first look."""
-    layers = layers_of(spark, data_dir)
-    base, summary = layers.written_base, layers.summary
+    layers = Layers(read_lines(spark, data_dir), share_base=True)
     return stack(
         [
             quality.preview("staging", layers.lines, 5),
             quality.preview("orders", entities.ORDERS.of(layers.lines), 5),
-            quality.preview("base", base, 50),
+            quality.preview("base", layers.base, 50),
             quality.preview("dimension", layers.dimension, 50),
-            quality.preview("summary", summary, 100),
+            quality.preview("summary", layers.summary, 100),
         ]
     )
 
@@ -69,7 +67,7 @@ def first_order_gap_check(
 
 def dim_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the rows of the customer dimension split into active and churned."""
-    return quality.status_counts(layers_of(spark, data_dir).dimension)
+    return quality.status_counts(layers_of(spark, data_dir).dimension_alone)
 
 
 def entity_grain_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,22 +9,22 @@ from patronage.sources.tables import read_lines
 
 def status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers are active and how many churned."""
-    return insights.status_distribution(layers_of(spark, data_dir).dimension)
+    return insights.status_distribution(layers_of(spark, data_dir).dimension_alone)
 
 
 def one_time_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers ordered exactly once."""
-    return insights.one_time_buyers(layers_of(spark, data_dir).dimension)
+    return insights.one_time_buyers(layers_of(spark, data_dir).dimension_alone)
 
 
 def one_time_buyer_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The percentage of customers who ordered exactly once."""
-    return insights.one_time_buyer_share(layers_of(spark, data_dir).dimension)
+    return insights.one_time_buyer_share(layers_of(spark, data_dir).dimension_alone)
 
 
 def first_purchase_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """The percentage of customers who churned after a single order."""
-    return insights.first_purchase_churn(layers_of(spark, data_dir).dimension)
+    return insights.first_purchase_churn(layers_of(spark, data_dir).dimension_alone)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronage.operators import accounts, acquisition, insights, segmentation, sketches
 from patronage.operators.customers import customer_totals
+from patronage.operators.orders import BASE_INPUTS
 from patronage.plans.concurrent import run_together
 from patronage.plans.layers import Layers
 from patronage.queries.context import layers_of
-from patronage.schema import LINE_COLUMNS
+from patronage.sources.scratch import materialize
 from patronage.sources.tables import read_lines, read_table
 
 
@@ -82,9 +83,10 @@ def first_order_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summary_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers who are new, or change status or tier, once the feed is added."""
-    history = read_lines(spark, data_dir)
-    messages = read_table(spark, data_dir, "line_feed").dropDuplicates(["message_id"])
-    before, after = Layers(history), Layers(history.union(messages.select(LINE_COLUMNS)))
+    history = read_lines(spark, data_dir).select(BASE_INPUTS)
+    messages = read_table(spark, data_dir, "line_feed").select("message_id", *BASE_INPUTS)
+    added = materialize(messages.distinct().drop("message_id"))
+    before, after = Layers(history), Layers(history.union(added))
     old, new = run_together(spark, lambda: before.profiles, lambda: after.profiles)
     return segmentation.profile_changes(old, new)
 

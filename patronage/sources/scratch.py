@@ -25,11 +25,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def runs_locally(spark: SparkSession) -> bool:
+    """Whether the session is one process on one machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(_SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master != "local" and not context.master.startswith("local["):
+        if not runs_locally(spark):
             raise RuntimeError(f"set {_SHARED_FOLDER_SETTING} to a folder all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="patronage-"))
         folder = context.getCheckpointDir()

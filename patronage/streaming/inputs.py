@@ -10,12 +10,16 @@ from patronage.sources.tables import read_as
 
 MOST_FILES_PER_BATCH = 2_000
 
+_ROWS_PER_FILE = 30_000
+# By default Spark ignores a file that was written a week before the latest one it has seen.
+_ANY_AGE = "36500d"
+
 
 def watch_folder(
     spark: SparkSession, folder: str, table: str, files_per_batch: int = MOST_FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files that lie in or arrive at a folder, under a source table's schema."""
-    reader = spark.readStream.schema(SOURCE_SCHEMAS[table])
+    reader = spark.readStream.schema(SOURCE_SCHEMAS[table]).option("maxFileAge", _ANY_AGE)
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(str(folder))
 
 
@@ -29,7 +33,8 @@ def replay(spark: SparkSession, path: str, table: str, target: str, batches: int
     if len(rows.inputFiles()) < batches:
         inbox = TableStore(spark, f"{target}/inbox")
         if table not in inbox:
-            inbox.replace(table, rows.repartition(batches * max(rows.rdd.getNumPartitions(), 1)))
+            files_per_batch = 1 + rows.count() // (batches * _ROWS_PER_FILE)
+            inbox.replace(table, rows.repartition(batches * files_per_batch))
         (path,) = inbox.folders(table)
         rows = inbox.read(table)
     per_batch = math.ceil(len(rows.inputFiles()) / batches)

@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from patronage.sources.scratch import runs_locally
 from patronage.sources.store import TableStore
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -51,13 +52,14 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
 
     No line is too late to count, so state never expires. RocksDB keeps it off the heap, and its
     changelog makes a checkpoint as small as the batch. Each state partition costs a commit per
-    batch, so there is one per core.
+    batch, so a single machine gets one per core.
     """
     defaults = {
         f"{_STATE_STORE}.providerClass": _ROCKSDB,
         f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
+    if runs_locally(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, defaults[name])

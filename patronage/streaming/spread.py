@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patronage.operators.skew import salted_join
+
 _MOST_BROADCAST_BYTES = 64 * 2**20
 _SALTS = 16
 
@@ -24,6 +26,4 @@ def join_stored(
     (size,) = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
     if (size or 0) <= broadcast_bytes:
         return stream.join(F.broadcast(table), key)
-    salted = stream.withColumn("_salt", F.spark_partition_id() % _SALTS)
-    copies = table.withColumn("_salt", F.explode(F.lit(list(range(_SALTS)))))
-    return salted.join(copies.hint("merge"), [key, "_salt"]).drop("_salt")
+    return salted_join(stream, table, key, F.struct(*stream.columns), _SALTS)

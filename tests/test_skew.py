@@ -11,7 +11,7 @@ from patronage.operators.components import connected_components
 from patronage.operators.insights import revenue_buckets
 from patronage.operators.ranks import with_mean_ranks
 from patronage.operators.sequence import in_sequence
-from patronage.operators.skew import has_heavy_key, lookup
+from patronage.operators.skew import hot_keys, lookup
 from patronage.sources.scratch import materialize
 from patronage.sources.tables import read_lines
 from tests.support.compare import assert_matches_sql, bag
@@ -49,6 +49,12 @@ def test_sequence_spreads_hot_groups_over_tasks(skewed, settings):
     assert largest_task_share(in_sequence(skewed, ["id"], "key")) < 0.25
 
 
+def test_sequence_with_as_many_cuts_as_on_a_large_cluster(spark, settings):
+    rows = materialize(spark.range(600_000))
+    settings({"spark.sql.shuffle.partitions": "2500"})
+    assert in_sequence(rows, ["id"]).where("position != id + 1").count() == 0
+
+
 def test_lookup_is_split_at_a_hot_key(skewed, settings):
     settings(
         {
@@ -63,14 +69,14 @@ def test_lookup_is_split_at_a_hot_key(skewed, settings):
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
-def test_heavy_key_is_told_from_even_keys(skewed):
-    assert has_heavy_key(skewed, "key")
-    assert not has_heavy_key(skewed, "id")
-    assert not has_heavy_key(skewed.limit(0), "key")
+def test_hot_keys_are_told_from_even_ones(skewed):
+    assert set(hot_keys(skewed, "key")) == {"hot", None}
+    assert hot_keys(skewed, "id") == []
+    assert hot_keys(skewed.limit(0), "key") == []
 
 
-def test_plan_for_heavy_orders_gives_the_same_totals(spark, messy, monkeypatch):
-    monkeypatch.setattr(orders, "has_heavy_key", lambda rows, key: True)
+def test_plan_for_huge_orders_gives_the_same_totals(spark, messy, monkeypatch):
+    monkeypatch.setattr(orders, "hot_keys", lambda rows, key: ["", *[f"O{n}" for n in range(200)]])
     assert_matches_sql(orders.order_level_base(read_lines(spark, messy)), messy, "order_level_base")
 
 

@@ -1,5 +1,6 @@
 """The streaming jobs across stops, repeated batches and late lines."""
 
+import os
 from datetime import datetime
 from functools import partial
 from pathlib import Path
@@ -15,7 +16,7 @@ from patronage.streaming import alerts, intake, totals
 from patronage.streaming.inputs import replay, watch_folder
 from patronage.streaming.spread import join_stored
 from tests.support.compare import assert_matches_sql, bag
-from tests.support.tables import day, line, read_rows, write_file
+from tests.support.tables import day, frame, line, read_rows, write_file
 
 
 class Deliveries:
@@ -77,9 +78,12 @@ def test_every_record_is_staged_or_quarantined_once(spark, messy, target):
     job.deliver_with_a_crash(records)
     triaged = intake.read_triaged_records(spark, target)
     assert_matches_sql(triage.loaded_lines(triaged), messy, "stream_csv_staging")
-    staged = bag(triage.loaded_lines(triaged).select("file_id", "record_no"))
-    others = [row for row in bag(r.values() for r in records) if row[1] > 1 and row[:2] not in staged]
-    assert bag(triage.quarantined_records(triaged).drop("outcome", "reason")) == bag(others)
+    not_staged = (
+        frame(spark, records, "export_records")
+        .where("record_no > 1")
+        .join(triage.loaded_lines(triaged), ["file_id", "record_no"], "left_anti")
+    )
+    assert bag(triage.quarantined_records(triaged).drop("outcome", "reason")) == bag(not_staged)
 
 
 def test_churn_alerts_follow_the_clock_and_late_lines(spark, target):
@@ -106,6 +110,14 @@ def test_replay_comes_in_several_batches_and_only_once(spark, messy, target):
     assert batches() == []
 
 
+def test_file_that_was_written_long_ago_still_lands(spark, target):
+    job = Deliveries(spark, intake.start_message_landing, target)
+    job.deliver([message(1, "A", 0)])
+    os.utime(write_file(job.inbox / "old.parquet", "line_feed", [message(2, "A", 0)]), (1, 1))
+    job.deliver([])
+    assert intake.read_landed_messages(spark, target).count() == 2
+
+
 def test_starting_a_job_leaves_the_session_as_it_was(spark, target):
     before = spark.conf.getAll
     Deliveries(spark, intake.start_message_landing, target).deliver([message(1, "A", 0)])
