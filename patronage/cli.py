@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from patronage.limits import DEFAULT_LIMITS, Limits
 from patronage.plans import refresh, report, warehouse
 from patronage.queries.registry import QUERIES
+from patronage.sources.store import TableStore
 from patronage.sources.tables import read_as
 
 
@@ -41,6 +42,14 @@ def _append(options: argparse.Namespace) -> None:
     refresh.add_messages(store, read_as(store.spark, options.source, "line_feed"))
 
 
+def _compact(options: argparse.Namespace) -> None:
+    """Fold past changes into the tables, and list the folders that are no longer used."""
+    store = TableStore(_session(), options.warehouse)
+    store.compact()
+    for folder in store.unused_folders():
+        print(folder)
+
+
 def _report(options: argparse.Namespace) -> None:
     """Store and show the answers to the six business questions."""
     store = warehouse.open_warehouse(_session(), options.warehouse)
@@ -88,6 +97,7 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--mid-value", type=Decimal, default=DEFAULT_LIMITS.mid_value)
     command("correct", _correct, "source", "warehouse")
     command("append", _append, "source", "warehouse")
+    command("compact", _compact, "warehouse")
     command("report", _report, "warehouse")
     sql = command("sql", _sql, "warehouse", "statement")
     query = command("query", _query)

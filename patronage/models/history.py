@@ -6,8 +6,8 @@ how the data happens to be partitioned.
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -90,7 +90,7 @@ def fit_purchase_chance(examples: DataFrame) -> Column:
         array_to_vector(F.array(*features)).alias("features"),
         F.col("bought_later").cast("double").alias("label"),
     )
-    model = LogisticRegression(regParam=_RIDGE).fit(labelled)
+    model = GeneralizedLinearRegression(family="binomial", regParam=_RIDGE).fit(labelled)
     log_odds = F.lit(round(model.intercept, _COEFFICIENT_PLACES))
     for feature, coefficient in zip(features, model.coefficients.toArray().tolist()):
         log_odds += feature * round(coefficient, _COEFFICIENT_PLACES)

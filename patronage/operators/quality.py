@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from patronage.functions.exact import total
 from patronage.functions.nulls import known
-from patronage.operators.entities import Entity
+from patronage.operators.entities import ORDER_ITEMS, ORDERS, Entity
 from patronage.operators.reshape import stack
 from patronage.schema import money
 
@@ -118,5 +118,37 @@ def revenue_by_layer(lines: DataFrame, totals: DataFrame, summary: DataFrame) ->
     return stack(layers).withColumn("revenue_change", change.cast(money(38)))
 
 
+def overcount_by_cause(lines: DataFrame, base: DataFrame) -> DataFrame:
+    """Orders with their true and reported revenue, for each mix of the three causes of error.
+
+    A header that varies between lines and a repeated product both inflate an order, and a line
+    that lacks its product is lost. Orders with none of these are reported exactly.
+    """
+    lines = lines.where(known("order_id"))
+    items = (
+        lines.groupBy(*ORDER_ITEMS.grain)
+        .agg(F.count("product_id").alias("listings"), F.sum("sales").alias("sales"))
+        .groupBy("order_id")
+        .agg(
+            (F.max("listings") > 1).alias("repeats_product"),
+            (F.min("listings") == 0).alias("lacks_product"),
+            F.sum("sales").alias("sales"),
+        )
+    )
+    headers = ORDERS.of(lines).groupBy("order_id").agg((F.count("*") > 1).alias("varies_header"))
+    reported = base.groupBy("order_id").agg(F.sum("order_revenue").alias("reported"))
+    return (
+        items.join(headers, "order_id")
+        .join(reported, "order_id", "left")
+        .groupBy("varies_header", "repeats_product", "lacks_product")
+        .agg(
+            F.count("*").alias("orders"),
+            total("sales", money(30)).alias("true_revenue"),
+            total("reported", money(30)).alias("reported_revenue"),
+        )
+        .withColumn("overstated_by", F.col("reported_revenue") - F.col("true_revenue"))
+    )
+
+
 def _first_with_gap() -> Column:
     return F.col("is_first_order") & known("days_since_last_order")

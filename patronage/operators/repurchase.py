@@ -16,6 +16,7 @@ from patronage.schema import MEAN_DAYS, money
 from patronage.sources.scratch import materialize
 
 GAP_PERCENTILES = (25, 50, 75, 90, 99)
+WINBACK_HORIZONS = (30, 90, 180, 365)
 
 
 def repeat_purchase_funnel(facts: DataFrame) -> DataFrame:
@@ -108,6 +109,43 @@ def second_order_survival(orders: DataFrame) -> DataFrame:
     ).withColumn("survival", F.product(still_waiting).over(Window.orderBy("duration_days")))
 
 
+def winback_rate_by_tier(
+    orders: DataFrame,
+    limits: Limits = DEFAULT_LIMITS,
+    horizons: Sequence[int] = WINBACK_HORIZONS,
+) -> DataFrame:
+    """How often churned customers came back within so many days, by their tier when they left.
+
+    A lapse counts for a horizon only if the data runs that far past it, so recent lapses do not
+    drag the rate down. A customer counts once for each of their lapses.
+    """
+    history = Window.partitionBy("customer_id").orderBy("order_date")
+    days_churned = F.datediff(F.lead("order_date").over(history), "order_date") - limits.churn_days
+    silences = materialize(
+        order_days(orders.where(known("order_date")))
+        .select(
+            "customer_id",
+            "order_date",
+            value_segment(F.sum("revenue").over(history), limits).alias("value_segment"),
+            days_churned.alias("days_churned"),
+        )
+        .where(~known("days_churned") | (F.col("days_churned") > 0))
+    )
+    within = F.col("within_days")
+    lapses, returns = F.count("*"), F.count_if(F.col("days_churned") <= within)
+    return (
+        with_anchor(silences, "order_date")
+        .withColumn("within_days", F.explode(F.lit(list(horizons))))
+        .where(F.datediff("anchor", "order_date") >= within + limits.churn_days)
+        .groupBy("value_segment", within)
+        .agg(
+            lapses.alias("lapses"),
+            returns.alias("returns"),
+            percent(returns, lapses).alias("return_pct"),
+        )
+    )
+
+
 def next_order_transitions(lines: DataFrame) -> DataFrame:
     """How often each sub-category is followed by each other in a customer's very next order.
 

@@ -88,6 +88,12 @@ def revenue_by_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.revenue_by_layer(layers.lines, layers.totals, layers.summary)
 
 
+def overcount_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much revenue each kind of faulty order misstates, to show what to fix first."""
+    layers = layers_of(spark, data_dir)
+    return quality.overcount_by_cause(layers.lines, layers.base)
+
+
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers, products and postal codes on at least 0.5% of the lines."""
     return sketches.heavy_keys(read_lines(spark, data_dir))

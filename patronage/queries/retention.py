@@ -82,6 +82,11 @@ def second_order_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     return repurchase.second_order_survival(layers_of(spark, data_dir).base)
 
 
+def winback_rate_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often churned customers of each tier come back: the rate a campaign has to beat."""
+    return repurchase.winback_rate_by_tier(layers_of(spark, data_dir).base)
+
+
 def next_order_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which sub-categories customers buy in the order that follows each sub-category."""
     return repurchase.next_order_transitions(read_lines(spark, data_dir))

@@ -124,6 +124,12 @@ class TableStore:
             self._add(name, _Part(rows=None, hides=folder, rank=1))
         return self._scan(name, folder).select(keys.columns)
 
+    def compact(self) -> None:
+        """Rewrite the tables that have changed rows, so that reading them needs no join."""
+        for name in self.tables:
+            if any(part.hides for part in self._parts(name)[1:]):
+                self.replace(name, self.read(name))
+
     def note(self, name: str) -> Any:
         """A value that a job has recorded about its progress, or None."""
         return self._state["notes"].get(name)

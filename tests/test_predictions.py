@@ -126,3 +126,18 @@ def test_histories_too_short_to_learn_from(spark, days):
     assert churn.churn_quality(predictions).auc is None
     assert forecast.forecast_quality(forecasts).rank_correlation is None
     assert recommend.recommend_products(lines).offers.collect() == []
+
+
+@pytest.mark.parametrize("days_of_stayer", [(0, 250, 700, 900, 1000), range(0, 1001, 10)])
+def test_two_customers_are_enough_to_fit(spark, days_of_stayer):
+    lines = frame(spark, [line("gone", "O", 0), *[line("stays", "O", on) for on in days_of_stayer]])
+    churn_probability = by_customer(churn.predict_churn(lines)).churn_probability
+    predicted_revenue = by_customer(forecast.forecast_revenue(lines)).predicted_revenue
+    assert 0 <= churn_probability.stays < churn_probability.gone <= 1
+    assert 0 <= predicted_revenue.gone < predicted_revenue.stays
+
+
+def test_customers_who_look_alike_get_the_observed_rate(spark):
+    rows = [line(who, "O", 0) for who in "ABCD"] + [line("A", "O", 250), line("A", "O", 400)]
+    found = by_customer(churn.predict_churn(frame(spark, rows)))
+    assert list(found.churn_probability[1:]) == pytest.approx([0.75] * 3, abs=0.01)

@@ -58,6 +58,10 @@ def test_many_changes_behave_like_a_dictionary(spark, target):
     assert bag(TableStore(spark, target).read("t")) == bag(expected.items())
     assert len(store.folders("t")) < 8
 
+    store.compact()
+    (folder,) = store.folders("t")
+    assert bag(spark.read.parquet(folder)) == bag(expected.items())
+
 
 def test_second_writer_is_refused(spark, target):
     first, second = TableStore(spark, target), TableStore(spark, target)
