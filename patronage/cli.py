@@ -4,8 +4,9 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from decimal import Decimal
+from decimal import Decimal, InvalidOperation
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.limits import DEFAULT_LIMITS, Limits
@@ -17,10 +18,14 @@ from patronage.sources.tables import read_as
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
-    options = _parser().parse_args(argv)
+    parser = _parser()
+    options = parser.parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("patronage").setLevel(logging.INFO)
-    options.run(options)
+    try:
+        options.run(options)
+    except (ValueError, AnalysisException) as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")
 
 
 def _build(options: argparse.Namespace) -> None:
@@ -93,8 +98,8 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--kind", choices=kinds, default="csv", help="the form of the source")
     build.add_argument("--resume", action="store_true", help="keep the tables that are finished")
     build.add_argument("--churn-days", type=int, default=DEFAULT_LIMITS.churn_days)
-    build.add_argument("--high-value", type=Decimal, default=DEFAULT_LIMITS.high_value)
-    build.add_argument("--mid-value", type=Decimal, default=DEFAULT_LIMITS.mid_value)
+    build.add_argument("--high-value", type=_amount, default=DEFAULT_LIMITS.high_value)
+    build.add_argument("--mid-value", type=_amount, default=DEFAULT_LIMITS.mid_value)
     command("correct", _correct, "source", "warehouse")
     command("append", _append, "source", "warehouse")
     command("compact", _compact, "warehouse")
@@ -109,6 +114,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _amount(text: str) -> Decimal:
+    try:
+        return Decimal(text)
+    except InvalidOperation:
+        raise argparse.ArgumentTypeError(f"{text!r} is not an amount") from None
+
+
 def _session() -> SparkSession:
     return SparkSession.builder.appName("patronage").getOrCreate()
 

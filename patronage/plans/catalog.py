@@ -23,19 +23,26 @@ ENTITY_TABLES = {
 WAREHOUSE_TABLES = (LANDING, STAGING, *ENTITY_TABLES, BASE, FACTS, DIMENSION, SUMMARY)
 
 # Findings, kept for whoever looks after the data.
-EXPORT_FILES = "export_files"
 REFUSED_FILES = "refused_files"
 REFUSED_LOADS = "refused_loads"
 REPEATED_ORDERS = "repeated_orders"
 FIRST_ORDERS_WITH_GAP = "first_orders_with_gap"
-QUARANTINED_RECORDS = "quarantined_records"
 QUARANTINED_CORRECTIONS = "quarantined_corrections"
+FINDINGS = (
+    REFUSED_FILES,
+    REFUSED_LOADS,
+    REPEATED_ORDERS,
+    FIRST_ORDERS_WITH_GAP,
+    QUARANTINED_CORRECTIONS,
+)
 
 # Working tables, from which a later run continues.
+EXPORT_FILES = "export_files"
 CUSTOMER_TOTALS = "customer_totals"
 APPLIED_CORRECTIONS = "applied_corrections"
 APPLIED_MESSAGES = "applied_messages"
 
 # The record-by-record load.
 LOADED_LINES = "loaded_lines"
+QUARANTINED_RECORDS = "quarantined_records"
 FILE_ACCOUNTS = "file_accounts"

@@ -40,16 +40,14 @@ def log_findings(store: TableStore, table: str) -> None:
 def land_records(store: TableStore, records: DataFrame) -> DataFrame:
     """Store the landing table, and the files that are refused for a broken record."""
     with store.transaction():
-        refused = store.replace(catalog.REFUSED_FILES, landing.refused_files(records))
-        log_findings(store, catalog.REFUSED_FILES)
+        refused = _refuse(store, catalog.REFUSED_FILES, landing.refused_files(records), "file_id")
         return store.replace(catalog.LANDING, landing.landed_text(records, refused))
 
 
 def stage_landed(store: TableStore, landed: DataFrame) -> DataFrame:
     """Store the staging table, and the loads that are refused for a malformed value."""
     with store.transaction():
-        refused = store.replace(catalog.REFUSED_LOADS, staging.refused_loads(landed))
-        log_findings(store, catalog.REFUSED_LOADS)
+        refused = _refuse(store, catalog.REFUSED_LOADS, staging.refused_loads(landed), "load_id")
         return store.replace(catalog.STAGING, staging.stage_clean(landed, refused))
 
 
@@ -89,3 +87,13 @@ def store_summary(
     """Store the behaviour summary."""
     profiles = customers.customer_profiles(totals, limits)
     return store.replace(catalog.SUMMARY, customers.behavior_summary(variants, profiles))
+
+
+def _refuse(store: TableStore, table: str, refused: DataFrame, key: str) -> DataFrame:
+    """Store and report refusals, each with the path of its file if the build read files."""
+    if catalog.EXPORT_FILES in store:
+        paths = store.read(catalog.EXPORT_FILES).withColumnRenamed("file_id", key)
+        refused = refused.join(paths, key, "left")
+    stored = store.replace(table, refused)
+    log_findings(store, table)
+    return stored

@@ -126,13 +126,13 @@ def audit_warehouse(store: TableStore) -> Audit:
 
 
 def publish_views(spark: SparkSession, target: str) -> list[str]:
-    """Make the tables of a finished warehouse known to `spark.sql`, and return their names.
+    """Make a finished warehouse's tables and findings known to `spark.sql`; return their names.
 
     The views read the stored files, so any session can call this and nothing is rebuilt. They
     stay on the build that they were made from, even while a later one runs.
     """
     store = open_warehouse(spark, target)
-    names = [name for name in catalog.WAREHOUSE_TABLES if name in store]
+    names = [name for name in (*catalog.WAREHOUSE_TABLES, *catalog.FINDINGS) if name in store]
     for name in names:
         store.read(name).createOrReplaceTempView(name)
     return names

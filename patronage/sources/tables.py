@@ -13,8 +13,15 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def read_as(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read the Parquet data at `path` under the schema of a source table."""
-    return spark.read.schema(SOURCE_SCHEMAS[table]).parquet(path)
+    """Read the Parquet data at `path` under the schema of a source table.
+
+    Data that lacks a column is refused, because Spark would fill it with nulls silently.
+    """
+    schema = SOURCE_SCHEMAS[table]
+    present = {name.lower() for name in spark.read.parquet(path).columns}
+    if missing := [name for name in schema.fieldNames() if name not in present]:
+        raise ValueError(f"{path} is no {table} table: it lacks {', '.join(missing)}")
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

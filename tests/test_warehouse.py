@@ -12,7 +12,7 @@ from patronage.plans.warehouse import SourceKind, audit_warehouse, build_warehou
 from patronage.queries import checks, sql
 from patronage.queries.context import source_in
 from patronage.sources.store import TableStore
-from patronage.sources.tables import read_table
+from patronage.sources.tables import read_table, table_path
 from tests.support.compare import ask, assert_matches_sql, bag
 
 
@@ -104,7 +104,8 @@ def test_refusals_and_gaps_are_reported(unbroken, messy):
 
 def test_published_views_read_the_stored_tables(spark, unbroken):
     analyst = spark.newSession()
-    assert publish_views(analyst, unbroken.root) == list(catalog.WAREHOUSE_TABLES)
+    names = publish_views(analyst, unbroken.root)
+    assert names == [*catalog.WAREHOUSE_TABLES, *catalog.FINDINGS[:-1]]
     published = {name: bag(analyst.table(name)) for name in catalog.WAREHOUSE_TABLES}
     assert published == contents(unbroken)
 
@@ -114,6 +115,13 @@ def test_command_line_answers_sql(spark, unbroken, target):
     assert bag(spark.read.parquet(target)) == bag(unbroken.read(catalog.DIMENSION))
 
 
+def test_command_line_refuses_a_table_of_the_wrong_kind(spark, unbroken, messy, capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["append", table_path(messy, "order_lines"), unbroken.root])
+    assert "lacks message_id, sent_at" in capsys.readouterr().err
+    assert TableStore(spark, unbroken.root).version == unbroken.version
+
+
 def test_loading_files_again_adds_nothing(spark, messy, target):
     store, records = TableStore(spark, target), read_table(spark, messy, "export_records")
     load_with_quarantine(store, records.where("file_id IN (0, 2, 7)"))
