@@ -63,6 +63,22 @@ def sequence_orders(base: DataFrame) -> DataFrame:
     )
 
 
+def continue_sequence(base: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The facts of written orders that follow others of their customers.
+
+    `earlier` gives each `customer_id` its `orders_before` and their latest `date_before`.
+    """
+    facts = sequence_orders(base)
+    number = F.col("order_number") + F.col("orders_before")
+    gap = F.when(F.col("is_first_order"), F.datediff("order_date", "date_before"))
+    return lookup(facts, earlier, ["customer_id"]).select(
+        *base.columns,
+        number.alias("order_number"),
+        gap.otherwise(F.col("days_since_last_order")).alias("days_since_last_order"),
+        (number == 1).alias("is_first_order"),
+    )
+
+
 def purchase_order() -> list[Column]:
     """The sort key of a customer's orders."""
     return [*nulls_last("order_date"), F.col("order_id")]

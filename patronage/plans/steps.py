@@ -15,12 +15,6 @@ from patronage.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
-# The tables that follow from a customer's facts alone, and so change together with them.
-DERIVED_FROM_FACTS = {
-    catalog.CUSTOMER_TOTALS: customers.customer_totals,
-    catalog.REPEATED_ORDERS: quality.repeated_orders,
-    catalog.FIRST_ORDERS_WITH_GAP: quality.first_orders_with_gap,
-}
 _FINDINGS_LOGGED = 10
 
 
@@ -65,7 +59,12 @@ def store_facts(store: TableStore, base: DataFrame) -> DataFrame:
     """Store the fact table, the customer totals, and the facts that break the table's rules."""
     with store.transaction():
         facts = store.replace(catalog.FACTS, orders.sequence_orders(base))
-        replace_all(store, {name: derive(facts) for name, derive in DERIVED_FROM_FACTS.items()})
+        derived = {
+            catalog.CUSTOMER_TOTALS: customers.customer_totals(facts),
+            catalog.REPEATED_ORDERS: quality.repeated_orders(facts),
+            catalog.FIRST_ORDERS_WITH_GAP: quality.first_orders_with_gap(facts),
+        }
+        replace_all(store, derived)
     log_findings(store, catalog.REPEATED_ORDERS)
     log_findings(store, catalog.FIRST_ORDERS_WITH_GAP)
     return facts

@@ -6,7 +6,8 @@ import shutil
 import pytest
 
 from patronage import Limits, cli
-from patronage.plans import catalog, steps
+from patronage.operators import customers
+from patronage.plans import catalog
 from patronage.plans.quarantine import load_with_quarantine
 from patronage.plans.warehouse import SourceKind, audit_warehouse, build_warehouse, publish_views
 from patronage.queries import checks, sql
@@ -46,7 +47,7 @@ def test_build_that_fails_within_a_step_is_resumed(spark, exports, unbroken, tar
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setitem(steps.DERIVED_FROM_FACTS, catalog.CUSTOMER_TOTALS, fail)
+        patch.setattr(customers, "customer_totals", fail)
         build_warehouse(spark, exports, target)
     stopped = TableStore(spark, target)
     assert catalog.FACTS not in stopped
