@@ -1,9 +1,11 @@
 """Decimal arithmetic that rounds exactly once.
 
 Spark's `avg` and `/` round to a few extra places, so rounding their result again can be a cent
-off: 100.00 over 20,001 rows would give 0.01. These expressions divide without a remainder.
+off: 100.00 over 20,001 rows would give 0.01. These expressions check for that and undo it.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -23,12 +25,14 @@ def rounded_ratio(numerator: Column, denominator: Column, result: DecimalType) -
     """
     if result.scale > _MOST_PLACES:
         raise ValueError(f"at most {_MOST_PLACES} places are exact, got {result.scale}")
-    per_unit = 10**result.scale
+    dividend = F.abs(numerator).cast(_WORKING_TYPE) * 10**result.scale
     divisor = F.abs(denominator).cast(_WORKING_TYPE)
-    half_added = F.abs(numerator).cast(_WORKING_TYPE) * (2 * per_unit) + divisor
-    whole = half_added - F.try_mod(half_added, divisor * 2)
-    sign = F.when((numerator < 0) != (denominator < 0), -1).otherwise(1)
-    return F.try_divide(whole * sign, divisor * (2 * per_unit)).cast(result)
+    units = F.round(F.try_divide(dividend, divisor))
+    # The division may have lifted a quotient just below a half onto it. Multiplying is exact.
+    lifted = (units * 2 - 1) * divisor > dividend * 2
+    unit = Decimal(1).scaleb(-result.scale)
+    signed_unit = F.when((numerator < 0) != (denominator < 0), -unit).otherwise(unit)
+    return ((units - lifted.cast("int")) * signed_unit).cast(result)
 
 
 def percent(part: Column, whole: Column, result: DecimalType = SHARE_OF_COUNT) -> Column:

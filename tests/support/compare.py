@@ -39,4 +39,5 @@ def assert_matches_sql(result, data_dir, name):
     columns, rows = ask(data_dir, sql.statement(name))
     assert result.dtypes == columns, f"{result.dtypes} should be {columns}"
     found, wanted = bag(result), bag(rows)
-    assert found == wanted, f"extra {list(found - wanted)[:3]}, missing {list(wanted - found)[:3]}"
+    extra, missing = list(found - wanted), list(wanted - found)
+    assert found == wanted, f"{name} on {data_dir}: extra {extra[:3]}, missing {missing[:3]}"

@@ -27,6 +27,9 @@ def test_ratio_is_rounded_once(spark, places):
         for denominator in ("2", "-8", "3", "0.16", "20001", "400000000001")
         for _ in range(15)
     ]
+    next_to_a_half = [Decimal(10**9) + Decimal(cents) / 100 for cents in (-1, 0, 1)]
+    divisor = Decimal(2 * 10 ** (9 + places))
+    pairs += [(sign * a, divisor) for a in next_to_a_half for sign in (1, -1)]
     ratio = rounded_ratio(F.col("a"), F.col("b"), DecimalType(32, places))
     rows = spark.createDataFrame(pairs, "a decimal(30,2), b decimal(20,2)").select("*", ratio)
     for a, b, found in rows.collect():
