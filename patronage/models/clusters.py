@@ -82,26 +82,37 @@ def _refine(
     previous = None
     for _ in range(_MOST_PASSES):
         cluster = _nearest(point, centres)
-        worst = F.struct(F.array_min(_distances(point, centres)), F.array(*point))
         groups = customers.groupBy(cluster.alias("cluster")).agg(
             _mean(point).alias("mean"),
             F.count("*").alias("members"),
             F.count_if(cluster != _nearest(point, previous or centres)).alias("moved"),
-            F.max(worst).alias("worst"),
         )
         found = sorted(groups.collect())
-        means = [group.mean for group in found]
         moved_share = sum(group.moved for group in found) / sum(group.members for group in found)
-        distance, outlier = max(group.worst for group in found)
         if previous and moved_share <= _SETTLED_SHARE:
             return previous
-        if len(found) < clusters and not np.isclose(distance, 0, atol=1e-24):
+        means = [group.mean for group in found]
+        if len(found) < clusters and (outlier := _worst_served(customers, point, centres)):
             previous, centres = None, [*means, outlier]
         else:
             previous, centres = centres, means
     raise RuntimeError(f"the clusters did not settle in {_MOST_PASSES} passes")
 
 
+def _worst_served(
+    customers: DataFrame, point: list[Column], centres: list[list[float]]
+) -> list[float] | None:
+    """The point farthest from its centre in any cluster that holds different points."""
+    place = F.array(*point)
+    farthest = F.max(F.struct(F.array_min(_distances(point, centres)), place.alias("place")))
+    return (
+        customers.groupBy(_nearest(point, centres))
+        .agg(F.when(F.min(place) < F.max(place), farthest).alias("farthest"))
+        .agg(F.max("farthest")["place"])
+        .first()[0]
+    )
+
+
 def _best_start(
     places: np.ndarray, weights: np.ndarray, clusters: int, seed: int
 ) -> list[list[float]]:

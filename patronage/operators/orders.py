@@ -7,7 +7,7 @@ from pyspark.sql.types import DecimalType, LongType
 from patronage.functions.nulls import known, nulls_last
 from patronage.operators.entities import ORDER_ITEMS, ORDERS
 from patronage.operators.sequence import in_sequence
-from patronage.operators.skew import hot_keys, lookup, salted_join
+from patronage.operators.skew import hot_keys, lookup, salted_join, shuffle_partitions
 from patronage.schema import money
 
 ORDER_KEY = ["customer_id", "order_id", "order_date"]
@@ -15,7 +15,7 @@ ORDER_KEY = ["customer_id", "order_id", "order_date"]
 BASE_INPUTS = ["customer_id", *ORDERS.columns, "product_id", *ORDER_ITEMS.attributes]
 
 _ITEM_KEY = list(ORDER_ITEMS.grain)
-_SALTS = 64
+_MOST_SALTS = 1024
 _MEASURE_TYPES = {
     "order_revenue": money(20),
     "total_quantity": LongType(),
@@ -142,7 +142,8 @@ def _roll_up_huge(lines: DataFrame) -> DataFrame:
         "customer_id",
         *[(F.col(name) * F.col("lines")).alias(name) for name in _MEASURE_TYPES],
     )
-    dated = salted_join(_summed(charges), _headers(lines), "order_id", F.col("customer_id"), _SALTS)
+    salts = min(4 * shuffle_partitions(lines), _MOST_SALTS)
+    dated = salted_join(_summed(charges), _headers(lines), "order_id", F.col("customer_id"), salts)
     return _times_headers(dated)
 
 

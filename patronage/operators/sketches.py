@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.nulls import known
+from patronage.operators.skew import shuffle_partitions
 
 LTV_PERCENTILES = (20, 40, 60, 80, 95, 99)
 KEY_COLUMNS = ("customer_id", "product_id", "postal_code")
@@ -29,7 +30,7 @@ def approx_distinct_buyers(lines: DataFrame) -> DataFrame:
         return F.theta_sketch_estimate(F.theta_union_agg(sketches, _SKETCH_BITS))
 
     months = (
-        lines.where(known("order_date"))
+        _in_few_tasks(lines.where(known("order_date")))
         .groupBy(F.trunc("order_date", "month").alias("month"))
         .agg(
             F.count("*").alias("lines"),
@@ -75,7 +76,7 @@ def heavy_keys(
     value. A second scan counts just those, so the long tail of keys is never shuffled.
     """
     total_lines = lines.count()
-    sketched = lines.stat.freqItems(list(columns), support=1 / (2 * one_in)).first()
+    sketched = _in_few_tasks(lines).stat.freqItems(list(columns), 1 / (2 * one_in)).first()
     candidates = [
         F.when(F.col(column).isin(values), F.col(column)).alias(column)
         for column, values in zip(columns, sketched)
@@ -89,3 +90,8 @@ def heavy_keys(
         .where(F.col("approx_lines") * one_in >= total_lines)
         .withColumn("total_lines", F.lit(total_lines).cast("long"))
     )
+
+
+def _in_few_tasks(lines: DataFrame) -> DataFrame:
+    """Each task hands on its own sketches, so their number must not grow with the input files."""
+    return lines.coalesce(shuffle_partitions(lines))

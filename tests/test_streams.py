@@ -58,7 +58,9 @@ def test_tables_survive_a_repeated_batch(spark, messy, target, start, table):
     assert_matches_sql(TableStore(spark, target).read(table), messy, f"stream_{table}")
 
 
-def test_winback_alerts_survive_a_repeated_batch(spark, messy, target):
+@pytest.mark.parametrize("limit", [10**6, 0], ids=["broadcast", "salted"])
+def test_winback_alerts_survive_a_repeated_batch(spark, messy, target, monkeypatch, limit):
+    monkeypatch.setattr(alerts, "join_stored", partial(join_stored, broadcast_bytes=limit))
     watch_list = insights.at_risk_high_value(layers_of(spark, messy).summary)
     start = partial(alerts.start_winback_alerts, watch_list=watch_list)
     Deliveries(spark, start, target).deliver_with_a_crash(read_rows(messy, "line_feed"))
