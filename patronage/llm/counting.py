@@ -23,7 +23,9 @@ def count_cells(rows: DataFrame, cells_of: Cells, size: int) -> np.ndarray:
     return counts
 
 
-def _count(cells_of: Cells, size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count(
+    cells_of: Cells, size: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(size, np.int64)
     for cells in cells_of(batches):
         np.add.at(counts, cells, 1)

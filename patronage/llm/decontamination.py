@@ -143,7 +143,8 @@ def _find_passages(
     return (
         reduce(DataFrame.union, found)
         .groupBy("doc_id", "item_id")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("edits").alias("edits"))
+        .agg(F.min("start"), F.max("end"), F.min("edits"))
+        .toDF(*found[0].columns)
     )
 
 
@@ -155,7 +156,7 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
     sized = stored(items.distinct().withColumn("size", F.length("utf8")))
     placed = stored(in_sequence(sized, ["item_id", F.md5("utf8")], weight="size"))
     return [
-        placed.where(F.col("position").between(start + 1, start + block_bytes)).select(items.columns)
+        placed.where(F.col("position").between(start + 1, start + block_bytes))
         for start in range(0, placed.agg(F.max("position")).first()[0], block_bytes)
     ]
 

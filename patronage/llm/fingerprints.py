@@ -41,7 +41,9 @@ def simhash(docs: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
         F.least(F.length("_word"), F.lit(_HEAVIEST_WORD)).cast("long").alias("_weight"),
     )
     # One sum counts the votes for two bits, one in each half of a long.
-    pairs_of_bits = [F.shiftrightunsigned("_hash", bit).bitwiseAND(_BOTH_HALVES) for bit in range(_HALF)]
+    pairs_of_bits = [
+        F.shiftrightunsigned("_hash", bit).bitwiseAND(_BOTH_HALVES) for bit in range(_HALF)
+    ]
     tallies = votes.groupBy(*keys).agg(
         F.sum("_weight").alias("_total"),
         F.array([F.sum(bits * F.col("_weight")) for bits in pairs_of_bits]).alias("_ayes"),
@@ -84,7 +86,8 @@ def neighbours(fingerprints: DataFrame, radius: int = 3, cell_size: int = 256) -
         raise ValueError(f"the radius must lie between 0 and {BITS - _LEADING_BLOCKS}")
     fingerprint = F.col("fingerprint")
     distinct = fingerprints.select(fingerprint).dropna().distinct()
-    leading = [F.xxhash64(F.lit(mask), fingerprint.bitwiseAND(mask)) for mask in _table_masks(radius)]
+    masks = _table_masks(radius)
+    leading = [F.xxhash64(F.lit(mask), fingerprint.bitwiseAND(mask)) for mask in masks]
     entries = distinct.select(fingerprint, F.explode(F.array(leading)).alias("entry"))
     crowds = entries.groupBy("entry").count().where(F.col("count") > 1)
     cell = F.pmod(F.xxhash64(fingerprint), F.ceil(F.col("count") / cell_size)).alias("cell")
@@ -114,7 +117,8 @@ def fingerprint_classes(docs: DataFrame, radius: int = 3) -> DataFrame:
         Per document: its `fingerprint`, and as `class_id` the smallest id of its class.
     """
     prints = stored(simhash(identified(docs.select("doc_id", "text"))))
-    roots = connected_components(neighbours(prints, radius).select("fingerprint", F.explode("others")))
+    links = neighbours(prints, radius).select("fingerprint", F.explode("others"))
+    roots = connected_components(links)
     rooted = lookup(prints, roots.toDF("fingerprint", "root"), ["fingerprint"], "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
     firsts = rooted.groupBy("root").agg(F.min("doc_id").alias("class_id"))

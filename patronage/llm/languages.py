@@ -88,7 +88,7 @@ _RESULT = (
 
 
 class LanguageModel(NamedTuple):
-    """Per language, in order: the log-probability of each feature and the penalty of each script."""
+    """Per language, in order: the log-probability of each feature, and each script's penalty."""
 
     languages: list[str]
     feature_scores: np.ndarray
@@ -105,7 +105,7 @@ class _Words(NamedTuple):
 
 
 def fit_languages(labelled: DataFrame) -> LanguageModel:
-    """Learn from all rows of `text` and `lang`. Null labels are skipped; repeated rows count again."""
+    """Learn from all rows of `text` and `lang` but those without a label. Repeats count again."""
     rows = labelled.select(F.col("lang").cast("string"), utf8()).where(F.col("lang").isNotNull())
     languages = sorted(row.lang for row in rows.select("lang").distinct().take(MOST_LANGUAGES + 1))
     if len(languages) > MOST_LANGUAGES:
@@ -190,6 +190,7 @@ def _words_by_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Reco
         blanks = texts.bounds + np.arange(len(texts.bounds))
         is_letter = letters != 0
         words = arrays.runs(is_letter, blanks)
+        singles = hash_grams(letters[is_letter], 1)
         triples = hash_grams(letters, 3)[is_letter[1:-1]]
         whole = mix(arrays.group_sums(triples, arrays.bounds_of(words.ends - words.starts)))
         offsets = np.repeat(blanks[:-1] + 1, np.diff(words.bounds))
@@ -197,7 +198,7 @@ def _words_by_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Reco
             places=arrays.Runs(words.starts - offsets, words.ends - offsets, words.bounds),
             scripts=script_of[letters[words.starts]],
             by_word=bucket_of(whole, _BITS),
-            by_letter=(bucket_of(hash_grams(letters[is_letter], 1), _BITS), bucket_of(triples, _BITS)),
+            by_letter=(bucket_of(singles, _BITS), bucket_of(triples, _BITS)),
         )
 
 

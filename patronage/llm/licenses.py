@@ -177,7 +177,9 @@ def _spelled(lowered: bytes, words: arrays.Runs, places: range) -> Iterator[byte
     return (lowered[words.starts[place] : words.ends[place]] for place in places)
 
 
-def _scan(templates: list[_Template], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scan(
+    templates: list[_Template], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     by_trigger = _by_trigger(templates)
     for chunk in arrays.chunks(batches):
         data, bounds = arrays.as_bytes(chunk["utf8"])

@@ -30,6 +30,7 @@ from patronage.operators.skew import lookup
 
 _PARITY_WORDS = 8
 _BLOCK = 256
+_SKETCHES = "doc_id long, n_shingles long, digest binary, buckets array<long>"
 
 
 @dataclass(frozen=True)
@@ -67,14 +68,12 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> D
         Per document: `n_shingles`, `component_id`, and `kept` for the first of each component.
     """
     texts = identified_bytes(docs)
-    sketches = stored(
-        texts.mapInArrow(
-            partial(_sketch, likeness), "doc_id long, n_shingles long, digest binary, buckets array<long>"
-        )
-    )
+    sketches = stored(texts.mapInArrow(partial(_sketch, likeness), _SKETCHES))
     filled = sketches.where(F.col("n_shingles") > 0)
     sets = stored(
-        filled.groupBy("digest").agg(F.min("doc_id").alias("node"), F.first("buckets").alias("buckets"))
+        filled.groupBy("digest").agg(
+            F.min("doc_id").alias("node"), F.first("buckets").alias("buckets")
+        )
     )
     members = stored(_bucket_members(sets))
     involved = texts.withColumnRenamed("doc_id", "node")
@@ -139,7 +138,9 @@ def _prefixes(unsettled: DataFrame, likeness: Likeness) -> DataFrame:
         )
     )
     occurrences = sets.select(
-        "node", "component", F.size("shingles").cast("long").alias("size"),
+        "node",
+        "component",
+        F.size("shingles").cast("long").alias("size"),
         F.explode("shingles").alias("shingle"),
     )
     shared = occurrences.groupBy("shingle").agg(F.count("*").alias("sets"), _is_mixed())
@@ -185,7 +186,9 @@ def _pairs_across_components(prefixes: DataFrame, likeness: Likeness) -> DataFra
     asks = F.col("component") != F.col("commonest").try_cast("long")
     side = F.struct("node", "component", "size", "reach", "own", "parity")
     asking = hopeful.where(F.coalesce(asks, F.lit(True))).select(
-        "shingle", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), side.alias("a")
+        "shingle",
+        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
+        side.alias("a"),
     )
     answering = hopeful.select(
         "shingle", F.pmod(F.xxhash64("node"), "blocks").alias("block"), side.alias("b")

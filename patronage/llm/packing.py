@@ -96,7 +96,9 @@ def fill_sequences(plan: DataFrame, encoded: DataFrame, padding: int = 0) -> Dat
     )
 
 
-def best_fit(sizes: list[int], costs: Mapping[int, float]) -> tuple[list[int], list[int], list[int]]:
+def best_fit(
+    sizes: list[int], costs: Mapping[int, float]
+) -> tuple[list[int], list[int], list[int]]:
     """Each piece's bin and offset, and each bin's final capacity."""
     bins, offsets, loads = [], [], []
     rooms: list[tuple[int, int]] = []

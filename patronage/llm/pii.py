@@ -69,7 +69,7 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
     def doubled(so_far: Column, level: Column) -> Column:
         reach = F.pow(2, level).cast("int")
         return F.transform(
-            so_far, lambda value, at: combine(value, F.coalesce(F.get(so_far, at - reach), F.lit(0)))
+            so_far, lambda own, at: combine(own, F.coalesce(F.get(so_far, at - reach), F.lit(0)))
         )
 
     def levels(values: Column) -> Column:

@@ -41,7 +41,9 @@ _PLACEHOLDERS = "changeme|example|redacted|your|xxxx"
 _IMPERSONAL_CUES = "version|release|build|isbn|issn|doi|sku|invoice|order|section|chapter|figure"
 _SECRET_WORDS = "password|passwd|pwd|secret|token|api[_-]?key"
 _NEVER = "(?!)"
+_MAILBOX = "[A-Za-z0-9._%+-]"
 _CAPITALISED = r"\p{Lu}\p{Ll}++"
+_FIRST_NAME = r"\p{Lu}(?<!\p{L}.)\p{Ll}++(?<!Dear|Dr|Mr|Mrs|Ms)"
 
 
 class Kind(NamedTuple):
@@ -138,7 +140,7 @@ KINDS = (
     Kind(
         name="email",
         needs="@",
-        pattern=r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
+        pattern=rf"(?:\G|(?<!{_MAILBOX})){_MAILBOX}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
         form=_email_form,
         listed=rf"(?i)@(?:{_MAIL_SERVICES})[0-9]*\.",
         unlisted="(?i)^(?:no-?reply|info|support|sales)@",
@@ -232,7 +234,7 @@ KINDS = (
     Kind(
         name="name",
         needs="",
-        pattern=rf"\p{{Lu}}(?<!\p{{L}}.)(?!ear |r |rs |s )\p{{Ll}}++ (?:\p{{Lu}}\. )?{_CAPITALISED}(?!\p{{L}})",
+        pattern=rf"{_FIRST_NAME} (?:\p{{Lu}}\. )?{_CAPITALISED}(?!\p{{L}})",
         form=_name_form,
         listed=rf"^(?:{'|'.join(GIVEN_NAMES)}) (?:\S\. )?(?:{'|'.join(FAMILY_NAMES)})\z",
         unlisted=rf"^(?!(?:{'|'.join(GIVEN_NAMES)}) |.* (?:{'|'.join(FAMILY_NAMES)})\z)",

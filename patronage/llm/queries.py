@@ -70,7 +70,9 @@ def quality_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return resample(read_corpus_table(spark, data_dir), read_quality_targets(spark, data_dir))
 
 
-def packed_sequences(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+def packed_sequences(
+    spark: SparkSession, data_dir: str, vocabulary: str | None = None
+) -> DataFrame:
     """Where each document's tokens lie in training sequences of 512 to 8192 tokens."""
     docs = read_corpus_table(spark, data_dir)
     return plan_sequences(count_tokens(docs, read_vocabulary(vocabulary)))

@@ -73,7 +73,8 @@ def resample(
     texts = identified_bytes(docs)
     examples = stored(_examples(texts, labels, max_labelled, hold_out=keep is None))
     marked = texts.join(F.broadcast(examples), "doc_id", "left").fillna(False, "in_model")
-    others, target = count_cells(marked.select("in_model", "utf8"), _cells, 2 << _BITS).reshape(2, -1)
+    counts = count_cells(marked.select("in_model", "utf8"), _cells, 2 << _BITS)
+    others, target = counts.reshape(2, -1)
     ratios = docs.sparkSession.sparkContext.broadcast(_log_ratios(target, target + others))
 
     weighed = texts.mapInArrow(partial(_weigh, ratios), "doc_id long, log_weight double")
@@ -82,7 +83,8 @@ def resample(
         keep = keyed.where(F.col("key") > _best_cut(keyed, examples)).count()
     ranked = in_sequence(keyed, [F.col("key").isNull(), -F.col("key"), "doc_id"])
     drawn = F.col("key").isNotNull() & (F.col("position") <= keep)
-    return ranked.select("doc_id", "log_weight", F.col("position").alias("rank"), drawn.alias("kept"))
+    rank = F.col("position").alias("rank")
+    return ranked.select("doc_id", "log_weight", rank, drawn.alias("kept"))
 
 
 def gumbel_noise(seed: int) -> Column:
@@ -113,7 +115,7 @@ def _log_ratios(target: np.ndarray, raw: np.ndarray) -> np.ndarray:
 
 
 def _best_cut(keyed: DataFrame, examples: DataFrame) -> float:
-    """The key that misjudges the fewest labelled documents, in the middle of the widest such gap."""
+    """The key that misjudges the fewest labelled documents, amid the widest such gap."""
     judged = keyed.dropna().join(F.broadcast(examples.where(~F.col("in_model"))), "doc_id")
     table = judged.select("key", "target").toArrow().sort_by("key")
     keys, target = table["key"].to_numpy(), table["target"].to_numpy()
@@ -143,7 +145,8 @@ def _features(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     tokens = arrays.Runs(starts, ends, np.searchsorted(starts, bounds))
 
     hashes = hash_words(data, tokens)
-    shapes = (np.minimum(ends - starts, _LONGEST_SHAPE) * 8 + classes[starts]) * 8 + classes[ends - 1]
+    sizes = np.minimum(ends - starts, _LONGEST_SHAPE)
+    shapes = (sizes * 8 + classes[starts]) * 8 + classes[ends - 1]
     lasts = tokens.bounds[1:][np.diff(tokens.bounds) > 0] - 1
     next_hashes, next_shapes = np.roll(hashes, -1), np.roll(shapes, -1)
     next_hashes[lasts], next_shapes[lasts] = 0, 0

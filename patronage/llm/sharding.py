@@ -110,7 +110,7 @@ def shard_manifest(docs: DataFrame, slot_map: SlotMap) -> DataFrame:
 
 
 def write_shards(docs: DataFrame, slot_map: SlotMap, target: str) -> None:
-    """Write a new folder with a Parquet partition per `shard`. All input columns are in `record`."""
+    """Write a new folder with a Parquet partition per `shard`, and all columns in `record`."""
     placed = docs.select(slot_map.slot().alias("virtual_slot"), F.struct("*").alias("record"))
     placed = placed.withColumn("shard", slot_map.shard(F.col("virtual_slot")))
     order = ["shard", "virtual_slot", "record.doc_id"]

@@ -63,7 +63,8 @@ def sketch(sets: Texts, bins: int) -> np.ndarray:
         thrown = mix(hashes ^ seed)
         bin_hit = ((thrown >> 32) * bins >> 32).view(np.int64) if number < bins else number - bins
         values = thrown & np.uint64((1 << value_bits) - 1) | np.uint64(number << value_bits)
-        np.minimum.at(sketches.ravel(), np.repeat(unfilled * bins, sizes[unfilled]) + bin_hit, values)
+        cells = np.repeat(unfilled * bins, sizes[unfilled]) + bin_hit
+        np.minimum.at(sketches.ravel(), cells, values)
         has_gap = sketches[unfilled].max(axis=1) == _EMPTY
         hashes, unfilled = hashes[np.repeat(has_gap, sizes[unfilled])], unfilled[has_gap]
     return sketches

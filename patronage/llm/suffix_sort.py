@@ -111,7 +111,8 @@ class HashedBytes:
                 middle = (low[asking] + high[asking]) // 2
                 own, other = suffixes.take(order[at[asking]]), suffixes.take(order[middle])
                 # Among equals, those of the second run go last.
-                follows = self._compare(own, other, self.extension(own, other)) + run[asking] % 2 > 0
+                difference = self._compare(own, other, self.extension(own, other))
+                follows = difference + run[asking] % 2 > 0
                 low[asking[follows]] = middle[follows] + 1
                 high[asking[~follows]] = middle[~follows]
             target = pair_start + place + low - other_start

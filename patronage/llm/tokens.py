@@ -25,7 +25,7 @@ _REMEMBERED_WORDS = 1 << 19
 
 
 def read_vocabulary(path: str | None = None) -> dict[bytes, int]:
-    """The ranks in a file of the submitting machine; by default, one in the folder TOKENIZER_DIR."""
+    """The ranks in a file of the submitting machine; by default in the folder TOKENIZER_DIR."""
     if path is None:
         if "TOKENIZER_DIR" not in os.environ:
             raise ValueError("give the path of a vocabulary, or set TOKENIZER_DIR")
@@ -35,7 +35,7 @@ def read_vocabulary(path: str | None = None) -> dict[bytes, int]:
 
 
 def count_tokens(docs: DataFrame, vocabulary: dict[bytes, int]) -> DataFrame:
-    """Each document's `n_tokens`: the length of what `encode` returns, at a fraction of the cost."""
+    """Each document's `n_tokens`: the length of what `encode` returns, found far more cheaply."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     return identified_bytes(docs).mapInArrow(partial(_count, shared), "doc_id long, n_tokens long")
 

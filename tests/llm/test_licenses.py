@@ -50,7 +50,7 @@ def test_automata_accept_what_a_regular_expression_accepts(spark):
 
 def test_spans_and_completeness(spark):
     markup = "[Copyright <<holder:3>>] You may share this [with friends]"
-    texts = ["So: COPYRIGHT Ann & Bo.\nYou may share this, with friends!", "you may share this with"]
+    texts = ["So: COPYRIGHT Ann & Bo.\nYou may share this, with friends", "you may share this with"]
     found = by_id(scan_licenses(documents(spark, texts), [("made-up", markup)]))
     assert found[0].matches == [("made-up", False, 1, 9, 1.0)]
     assert found[1].matches == [("made-up", False, 0, 4, 4 / 7)]

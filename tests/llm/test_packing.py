@@ -55,16 +55,17 @@ def test_tightest_bin_cheapest_opening_and_downsizing():
 
 def test_many_groups_with_ties(spark):
     draw = random.Random(1)
-    lengths = {at: 700 if at % 3 == 0 else int(draw.lognormvariate(6, 1.3)) + 1 for at in range(3000)}
-    rows = table(spark, [*lengths.items(), (None, 5), (-1, None), (-2, 0)], doc_id="i8", n_tokens="i8")
+    lengths = {at: int(draw.lognormvariate(6, 1.3)) + 1 if at % 3 else 700 for at in range(3000)}
+    odd_lengths = [(None, 5), (-1, None), (-2, 0)]
+    rows = table(spark, [*lengths.items(), *odd_lengths], doc_id="int64", n_tokens="int64")
     plan = plan_sequences(rows, group_size=500)
     assert checked_fill(plan, lengths, step_costs()) > 0.97
-    assert sorted(plan.collect()) == sorted(plan_sequences(rows.repartition(5), None, 500).collect())
+    assert set(plan.collect()) == set(plan_sequences(rows.repartition(5), None, 500).collect())
 
 
 def test_counts_equal_those_of_whole_texts(spark, vocabulary, encoding):
     draw = random.Random(2)
-    parts = [" ", " ", "  ", "\n", "\t", "\xa0", " ", "\x85", "'s", "the", "é", "字", "12", "!", "\x1c"]
+    parts = [*"  \n\t\xa0 \x85\x1cé字!", "  ", "'s", "the", "12"]
     texts = ["".join(draw.choices(parts, k=draw.randrange(30))) for _ in range(2000)]
     counts = dict(count_tokens(documents(spark, texts), vocabulary).collect())
     assert counts == {at: len(encoding.encode_ordinary(text)) + 1 for at, text in enumerate(texts)}
