@@ -32,13 +32,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that hold no passage of a benchmark item."""
-    return _filtered(docs, find_passages(docs, read_corpus_table(spark, sf_dir, "benchmark")), "anti")
+    passages = find_passages(docs, read_corpus_table(spark, sf_dir, "benchmark"))
+    return _filtered(docs, passages, "anti")
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by marks such as `[EMAIL]`, and count `n_chars` anew."""
     docs = identified(docs)
     redacted = pii.redact(docs, pii.fit_span_classifier(docs))
+    if "n_chars" not in docs.columns:
+        return redacted
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
