@@ -1,5 +1,6 @@
 """Customer lifecycle, retention and lifetime-value analytics on PySpark."""
 
+from patronage.dialect import Dialect
 from patronage.limits import Limits
 
-__all__ = ["Limits"]
+__all__ = ["Dialect", "Limits"]

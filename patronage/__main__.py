@@ -1,6 +1,6 @@
 """Entry point for `python -m patronage` and for `spark-submit`."""
 
-from patronage.cli import main
+from patronage.cli import run
 
 if __name__ == "__main__":
-    main()
+    run()

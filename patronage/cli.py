@@ -4,18 +4,30 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields, replace
 from decimal import Decimal, InvalidOperation
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from patronage.dialect import Dialect
 from patronage.limits import DEFAULT_LIMITS, Limits
-from patronage.plans import refresh, report, warehouse
+from patronage.plans import catalog, profiles, refresh, report, warehouse
+from patronage.queries.context import Shop, limits_of
 from patronage.queries.registry import QUERIES
-from patronage.sources.store import TableStore
+from patronage.sources.scratch import release_scratch
 from patronage.sources.tables import read_as
 
 
+def run() -> None:
+    """Run the command of this process, and release its scratch data."""
+    try:
+        main()
+    finally:
+        if spark := SparkSession.getActiveSession():
+            release_scratch(spark)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
     parser = _parser()
@@ -30,38 +42,48 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _build(options: argparse.Namespace) -> None:
     """Build the ten warehouse tables."""
-    source = warehouse.Source(options.source, warehouse.SourceKind(options.kind))
-    limits = Limits(options.churn_days, options.high_value, options.mid_value)
-    warehouse.build_warehouse(_session(), source, options.warehouse, limits, resume=options.resume)
+    dialect = Dialect(options.separator, options.month_first)
+    source = warehouse.Source(options.source, warehouse.SourceKind(options.kind), dialect)
+    store = warehouse.build_warehouse(
+        _session(), source, options.warehouse, _limits(options), resume=options.resume
+    )
+    for name in catalog.REPORTS:
+        store.read(name).show(vertical=True)
 
 
 def _correct(options: argparse.Namespace) -> None:
     """Apply a table of line corrections to a warehouse."""
-    store = warehouse.open_warehouse(_session(), options.warehouse)
-    refresh.apply_corrections(store, read_as(store.spark, options.source, "line_corrections"))
+    store = warehouse.open_warehouse(_session(), options.warehouse, to_change=True)
+    table = "feed_corrections" if options.from_feed else "line_corrections"
+    refresh.apply_corrections(store, read_as(store.spark, options.source, table))
 
 
 def _append(options: argparse.Namespace) -> None:
     """Add a table of feed messages to a warehouse."""
-    store = warehouse.open_warehouse(_session(), options.warehouse)
+    store = warehouse.open_warehouse(_session(), options.warehouse, to_change=True)
     refresh.add_messages(store, read_as(store.spark, options.source, "line_feed"))
 
 
 def _compact(options: argparse.Namespace) -> None:
     """Fold past changes into the tables, and list the folders that are no longer used."""
-    store = TableStore(_session(), options.warehouse)
+    store = warehouse.open_warehouse(_session(), options.warehouse, to_change=True)
     store.compact()
     for folder in store.unused_folders():
         print(folder)
 
 
 def _report(options: argparse.Namespace) -> None:
-    """Store and show the answers to the six business questions."""
+    """Show the answers to the six business questions, and store them unless a rebuild runs."""
     store = warehouse.open_warehouse(_session(), options.warehouse)
-    report.store_report(store)
-    for question in report.QUESTIONS:
+    answers = report.store_report(store) if store.is_latest else report.answer_questions(store)
+    for question, answer in answers.items():
         print(question)
-        store.read(question).show(truncate=False)
+        answer.show(truncate=False)
+
+
+def _profiles(options: argparse.Namespace) -> None:
+    """Publish one profile per customer of a warehouse."""
+    _deliver(profiles.publish_profiles(_session(), options.warehouse), options.output)
 
 
 def _sql(options: argparse.Namespace) -> None:
@@ -72,8 +94,10 @@ def _sql(options: argparse.Namespace) -> None:
 
 
 def _query(options: argparse.Namespace) -> None:
-    """Run a ready-made query on a folder of source tables."""
-    _deliver(QUERIES[options.name](_session(), options.data_dir), options.output)
+    """Run a ready-made query on a folder of source tables, or on a built warehouse."""
+    spark, shop = _session(), Shop(options.data_dir, options.warehouse)
+    shop = replace(shop, limits=_limits(options, limits_of(spark, shop)))
+    _deliver(QUERIES[options.name](spark, shop), options.output)
 
 
 def _list(_options: argparse.Namespace) -> None:
@@ -97,23 +121,34 @@ def _parser() -> argparse.ArgumentParser:
     kinds = [kind.value for kind in warehouse.SourceKind]
     build.add_argument("--kind", choices=kinds, default="csv", help="the form of the source")
     build.add_argument("--resume", action="store_true", help="keep the tables that are finished")
-    build.add_argument("--churn-days", type=int, default=DEFAULT_LIMITS.churn_days)
-    build.add_argument("--high-value", type=_amount, default=DEFAULT_LIMITS.high_value)
-    build.add_argument("--mid-value", type=_amount, default=DEFAULT_LIMITS.mid_value)
-    command("correct", _correct, "source", "warehouse")
+    build.add_argument("--separator", default=",", help="the character between two fields")
+    build.add_argument("--month-first", action="store_true", help="dates begin with the month")
+    correct = command("correct", _correct, "source", "warehouse")
+    correct.add_argument("--from-feed", action="store_true", help="the table has a received_at")
     command("append", _append, "source", "warehouse")
     command("compact", _compact, "warehouse")
     command("report", _report, "warehouse")
+    publish = command("profiles", _profiles, "warehouse")
     sql = command("sql", _sql, "warehouse", "statement")
     query = command("query", _query)
     query.add_argument("name", choices=QUERIES, metavar="name")
-    query.add_argument("data_dir")
-    for asking in (sql, query):
+    query.add_argument("data_dir", nargs="?")
+    query.add_argument("--warehouse", help="a built warehouse to answer from")
+    for judging in (build, query):
+        judging.add_argument("--churn-days", type=int)
+        judging.add_argument("--high-value", type=_amount)
+        judging.add_argument("--mid-value", type=_amount)
+    for asking in (publish, sql, query):
         asking.add_argument("--output", help="a new Parquet folder for the whole result")
     command("list", _list)
     return parser
 
 
+def _limits(options: argparse.Namespace, usual: Limits = DEFAULT_LIMITS) -> Limits:
+    given = {field.name: getattr(options, field.name) for field in fields(Limits)}
+    return replace(usual, **{name: value for name, value in given.items() if value is not None})
+
+
 def _amount(text: str) -> Decimal:
     try:
         return Decimal(text)

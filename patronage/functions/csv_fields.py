@@ -1,4 +1,4 @@
-"""The fields of a comma-separated record, read strictly.
+"""The fields of a CSV record, read strictly.
 
 Spark's CSV reader repairs stray quotes silently and needs a reserved value to tell an empty
 field from a quoted empty one. A landing table must change no value, so patterns do the work.
@@ -7,31 +7,53 @@ field from a quoted empty one. A landing table must change no value, so patterns
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A field is wholly quoted with inner quotes doubled, or free of quotes, commas and line breaks.
 # The quantifiers are possessive, so matching needs neither backtracking nor a deep stack.
 _OPEN_QUOTED = r'"[^"]*+(?:""[^"]*+)*+'
-_FIELD = rf'(?:{_OPEN_QUOTED}"|[^",\r\n]*+)'
 
 
-def has_fields(record: Column, count: int) -> Column:
+def has_fields(record: Column, count: int, separator: str = ",") -> Column:
     """Whether the record consists of exactly `count` well-formed fields."""
-    return record.rlike(rf"\A(?:{_FIELD},){{{count - 1}}}+{_FIELD}\z")
+    field, gap = _patterns(separator)
+    return record.rlike(rf"\A(?:{field}{gap}){{{count - 1}}}+{field}\z")
 
 
-def ends_inside_quotes(text: Column) -> Column:
+def is_whole_line(text: Column, separator: str = ",") -> Column:
+    """Whether the text consists of well-formed fields, and perhaps the CR of a line end."""
+    field, gap = _patterns(separator)
+    return text.rlike(rf"\A(?:{field}{gap})*+{field}\r?\z")
+
+
+def ends_inside_quotes(text: Column, separator: str = ",") -> Column:
     """Whether the text is the well-formed start of a record whose last quote is still open."""
-    return text.rlike(rf"\A(?:{_FIELD},)*+{_OPEN_QUOTED}\z")
+    field, gap = _patterns(separator)
+    return text.rlike(rf"\A(?:{field}{gap})*+{_OPEN_QUOTED}\z")
+
+
+def count_separators(text: Column, separator: str = ",") -> Column:
+    """The number of separators that stand outside quotes."""
+    unquoted = F.regexp_replace(text, r'"[^"]*+"?', "")
+    return F.regexp_count(unquoted, F.lit(_patterns(separator)[1]))
 
 
-def split_fields(record: Column) -> Column:
+def split_fields(record: Column, separator: str = ",") -> Column:
     """The values of a well-formed record. An empty field is null unless it was quoted."""
+    field, gap = _patterns(separator)
     fields = F.when(
         record.contains('"'),
-        F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),")),
-    ).otherwise(F.split(record, ","))
+        F.regexp_extract_all(F.concat(record, F.lit(separator)), F.lit(f"({field}){gap}")),
+    ).otherwise(F.split(record, "," if separator == "," else gap))
     return F.transform(fields, _unquote)
 
 
+def _patterns(separator: str) -> tuple[str, str]:
+    """The patterns of a field and of the separator.
+
+    A field is wholly quoted with inner quotes doubled, or has no quote, separator or line break.
+    """
+    gap = rf"\x{{{ord(separator):X}}}"
+    return rf'(?:{_OPEN_QUOTED}"|[^"{gap}\r\n]*+)', gap
+
+
 def _unquote(field: Column) -> Column:
     inner = field.substr(F.lit(2), F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).when(

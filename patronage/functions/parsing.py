@@ -5,32 +5,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DecimalType, IntegerType, LongType
 
 # The accepted spellings, with optional ASCII white space around them. There is no year 0000.
-_DAY_FIRST_DATE = r"\A\s*+(\d{1,2})[-/.](\d{1,2})[-/.](?!0000)(\d{4})\s*+\z"
+_DATE = r"\A\s*+(\d{1,2})[-/.](\d{1,2})[-/.](?!0000)(\d{4})\s*+\z"
 _INTEGER = r"\A\s*+[+-]?\d++\s*+\z"
 _NUMBER = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
 _SPELLINGS = {
-    DateType: _DAY_FIRST_DATE,
+    DateType: _DATE,
     IntegerType: _INTEGER,
     LongType: _INTEGER,
     DecimalType: _NUMBER,
 }
 
 
-def parse_as(text: Column, kind: DataType) -> Column:
-    """The text as a day-first date, an integer or a decimal; null if it is malformed.
+def parse_as(text: Column, kind: DataType, month_first: bool = False) -> Column:
+    """The text as a date with the year last, an integer or a decimal; null if it is malformed.
 
     The spelling is matched first, because Spark's casts accept far more than they should here.
     """
-    return F.when(text.rlike(_SPELLINGS[type(kind)]), convert_to(text, kind))
+    return F.when(text.rlike(_SPELLINGS[type(kind)]), convert_to(text, kind, month_first))
 
 
-def convert_to(text: Column, kind: DataType) -> Column:
+def convert_to(text: Column, kind: DataType, month_first: bool = False) -> Column:
     """The value of well-spelled text; null if it names no real day or does not fit the type.
 
     Decimals are rounded half away from zero.
     """
     if isinstance(kind, DateType):
-        return F.regexp_replace(text, _DAY_FIRST_DATE, "$3-$2-$1").try_cast(kind)
+        year_first = "$3-$1-$2" if month_first else "$3-$2-$1"
+        return F.regexp_replace(text, _DATE, year_first).try_cast(kind)
     if isinstance(kind, DecimalType):
         has_exponent = text.contains("e") | text.contains("E")
         return F.when(has_exponent, _scientific(text, kind)).otherwise(text.try_cast(kind))

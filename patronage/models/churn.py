@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.limits import DEFAULT_LIMITS, Limits
-from patronage.models.history import History, fit_purchase_chance
+from patronage.models.history import History, Predictions, fit_purchase_chance
 from patronage.operators.ranks import with_mean_ranks
 from patronage.sources.scratch import materialize
 
@@ -20,25 +20,26 @@ class ChurnQuality(NamedTuple):
     squared_error_of_best_constant: float | None
 
 
-def predict_churn(lines: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+def predict_churn(lines: DataFrame, limits: Limits = DEFAULT_LIMITS) -> Predictions:
     """Each customer's chance of not buying from the cut-off on, and whether they did not.
 
     The cut-off lies one churn limit before the latest date. The model learns from the window of
-    the same length that ends just before it, so no later line can affect a probability.
+    the same length that ends just before it, so no later line can affect a probability. If a short
+    history allows only a shorter window, the chance is extended to the full length.
     """
     history = History.of(lines)
     horizon = limits.churn_days + 1
     eve_of_cutoff = history.last_day - horizon
     lookback = history.training_horizon(eve_of_cutoff, horizon)
-    chance = fit_purchase_chance(materialize(history.snapshot(eve_of_cutoff - lookback, lookback)))
-    return materialize(
-        history.snapshot(eve_of_cutoff, horizon).select(
-            "customer_id",
-            (F.col("idle_days") + 1).alias("idle_days"),
-            (~F.col("bought_later")).alias("churned"),
-            (1 - chance).alias("churn_probability"),
-        )
+    examples = materialize(history.snapshot(eve_of_cutoff - lookback, lookback))
+    chance, training = fit_purchase_chance(examples, lookback, horizon)
+    predictions = history.snapshot(eve_of_cutoff, horizon).select(
+        "customer_id",
+        (F.col("idle_days") + 1).alias("idle_days"),
+        (~F.col("bought_later")).alias("churned"),
+        (1 - chance).alias("churn_probability"),
     )
+    return Predictions(materialize(predictions), training)
 
 
 def churn_quality(predictions: DataFrame) -> ChurnQuality:

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.models.history import YEAR, History, fit_purchase_chance, spend
+from patronage.models.history import YEAR, History, Predictions, fit_purchase_chance, spend
 from patronage.operators.ranks import with_mean_ranks
 from patronage.sources.scratch import materialize
 
@@ -24,21 +24,20 @@ class ForecastQuality(NamedTuple):
     predicted_over_actual_total: float | None
 
 
-def forecast_revenue(lines: DataFrame) -> DataFrame:
+def forecast_revenue(lines: DataFrame) -> Predictions:
     """Recent, actual and predicted revenue for the year after a cut-off one year back."""
     history = History.of(lines)
     cutoff = history.last_day - YEAR
     lookback = history.training_horizon(cutoff, YEAR)
     examples = materialize(history.snapshot(cutoff - lookback, lookback))
-    per_day = _fit_daily_revenue(examples, lookback)
-    return materialize(
-        history.snapshot(cutoff, YEAR).select(
-            "customer_id",
-            F.col("year_revenue").alias("recent_revenue"),
-            F.col("later_revenue").alias("actual_revenue"),
-            (per_day * YEAR).alias("predicted_revenue"),
-        )
+    chance, training = fit_purchase_chance(examples, lookback, YEAR)
+    forecasts = history.snapshot(cutoff, YEAR).select(
+        "customer_id",
+        F.col("year_revenue").alias("recent_revenue"),
+        F.col("later_revenue").alias("actual_revenue"),
+        (_fit_daily_revenue(examples, chance, lookback) * YEAR).alias("predicted_revenue"),
     )
+    return Predictions(materialize(forecasts), training)
 
 
 def forecast_quality(forecasts: DataFrame) -> ForecastQuality:
@@ -57,11 +56,11 @@ def forecast_quality(forecasts: DataFrame) -> ForecastQuality:
     return ForecastQuality(*figures.first())
 
 
-def _fit_daily_revenue(examples: DataFrame, horizon: int) -> Column:
+def _fit_daily_revenue(examples: DataFrame, chance: Column, horizon: int) -> Column:
     """Expected revenue per day as an expression, from a snapshot that looks `horizon` days on."""
     spent, days = examples.agg(F.sum(spend()), F.sum("purchase_days")).first()
     usual_ticket = float(spent) / days if days else 0.0
-    unscaled = fit_purchase_chance(examples) * _spending_rate(usual_ticket)
+    unscaled = chance * _spending_rate(usual_ticket)
     expected, actual = examples.agg(
         F.sum((unscaled * horizon).cast("decimal(28,6)")), F.sum("later_revenue")
     ).first()

@@ -5,6 +5,7 @@ how the data happens to be partitioned.
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -24,6 +25,29 @@ _RIDGE = 1e-3
 _COEFFICIENT_PLACES = 5
 
 
+class Training(NamedTuple):
+    """How the chance of a further purchase was learnt.
+
+    Attributes:
+        horizon_days: the days that a prediction is about.
+        training_days: the days of outcomes that it was learnt from; fewer if the history is short.
+        training_customers: the customers whose outcomes those were.
+        is_fitted: false if they all did the same, so that a rule of thumb had to stand in.
+    """
+
+    horizon_days: int
+    training_days: int
+    training_customers: int
+    is_fitted: bool
+
+
+class Predictions(NamedTuple):
+    """One row per customer, and how the model behind them was trained."""
+
+    rows: DataFrame
+    training: Training
+
+
 @dataclass(frozen=True)
 class History:
     """A written table of each customer's `sales` per purchase `day`, and the days it spans."""
@@ -77,14 +101,16 @@ class History:
         return max(1, min(horizon, (today - self.first_day) // 2))
 
 
-def fit_purchase_chance(examples: DataFrame) -> Column:
+def fit_purchase_chance(examples: DataFrame, days: int, horizon: int) -> tuple[Column, Training]:
     """Learn `bought_later` from a written snapshot by logistic regression.
 
-    Returns the probability as an expression that applies to any snapshot.
+    The snapshot looks `days` ahead. The result is the chance of a purchase within `horizon` days at
+    the same rate, as an expression that applies to any snapshot.
     """
     count, buyers = examples.agg(F.count("*"), F.count_if("bought_later")).first()
-    if buyers in (0, count):
-        return _untrained_chance()
+    training = Training(horizon, days, count, is_fitted=0 < buyers < count)
+    if not training.is_fitted:
+        return _untrained_chance(), training
     features = _features()
     labelled = examples.select(
         array_to_vector(F.array(*features)).alias("features"),
@@ -94,7 +120,7 @@ def fit_purchase_chance(examples: DataFrame) -> Column:
     log_odds = F.lit(round(model.intercept, _COEFFICIENT_PLACES))
     for feature, coefficient in zip(features, model.coefficients.toArray().tolist()):
         log_odds += feature * round(coefficient, _COEFFICIENT_PLACES)
-    return 1 / (1 + F.exp(-log_odds))
+    return 1 - F.pow(1 + F.exp(log_odds), -horizon / days), training
 
 
 def spend() -> Column:

@@ -16,18 +16,27 @@ from patronage.operators.sequence import in_sequence
 from patronage.operators.skew import lookup
 from patronage.sources.scratch import materialize
 
-# How many places apart two products may lie in a customer's history to support a rule.
-_REACH = 5
-# A rule needs this many observations and this confidence. Confidences add up to at most 1, so
-# no product starts more than 1 / _LEAST_CONFIDENCE rules.
-_LEAST_SUPPORT = 2
-_LEAST_CONFIDENCE = 0.008
 # Imagined observations that keep the rules of a rarely bought product modest.
 _PRIOR_OBSERVATIONS = 20
 # Confidences are summed as whole millionths, which makes the ranking reproducible.
 _POINTS = 1_000_000
 
 
+class RuleSettings(NamedTuple):
+    """What it takes to learn a rule.
+
+    Attributes:
+        reach: how many places apart two products may lie in a customer's history to support it.
+        least_support: the observations that it needs.
+        least_confidence: the confidence that it needs. Confidences add up to at most 1, so no
+            product starts more than 1 / `least_confidence` rules.
+    """
+
+    reach: int = 5
+    least_support: int = 2
+    least_confidence: float = 0.008
+
+
 class OfferQuality(NamedTuple):
     """How many offers were taken up, and how many would have been of best sellers alone."""
 
@@ -43,7 +52,10 @@ class Recommendations(NamedTuple):
 
 
 def recommend_products(
-    lines: DataFrame, offers: int = 10, held_out_days: int = 90
+    lines: DataFrame,
+    offers: int = 10,
+    held_out_days: int = 90,
+    rules: RuleSettings = RuleSettings(),
 ) -> Recommendations:
     """Learn from the lines before a cut-off `held_out_days` before the latest date."""
     lines = lines.where(known("customer_id", "product_id", "order_date"))
@@ -58,7 +70,7 @@ def recommend_products(
     )
 
     best_sellers = _best_sellers(owned, catalogue.count(), offers)
-    by_rules = owned.join(_rules(owned), "item").select(
+    by_rules = owned.join(_rules(owned, rules), "item").select(
         "customer_id", F.col("next_item").alias("item"), "points"
     )
     chosen = materialize(
@@ -87,8 +99,8 @@ def _catalogue_and_histories(training: DataFrame) -> tuple[DataFrame, DataFrame]
     return catalogue, materialize(histories.select("customer_id", "position", "item"))
 
 
-def _rules(owned: DataFrame) -> DataFrame:
-    places_after = F.sequence(F.col("position") + 1, F.col("position") + _REACH)
+def _rules(owned: DataFrame, settings: RuleSettings) -> DataFrame:
+    places_after = F.sequence(F.col("position") + 1, F.col("position") + settings.reach)
     neighbours = owned.select(
         "customer_id", F.explode(places_after).alias("position"), F.col("item").alias("earlier")
     ).join(owned, ["customer_id", "position"])
@@ -100,8 +112,8 @@ def _rules(owned: DataFrame) -> DataFrame:
     observations = links.groupBy("item").agg(F.sum("count").alias("observations"))
     confidence = F.col("count") / (F.col("observations") + _PRIOR_OBSERVATIONS)
     return materialize(
-        lookup(links.where(F.col("count") >= _LEAST_SUPPORT), observations, ["item"])
-        .where(confidence >= _LEAST_CONFIDENCE)
+        lookup(links.where(F.col("count") >= settings.least_support), observations, ["item"])
+        .where(confidence >= settings.least_confidence)
         .select("item", "next_item", F.floor(confidence * _POINTS).alias("points"))
     )
 

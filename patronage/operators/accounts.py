@@ -35,7 +35,8 @@ def linked_accounts(lines: DataFrame) -> DataFrame:
 
 def _links(lines: DataFrame) -> DataFrame:
     """One edge from each user of a shared identity to its smallest user, instead of all pairs."""
-    name = F.lower(F.replace("customer_name", F.lit(" ")))
+    # Which small sigma a capital becomes depends on the spaces, so the two count as one letter.
+    name = F.translate(F.lower("customer_name"), "ς ", "σ")
     uses = (
         lines.select("customer_id", "customer_name", "postal_code")
         .distinct()

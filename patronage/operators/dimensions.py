@@ -13,25 +13,33 @@ from patronage.schema import money
 def customer_attribute_history(lines: DataFrame) -> DataFrame:
     """Dated versions of each customer's name and segment: a type 2 slowly changing dimension.
 
+    `valid_to` is exclusive, and null for the current version.
+    """
+    return customer_versions(customer_versions_by_day(lines))
+
+
+def customer_versions_by_day(lines: DataFrame) -> DataFrame:
+    """The name, segment and `version_no` of each customer on each day on which they ordered.
+
     The line with the highest row id speaks for its day, so a customer's window holds at most
-    one row per day. `valid_to` is exclusive, and null for the current version.
+    one row per day.
     """
-    history = Window.partitionBy("customer_id").orderBy("valid_from")
-    days = (
+    history = Window.partitionBy("customer_id").orderBy("order_date")
+    return (
         purchases(lines)
-        .groupBy("customer_id", F.col("order_date").alias("valid_from"))
+        .groupBy("customer_id", "order_date")
         .agg(F.max(F.struct("row_id", *CUSTOMERS.attributes)).dropFields("row_id").alias("state"))
+        .withColumn("is_new", ~F.col("state").eqNullSafe(F.lag("state").over(history)))
+        .withColumn("version_no", F.count_if("is_new").over(history).cast("int"))
+        .select("customer_id", "version_no", "state.*", "order_date", "is_new")
     )
-    versions = days.withColumn("before", F.lag("state").over(history)).where(
-        ~F.col("state").eqNullSafe(F.col("before"))
-    )
-    return versions.select(
-        "customer_id",
-        F.row_number().over(history).alias("version_no"),
-        "state.*",
-        "valid_from",
-        F.lead("valid_from").over(history).alias("valid_to"),
-    ).withColumn("is_current", F.col("valid_to").isNull())
+
+
+def customer_versions(days: DataFrame) -> DataFrame:
+    """One row per version of `customer_versions_by_day`, with the days on which it is valid."""
+    following = F.lead("valid_from").over(Window.partitionBy("customer_id").orderBy("valid_from"))
+    versions = days.where("is_new").drop("is_new").withColumnRenamed("order_date", "valid_from")
+    return versions.withColumns({"valid_to": following, "is_current": following.isNull()})
 
 
 def dim_products(lines: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""From the records of comma-separated export files to lines of untouched text.
+"""From the records of CSV export files to lines of untouched text.
 
 A record has a `file_id`, a `record_no` and its `record_text`. Record 1 is the file's header.
 """
@@ -10,7 +10,8 @@ from patronage.functions.csv_fields import has_fields, split_fields
 from patronage.functions.once import evaluated_once
 from patronage.schema import LANDING_TYPES
 
-BROKEN_REASON = f"not {len(LANDING_TYPES)} well-formed comma-separated fields"
+BROKEN_REASON = f"not {len(LANDING_TYPES)} well-formed fields"
+UNDECODABLE_REASON = "not valid UTF-8"
 
 
 def data_records(records: DataFrame) -> DataFrame:
@@ -18,39 +19,49 @@ def data_records(records: DataFrame) -> DataFrame:
     return records.where(F.col("record_no") != 1)
 
 
-def split_records(records: DataFrame) -> DataFrame:
+def why_broken() -> Column:
+    """What is wrong with a `record_text` that is known to be broken."""
+    return F.when(F.is_valid_utf8("record_text"), BROKEN_REASON).otherwise(UNDECODABLE_REASON)
+
+
+def split_records(records: DataFrame, separator: str = ",") -> DataFrame:
     """The data records with `is_broken` and their fields, bound by position to the text schema.
 
     All fields of a broken record are null.
     """
-    fields = F.when(_is_whole(), split_fields(F.col("record_text")))
+    fields = F.when(_is_whole(separator), split_fields(F.col("record_text"), separator))
     return _with_fields(data_records(records), fields)
 
 
-def refused_files(records: DataFrame) -> DataFrame:
-    """One row per file that has a broken record, with the place and the reason."""
-    broken = data_records(records).where(~_is_whole())
+def refused_files(records: DataFrame, separator: str = ",") -> DataFrame:
+    """One row per file that has a broken record, with the place and the reason of the first.
+
+    A header is broken only if it is not UTF-8, which shows that the file has another encoding.
+    """
+    is_header = (F.col("record_no") == 1) & F.is_valid_utf8("record_text")
+    broken = records.where(~is_header & ~_is_whole(separator))
     return broken.groupBy("file_id").agg(
         F.count("*").alias("broken_records"),
         F.min("record_no").alias("first_broken_record"),
-        F.lit(BROKEN_REASON).alias("reason"),
+        F.min_by(why_broken(), "record_no").alias("reason"),
     )
 
 
-def landed_text(records: DataFrame, refused: DataFrame) -> DataFrame:
+def landed_text(records: DataFrame, refused: DataFrame, separator: str = ",") -> DataFrame:
     """The all-text lines of every file that `refused_files` has not listed. Each is one load."""
     accepted = data_records(records).join(refused, "file_id", "left_anti")
-    split = _with_fields(accepted, split_fields(F.col("record_text")))
+    split = _with_fields(accepted, split_fields(F.col("record_text"), separator))
     return split.select(F.col("file_id").alias("load_id"), *LANDING_TYPES)
 
 
 def _with_fields(records: DataFrame, fields: Column) -> DataFrame:
-    return records.withColumn("_fields", evaluated_once(fields)).select(
+    return records.withColumn("_fields", evaluated_once(fields)).selectExpr(
         *records.columns,
-        F.col("_fields").isNull().alias("is_broken"),
-        *[F.get("_fields", at).alias(name) for at, name in enumerate(LANDING_TYPES)],
+        "_fields IS NULL AS is_broken",
+        *[f"get(_fields, {at}) AS {name}" for at, name in enumerate(LANDING_TYPES)],
     )
 
 
-def _is_whole() -> Column:
-    return has_fields(F.col("record_text"), len(LANDING_TYPES))
+def _is_whole(separator: str) -> Column:
+    text = F.col("record_text")
+    return F.is_valid_utf8(text) & has_fields(text, len(LANDING_TYPES), separator)

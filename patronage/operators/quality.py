@@ -45,6 +45,20 @@ def null_audit(lines: DataFrame) -> DataFrame:
     )
 
 
+def build_audit(tables: Mapping[str, DataFrame], lines: str) -> DataFrame:
+    """One row from one pass: each table's row count, and the `null_audit` of the one of `lines`."""
+    gaps = {"null_order_dates": ~known("order_date"), "null_sales": ~known("sales")}
+    none = dict.fromkeys(gaps, F.lit(False))
+    rows = stack(
+        table.withColumns(gaps if name == lines else none).select(F.lit(name).alias("of"), *gaps)
+        for name, table in tables.items()
+    )
+    return rows.selectExpr(
+        *[f"count_if(of = '{name}') AS {name}" for name in tables],
+        *[f"count_if({gap}) AS {gap}" for gap in gaps],
+    )
+
+
 def repeated_orders(orders: DataFrame) -> DataFrame:
     """The customer-order pairs with several rows, which arise when an order has several dates."""
     return orders.groupBy("customer_id", "order_id").count().where(F.col("count") > 1)

@@ -53,15 +53,23 @@ def approx_distinct_buyers(lines: DataFrame) -> DataFrame:
 def approx_ltv_cutoffs(
     totals: DataFrame, percentiles: Sequence[int] = LTV_PERCENTILES, accuracy: int = 10_000
 ) -> DataFrame:
-    """Lifetime values at the given percentiles, off by at most 1 / `accuracy` of the ranks."""
+    """Lifetime values at the given percentiles, off by at most 1 / `accuracy` of the ranks.
+
+    The sketch works in doubles, which lose the cents of very large amounts, so a second pass
+    finds the real value behind each estimate. Pass a written table.
+    """
+    values = totals.where(known("customer_id", "total_revenue"))
+    value = F.col("total_revenue")
     shares = [percentile / 100 for percentile in percentiles]
+    (estimates,) = values.agg(F.percentile_approx(value.cast("double"), shares, accuracy)).first()
+    real = [F.min(F.when(value.cast("double") >= estimate, value)) for estimate in estimates or [0]]
     return (
-        totals.where(known("customer_id", "total_revenue"))
-        .agg(
+        values.agg(
             F.count("*").alias("customers"),
             F.lit(list(percentiles)).alias("percentile"),
-            F.percentile_approx("total_revenue", shares, accuracy).alias("ltv_cutoff"),
+            F.array(real).alias("ltv_cutoff"),
         )
+        .where(F.col("customers") > 0)
         .select("customers", F.inline(F.arrays_zip("percentile", "ltv_cutoff")))
         .select("percentile", "customers", "ltv_cutoff")
     )

@@ -1,4 +1,4 @@
-"""From landed text to typed order lines."""
+"""From landed text to typed order lines. Dates give the day first, unless `month_first` is set."""
 
 from functools import reduce
 from operator import or_
@@ -10,10 +10,13 @@ from patronage.functions.parsing import convert_to, parse_as
 from patronage.schema import LINE_COLUMNS, LINE_TYPES, TYPED_COLUMNS
 
 
-def stage_tolerant(landed: DataFrame) -> DataFrame:
+def stage_tolerant(landed: DataFrame, month_first: bool = False) -> DataFrame:
     """Type every line. Malformed values become null, and `reject_reason` lists their columns."""
     typed = landed.withColumns(
-        {f"_typed_{name}": parse_as(F.col(name), LINE_TYPES[name]) for name in TYPED_COLUMNS}
+        {
+            f"_typed_{name}": parse_as(F.col(name), LINE_TYPES[name], month_first)
+            for name in TYPED_COLUMNS
+        }
     )
     faults = [
         F.when(F.col(name).isNotNull() & F.col(f"_typed_{name}").isNull(), name)
@@ -28,11 +31,11 @@ def stage_tolerant(landed: DataFrame) -> DataFrame:
     )
 
 
-def refused_loads(landed: DataFrame) -> DataFrame:
+def refused_loads(landed: DataFrame, month_first: bool = False) -> DataFrame:
     """One row per load that has a malformed value, with one offending column and value."""
     offences = [
         F.when(
-            _is_malformed(F.col(name), name),
+            _is_malformed(F.col(name), name, month_first),
             F.struct(F.lit(name).alias("column_name"), F.col(name).alias("value")),
         )
         for name in TYPED_COLUMNS
@@ -46,10 +49,10 @@ def refused_loads(landed: DataFrame) -> DataFrame:
     )
 
 
-def stage_clean(landed: DataFrame, refused: DataFrame) -> DataFrame:
+def stage_clean(landed: DataFrame, refused: DataFrame, month_first: bool = False) -> DataFrame:
     """The typed lines of every load that `refused_loads` has not listed in `refused`."""
     return landed.join(refused, "load_id", "left_anti").withColumns(
-        {name: convert_to(F.col(name), LINE_TYPES[name]) for name in TYPED_COLUMNS}
+        {name: convert_to(F.col(name), LINE_TYPES[name], month_first) for name in TYPED_COLUMNS}
     )
 
 
@@ -81,5 +84,5 @@ def column_profile(landed: DataFrame) -> DataFrame:
     )
 
 
-def _is_malformed(text: Column, name: str) -> Column:
-    return text.isNotNull() & parse_as(text, LINE_TYPES[name]).isNull()
+def _is_malformed(text: Column, name: str, month_first: bool = False) -> Column:
+    return text.isNotNull() & parse_as(text, LINE_TYPES[name], month_first).isNull()

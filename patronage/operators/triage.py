@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.exact import total
-from patronage.operators.landing import BROKEN_REASON, split_records
+from patronage.operators.landing import split_records, why_broken
 from patronage.operators.staging import stage_tolerant
 from patronage.schema import LINE_COLUMNS, money
 
@@ -24,7 +24,7 @@ def triage_records(records: DataFrame) -> DataFrame:
         "record_no",
         *LINE_COLUMNS,
         F.when(broken | malformed, F.col("record_text")).alias("record_text"),
-        F.when(broken, BROKEN_REASON)
+        F.when(broken, why_broken())
         .otherwise(F.concat(F.lit("malformed "), "reject_reason"))
         .alias("reason"),
         F.when(broken, BROKEN).when(malformed, MALFORMED).otherwise(LOADED).alias("outcome"),

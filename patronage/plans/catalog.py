@@ -19,8 +19,9 @@ ENTITY_TABLES = {
     PRODUCTS: entities.PRODUCTS,
     ORDER_ITEMS: entities.ORDER_ITEMS,
 }
+MODELLED_TABLES = (*ENTITY_TABLES, BASE, FACTS, DIMENSION, SUMMARY)
 # The ten tables of a warehouse, in dependency order.
-WAREHOUSE_TABLES = (LANDING, STAGING, *ENTITY_TABLES, BASE, FACTS, DIMENSION, SUMMARY)
+WAREHOUSE_TABLES = (LANDING, STAGING, *MODELLED_TABLES)
 
 # Findings, kept for whoever looks after the data.
 REFUSED_FILES = "refused_files"
@@ -36,12 +37,28 @@ FINDINGS = (
     QUARANTINED_CORRECTIONS,
 )
 
+# Reports on a build or a model.
+BUILD_AUDIT = "build_audit"
+STATUS_REPORT = "status_report"
+REPORTS = (BUILD_AUDIT, STATUS_REPORT)
+CHURN_QUALITY = "churn_quality"
+FORECAST_QUALITY = "forecast_quality"
+OFFER_QUALITY = "offer_quality"
+
 # Working tables, from which a later run continues.
 EXPORT_FILES = "export_files"
 CUSTOMER_TOTALS = "customer_totals"
 APPLIED_CORRECTIONS = "applied_corrections"
 APPLIED_MESSAGES = "applied_messages"
 
+# Tables that are published on top of the warehouse.
+PROFILES = "customer_profiles"
+SNAPSHOTS = "customer_snapshots"
+STAR_FACTS = "star_order_lines"
+STAR_CUSTOMERS = "star_customers"
+STAR_PRODUCTS = "star_products"
+STAR_PLACES = "star_places"
+
 # The record-by-record load.
 LOADED_LINES = "loaded_lines"
 QUARANTINED_RECORDS = "quarantined_records"

@@ -1,4 +1,4 @@
-"""The warehouse's layers derived on demand, for questions asked straight of the order lines."""
+"""The warehouse's layers for any question: derived on demand, or read from a built warehouse."""
 
 from functools import cached_property
 
@@ -7,7 +7,11 @@ from pyspark.sql import DataFrame
 from patronage.limits import DEFAULT_LIMITS, Limits
 from patronage.operators import customers, orders
 from patronage.operators.entities import CUSTOMERS
+from patronage.plans import catalog
+from patronage.plans.warehouse import stored_limits
+from patronage.schema import LINE_COLUMNS
 from patronage.sources.scratch import materialize
+from patronage.sources.store import TableStore
 
 
 class Layers:
@@ -73,3 +77,21 @@ class Layers:
     def dimension_alone(self) -> DataFrame:
         """The same dimension from the lifespans, for a caller who needs no amounts."""
         return customers.dim_customers(self.customers, self.lifespans, self.limits)
+
+
+class StoredLayers(Layers):
+    """The layers of a built warehouse, none of which needs the order lines again.
+
+    Under limits other than the warehouse's own, statuses and tiers follow from its stored totals.
+    """
+
+    def __init__(self, store: TableStore, limits: Limits | None = None) -> None:
+        own_limits = stored_limits(store)
+        super().__init__(store.read(catalog.STAGING).select(LINE_COLUMNS), limits or own_limits)
+        self.customers = store.read(catalog.CUSTOMERS)
+        self.base = store.read(catalog.BASE)
+        self.facts = store.read(catalog.FACTS)
+        self.totals = self.lifespans = store.read(catalog.CUSTOMER_TOTALS)
+        if self.limits == own_limits:
+            self.summary = store.read(catalog.SUMMARY)
+            self.dimension = self.dimension_alone = store.read(catalog.DIMENSION)

@@ -3,12 +3,15 @@
 import logging
 from collections.abc import Mapping
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patronage.functions.labels import ACTIVE, CHURNED
 from patronage.limits import Limits
 from patronage.operators import customers, landing, orders, quality, staging
+from patronage.operators.skew import shuffle_partitions
 from patronage.plans import catalog
 from patronage.plans.concurrent import run_together
 from patronage.sources.store import TableStore
@@ -18,6 +21,11 @@ log = logging.getLogger(__name__)
 _FINDINGS_LOGGED = 10
 
 
+def buckets_of(rows: DataFrame, key: str) -> str:
+    """A partitioning by the hash of a key, so that a refresh reads only the keys' own files."""
+    return f"pmod(xxhash64({key}), {shuffle_partitions(rows)})"
+
+
 def replace_all(store: TableStore, tables: Mapping[str, DataFrame]) -> None:
     """Replace tables that do not depend on each other, writing them at the same time."""
     with store.transaction():
@@ -31,18 +39,28 @@ def log_findings(store: TableStore, table: str) -> None:
         log.warning("%s in %s begins: %s", table, store.root, shown)
 
 
-def land_records(store: TableStore, records: DataFrame) -> DataFrame:
+def land_records(store: TableStore, records: DataFrame, separator: str = ",") -> DataFrame:
     """Store the landing table, and the files that are refused for a broken record."""
     with store.transaction():
-        refused = _refuse(store, catalog.REFUSED_FILES, landing.refused_files(records), "file_id")
-        return store.replace(catalog.LANDING, landing.landed_text(records, refused))
+        broken = landing.refused_files(records, separator)
+        refused = _refuse(store, catalog.REFUSED_FILES, broken, "file_id")
+        return store.replace(catalog.LANDING, landing.landed_text(records, refused, separator))
 
 
-def stage_landed(store: TableStore, landed: DataFrame) -> DataFrame:
+def stage_landed(
+    store: TableStore, landed: DataFrame, month_first: bool = False, by_order: bool = False
+) -> DataFrame:
     """Store the staging table, and the loads that are refused for a malformed value."""
     with store.transaction():
-        refused = _refuse(store, catalog.REFUSED_LOADS, staging.refused_loads(landed), "load_id")
-        return store.replace(catalog.STAGING, staging.stage_clean(landed, refused))
+        malformed = staging.refused_loads(landed, month_first)
+        refused = _refuse(store, catalog.REFUSED_LOADS, malformed, "load_id")
+        lines = staging.stage_clean(landed, refused, month_first)
+        return store_lines(store, lines) if by_order else store.replace(catalog.STAGING, lines)
+
+
+def store_lines(store: TableStore, lines: DataFrame) -> DataFrame:
+    """Store typed lines as the staging table of a warehouse, divided by order."""
+    return store.replace(catalog.STAGING, lines, buckets_of(lines, "order_id"))
 
 
 def store_entities(store: TableStore, lines: DataFrame) -> None:
@@ -51,8 +69,9 @@ def store_entities(store: TableStore, lines: DataFrame) -> None:
 
 
 def store_base(store: TableStore, lines: DataFrame) -> DataFrame:
-    """Store the order-level table."""
-    return store.replace(catalog.BASE, orders.order_level_base(lines))
+    """Store the order-level table of a warehouse, divided by customer."""
+    base = orders.order_level_base(lines)
+    return store.replace(catalog.BASE, base, buckets_of(base, "customer_id"))
 
 
 def store_facts(store: TableStore, base: DataFrame) -> DataFrame:
@@ -73,10 +92,14 @@ def store_facts(store: TableStore, base: DataFrame) -> DataFrame:
 def store_dimension(
     store: TableStore, variants: DataFrame, totals: DataFrame, limits: Limits
 ) -> DataFrame:
-    """Store the customer dimension, and report its anchor date and its rows per status."""
-    dimension = store.replace(catalog.DIMENSION, customers.dim_customers(variants, totals, limits))
-    (anchor,) = totals.agg(F.max("last_order_date").cast("string")).first()
-    log.info("customers on %s: %s", anchor, dict(quality.status_counts(dimension).collect()))
+    """Store the customer dimension, and a report of its rows per status on its anchor date."""
+    with store.transaction():
+        rows = customers.dim_customers(variants, totals, limits)
+        dimension = store.replace(catalog.DIMENSION, rows)
+        anchor = F.max(F.date_add("first_order_date", "customer_age_days")).alias("anchor_date")
+        status = F.col("customer_status")
+        counts = [F.count_if(status == name).alias(name.lower()) for name in (ACTIVE, CHURNED)]
+        store.replace(catalog.STATUS_REPORT, dimension.agg(anchor, *counts))
     return dimension
 
 
@@ -88,6 +111,24 @@ def store_summary(
     return store.replace(catalog.SUMMARY, customers.behavior_summary(variants, profiles))
 
 
+def store_audit(store: TableStore) -> DataFrame:
+    """Store one row with the size of each layer and finding, and the gaps in the staged lines."""
+    names = [name for name in (*catalog.WAREHOUSE_TABLES, *catalog.FINDINGS) if name in store]
+    tables = {name: store.read(name) for name in names}
+    return store.replace(catalog.BUILD_AUDIT, quality.build_audit(tables, catalog.STAGING))
+
+
+def store_figures(store: TableStore, table: str, *groups: NamedTuple) -> None:
+    """Store a report of one row, with a column for each field. An undefined figure is null."""
+    figures = {name: value for group in groups for name, value in group._asdict().items()}
+    columns = [
+        (F.lit(None).cast("double") if value is None else F.lit(value)).alias(name)
+        for name, value in figures.items()
+    ]
+    store.replace(table, store.spark.range(1, numPartitions=1).select(columns))
+    log.info("%s in %s: %s", table, store.root, figures)
+
+
 def _refuse(store: TableStore, table: str, refused: DataFrame, key: str) -> DataFrame:
     """Store and report refusals, each with the path of its file if the build read files."""
     if catalog.EXPORT_FILES in store:

@@ -6,13 +6,15 @@ from dataclasses import dataclass
 from decimal import Decimal
 from enum import StrEnum
 from functools import partial
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+from patronage.dialect import DEFAULT_DIALECT, Dialect
 from patronage.limits import DEFAULT_LIMITS, Limits
-from patronage.operators import quality
 from patronage.plans import catalog, steps
+from patronage.plans.concurrent import run_together
 from patronage.sources import files
 from patronage.sources.csv_files import list_csv_files, read_csv_records
 from patronage.sources.store import TableStore
@@ -22,6 +24,7 @@ log = logging.getLogger(__name__)
 
 _FINISHED_NOTE = "finished_steps"
 _LIMITS_NOTE = "limits"
+_SERVED_NOTE = "last_finished_version"
 
 
 class SourceKind(StrEnum):
@@ -39,24 +42,20 @@ class Source:
 
     path: str
     kind: SourceKind = SourceKind.CSV
-
-
-@dataclass(frozen=True)
-class Audit:
-    """The row count of every stored table, findings included, and the gaps in the staged lines."""
-
-    row_counts: dict[str, int]
-    null_order_dates: int
-    null_sales: int
+    dialect: Dialect = DEFAULT_DIALECT
 
 
 class _Step(NamedTuple):
-    """A step of the build: its main table, its work, and what that work depends on."""
+    """A step of the build: its main table, its work, and what that work depends on.
+
+    A step that needs nothing from the one before it runs `alongside` that one.
+    """
 
     table: str
     run: Callable[..., object]
     inputs: tuple[str, ...] = ()
     settings: str = ""
+    alongside: bool = False
 
 
 def build_warehouse(
@@ -71,7 +70,8 @@ def build_warehouse(
     """Build the warehouse under `target`, replacing whatever an earlier build left there.
 
     Each step commits its tables together with the record that it is finished, so a run may stop
-    anywhere and never leaves a half-written table in view.
+    anywhere and never leaves a half-written table in view. Until the last step, `open_warehouse`
+    goes on serving the earlier build. That step also stores the `build_audit`.
 
     Args:
         spark: the session to run on.
@@ -89,28 +89,37 @@ def build_warehouse(
             raise ValueError(f"a build can stop after one of {tables}, not after {stop_after}")
         plan = plan[: tables.index(stop_after) + 1]
 
+    served = store.version if _is_finished(store) else store.note(_SERVED_NOTE)
     finished = (store.note(_FINISHED_NOTE) or []) if resume else []
-    for count, step in enumerate(plan, start=1):
-        so_far = [[earlier.table, earlier.settings] for earlier in plan[:count]]
-        if finished[:count] == so_far:
-            log.info("keeping %s", step.table)
-            continue
-        log.info("building %s", step.table)
+    record = [[step.table, step.settings] for step in plan]
+    done = sum(finished[:count] == record[:count] for count in range(1, len(plan) + 1))
+    while done < len(plan):
+        due = [plan[done], *takewhile(lambda step: step.alongside, plan[done + 1 :])]
+        done += len(due)
+        log.info("building %s", " and ".join(step.table for step in due))
         with store.transaction():
-            step.run(store, *[store.read(name) for name in step.inputs])
-            store.set_note(_FINISHED_NOTE, so_far)
+            run_together(spark, *[partial(s.run, store, *map(store.read, s.inputs)) for s in due])
+            store.set_note(_FINISHED_NOTE, record[:done])
             store.set_note(_LIMITS_NOTE, _as_text(limits))
-    if stop_after is None:
-        log.info("%s", audit_warehouse(store))
+            store.set_note(_SERVED_NOTE, served)
+            if _is_finished(store):
+                steps.store_audit(store)
     return store
 
 
-def open_warehouse(spark: SparkSession, target: str) -> TableStore:
-    """The finished warehouse under `target`."""
+def open_warehouse(spark: SparkSession, target: str, *, to_change: bool = False) -> TableStore:
+    """The last finished warehouse under `target`, even if a later build is running or stopped.
+
+    It cannot be opened `to_change` then, because that build would undo the change.
+    """
     store = TableStore(spark, target)
-    if catalog.SUMMARY not in dict(store.note(_FINISHED_NOTE) or []):
+    if _is_finished(store):
+        return store
+    if not store.note(_SERVED_NOTE):
         raise ValueError(f"{target} holds no finished build; run or resume the build first")
-    return store
+    if to_change:
+        raise ValueError(f"{target} is being rebuilt; finish or resume the build first")
+    return TableStore(spark, target, store.note(_SERVED_NOTE))
 
 
 def stored_limits(store: TableStore) -> Limits:
@@ -119,20 +128,26 @@ def stored_limits(store: TableStore) -> Limits:
     return Limits(int(churn_days), Decimal(high_value), Decimal(mid_value))
 
 
-def audit_warehouse(store: TableStore) -> Audit:
-    """Count the rows of all stored tables, and the staged lines without a date or an amount."""
-    counts = quality.row_counts({name: store.read(name) for name in store.tables})
-    return Audit(dict(counts.collect()), *quality.null_audit(store.read(catalog.STAGING)).first())
+def clean_warehouse(spark: SparkSession, target: str) -> list[str]:
+    """Remove what this process wrote for builds and refreshes that have been replaced since.
+
+    Call it when no job reads an earlier version. It returns the unused folders that remain,
+    because other processes wrote them.
+    """
+    store = open_warehouse(spark, target, to_change=True)
+    store.remove_unused()
+    return store.unused_folders()
 
 
 def publish_views(spark: SparkSession, target: str) -> list[str]:
-    """Make a finished warehouse's tables and findings known to `spark.sql`; return their names.
+    """Make a finished warehouse's tables, findings and reports known to `spark.sql` by name.
 
     The views read the stored files, so any session can call this and nothing is rebuilt. They
     stay on the build that they were made from, even while a later one runs.
     """
     store = open_warehouse(spark, target)
-    names = [name for name in (*catalog.WAREHOUSE_TABLES, *catalog.FINDINGS) if name in store]
+    public = *catalog.WAREHOUSE_TABLES, *catalog.FINDINGS, *catalog.REPORTS
+    names = [name for name in public if name in store]
     for name in names:
         store.read(name).createOrReplaceTempView(name)
     return names
@@ -140,12 +155,13 @@ def publish_views(spark: SparkSession, target: str) -> list[str]:
 
 def _source_steps(spark: SparkSession, source: Source) -> list[_Step]:
     take_in = partial(_take_in, source=source)
-    state_of_input = f"{source.kind} {files.fingerprint(spark, source.path)}"
+    state_of_input = f"{source.kind} {source.dialect} {files.fingerprint(spark, source.path)}"
     if source.kind == SourceKind.TYPED:
         return [_Step(catalog.STAGING, take_in, settings=state_of_input)]
+    stage = partial(steps.stage_landed, month_first=source.dialect.month_first, by_order=True)
     return [
         _Step(catalog.LANDING, take_in, settings=state_of_input),
-        _Step(catalog.STAGING, steps.stage_landed, (catalog.LANDING,)),
+        _Step(catalog.STAGING, stage, (catalog.LANDING,)),
     ]
 
 
@@ -156,29 +172,33 @@ def _model_steps(limits: Limits) -> list[_Step]:
     return [
         _Step(catalog.BASE, steps.store_base, (catalog.STAGING,)),
         _Step(catalog.FACTS, steps.store_facts, (catalog.BASE,)),
-        _Step(catalog.CUSTOMERS, steps.store_entities, (catalog.STAGING,)),
+        _Step(catalog.CUSTOMERS, steps.store_entities, (catalog.STAGING,), alongside=True),
         _Step(catalog.DIMENSION, dimension, per_customer, str(limits.churn_days)),
-        _Step(catalog.SUMMARY, summary, per_customer, _as_text(limits)),
+        _Step(catalog.SUMMARY, summary, per_customer, _as_text(limits), alongside=True),
     ]
 
 
 def _take_in(store: TableStore, source: Source) -> None:
     """Store the input as the first table of an otherwise empty warehouse."""
-    spark = store.spark
+    spark, separator = store.spark, source.dialect.separator
     store.drop(*store.tables)
     match source.kind:
         case SourceKind.CSV:
             store.replace(catalog.EXPORT_FILES, list_csv_files(spark, source.path))
-            steps.land_records(store, read_csv_records(spark, source.path))
+            steps.land_records(store, read_csv_records(spark, source.path, separator), separator)
         case SourceKind.RECORDS:
-            steps.land_records(store, read_as(spark, source.path, source.kind))
+            steps.land_records(store, read_as(spark, source.path, source.kind), separator)
         case SourceKind.LANDED:
             store.replace(catalog.LANDING, read_as(spark, source.path, source.kind))
         case SourceKind.TYPED:
-            store.replace(catalog.STAGING, read_as(spark, source.path, source.kind))
+            steps.store_lines(store, read_as(spark, source.path, source.kind))
         case _:
             raise ValueError(f"unknown kind of source: {source.kind}")
 
 
+def _is_finished(store: TableStore) -> bool:
+    return catalog.SUMMARY in dict(store.note(_FINISHED_NOTE) or [])
+
+
 def _as_text(limits: Limits) -> str:
     return f"{limits.churn_days} {limits.high_value} {limits.mid_value}"

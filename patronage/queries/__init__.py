@@ -1,5 +1,12 @@
-"""Ready-made queries. Each takes a session and a data folder, and returns a DataFrame.
+"""Ready-made queries. Each takes a session and its data, and returns a DataFrame.
+
+The data is a folder of source tables, or a `Shop`, which can also name a built warehouse to answer
+from and limits other than the usual ones.
 
 A query that stores tables also takes a `target` folder, which a later call may be given again to
 repeat or resume it. Without one it works in a new folder under `spark.checkpoint.dir`.
 """
+
+from patronage.queries.context import Shop
+
+__all__ = ["Shop"]

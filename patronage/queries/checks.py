@@ -6,14 +6,13 @@ from patronage.operators import entities, orders, quality, sketches, staging
 from patronage.operators.reshape import stack
 from patronage.plans import catalog, steps
 from patronage.plans.layers import Layers
-from patronage.queries.context import layers_of, store_at
+from patronage.queries.context import Data, layers_of, lines_of, store_at, table_of
 from patronage.sources.scratch import materialize
-from patronage.sources.tables import read_lines, read_table
 
 
-def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def layer_row_counts(spark: SparkSession, data: Data) -> DataFrame:
     """The number of rows in each layer, from the landed text to the summary."""
-    landed = read_table(spark, data_dir, "landed_lines")
+    landed = table_of(spark, data, "landed_lines")
     staged = staging.stage_clean(landed, materialize(staging.refused_loads(landed)))
     layers = Layers(materialize(staged.drop(*entities.PRODUCTS.attributes)), share_base=True)
     return quality.row_counts(
@@ -29,9 +28,9 @@ def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def preview(spark: SparkSession, data_dir: str) -> DataFrame:
+def preview(spark: SparkSession, data: Data) -> DataFrame:
     """A few rows of five layers as JSON, for a first look."""
-    layers = Layers(read_lines(spark, data_dir), share_base=True)
+    layers = layers_of(spark, data, share_base=True)
     return stack(
         [
             quality.preview("staging", layers.lines, 5),
@@ -43,57 +42,55 @@ def preview(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def null_audit(spark: SparkSession, data: Data) -> DataFrame:
     """How many typed lines lack an order date, and how many a sales amount."""
-    return quality.null_audit(read_lines(spark, data_dir))
+    return quality.null_audit(lines_of(spark, data))
 
 
-def duplicate_grain_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_grain_check(spark: SparkSession, data: Data) -> DataFrame:
     """The customer-order pairs that have more than one fact."""
-    return quality.repeated_orders(layers_of(spark, data_dir).base)
+    return quality.repeated_orders(layers_of(spark, data).base)
 
 
-def first_order_gap_check(
-    spark: SparkSession, data_dir: str, target: str | None = None
-) -> DataFrame:
+def first_order_gap_check(spark: SparkSession, data: Data, target: str | None = None) -> DataFrame:
     """Store the fact table, count its first orders that have a gap, and list any that do."""
     store = store_at(spark, target)
     with store.transaction():
-        facts = store.replace(catalog.FACTS, layers_of(spark, data_dir).facts)
+        facts = store.replace(catalog.FACTS, layers_of(spark, data).facts)
         store.replace(catalog.FIRST_ORDERS_WITH_GAP, quality.first_orders_with_gap(facts))
     steps.log_findings(store, catalog.FIRST_ORDERS_WITH_GAP)
     return quality.first_order_gap_check(facts)
 
 
-def dim_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_status_counts(spark: SparkSession, data: Data) -> DataFrame:
     """How the rows of the customer dimension split into active and churned."""
-    return quality.status_counts(layers_of(spark, data_dir).dimension_alone)
+    return quality.status_counts(layers_of(spark, data).dimension_alone)
 
 
-def entity_grain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def entity_grain_audit(spark: SparkSession, data: Data) -> DataFrame:
     """For each entity table, how many of its keys have more than the one row they should."""
-    lines = read_lines(spark, data_dir)
+    lines = lines_of(spark, data)
     return stack(quality.grain_audit(entity, entity.of(lines)) for entity in entities.ENTITIES)
 
 
-def order_totals_reconciled(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_totals_reconciled(spark: SparkSession, data: Data) -> DataFrame:
     """True order totals beside the warehouse's over-counted revenue, and the difference."""
-    layers = layers_of(spark, data_dir)
+    layers = layers_of(spark, data)
     return orders.reconcile_orders(layers.lines, layers.base)
 
 
-def revenue_by_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_layer(spark: SparkSession, data: Data) -> DataFrame:
     """Total revenue at each step, showing where missing keys lose it and repeats inflate it."""
-    layers = layers_of(spark, data_dir)
+    layers = layers_of(spark, data)
     return quality.revenue_by_layer(layers.lines, layers.totals, layers.summary)
 
 
-def overcount_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
+def overcount_by_cause(spark: SparkSession, data: Data) -> DataFrame:
     """How much revenue each kind of faulty order misstates, to show what to fix first."""
-    layers = layers_of(spark, data_dir)
+    layers = layers_of(spark, data)
     return quality.overcount_by_cause(layers.lines, layers.base)
 
 
-def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_heavy_keys(spark: SparkSession, data: Data) -> DataFrame:
     """The customers, products and postal codes on at least 0.5% of the lines."""
-    return sketches.heavy_keys(read_lines(spark, data_dir))
+    return sketches.heavy_keys(lines_of(spark, data))

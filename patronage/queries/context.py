@@ -1,22 +1,77 @@
 """What the ready-made queries start from."""
 
-from pyspark.sql import SparkSession
+from dataclasses import dataclass
 
-from patronage.plans.layers import Layers
-from patronage.plans.warehouse import Source, SourceKind
+from pyspark.sql import DataFrame, SparkSession
+
+from patronage.limits import DEFAULT_LIMITS, Limits
+from patronage.plans.layers import Layers, StoredLayers
+from patronage.plans.warehouse import Source, SourceKind, open_warehouse, stored_limits
 from patronage.sources.scratch import scratch_folder
 from patronage.sources.store import TableStore
-from patronage.sources.tables import read_lines, table_path
+from patronage.sources.tables import read_as, table_path
+
+
+@dataclass(frozen=True)
+class Shop:
+    """The data of one shop, for a query that needs more than a folder of source tables.
+
+    Attributes:
+        folder: the folder of source tables.
+        warehouse: a built warehouse, whose stored tables take the place of the order lines and of
+            everything that is derived from them.
+        limits: the churn and value limits; by default the warehouse's, or else the usual ones.
+    """
+
+    folder: str | None = None
+    warehouse: str | None = None
+    limits: Limits | None = None
+
+
+Data = Shop | str
+
+
+def as_shop(data: Data) -> Shop:
+    """The data as a `Shop`, also if it is only a folder."""
+    return data if isinstance(data, Shop) else Shop(str(data))
+
+
+def limits_of(spark: SparkSession, data: Data) -> Limits:
+    """The limits under which the data is to be judged."""
+    shop = as_shop(data)
+    if shop.limits is None and shop.warehouse:
+        return stored_limits(open_warehouse(spark, shop.warehouse))
+    return shop.limits or DEFAULT_LIMITS
+
+
+def layers_of(spark: SparkSession, data: Data, *, share_base: bool = False) -> Layers:
+    """The warehouse's layers: as stored, or else derived from the order lines."""
+    if warehouse := as_shop(data).warehouse:
+        return StoredLayers(open_warehouse(spark, warehouse), limits_of(spark, data))
+    lines = table_of(spark, data, "order_lines")
+    return Layers(lines, limits_of(spark, data), share_base=share_base)
+
+
+def lines_of(spark: SparkSession, data: Data) -> DataFrame:
+    """The typed order lines."""
+    return layers_of(spark, data).lines
+
+
+def table_of(spark: SparkSession, data: Data, table: str) -> DataFrame:
+    """A source table."""
+    return read_as(spark, path_of(data, table), table)
 
 
-def layers_of(spark: SparkSession, data_dir: str) -> Layers:
-    """The warehouse's layers over the order lines of a data folder."""
-    return Layers(read_lines(spark, data_dir))
+def path_of(data: Data, table: str) -> str:
+    """Where a source table lies."""
+    if (folder := as_shop(data).folder) is None:
+        raise ValueError(f"this query reads {table}, so it needs a folder of source tables")
+    return table_path(folder, table)
 
 
-def source_in(data_dir: str, kind: SourceKind) -> Source:
-    """A source table of a data folder as the input of a build."""
-    return Source(table_path(data_dir, kind), kind)
+def source_in(data: Data, kind: SourceKind) -> Source:
+    """A source table as the input of a build."""
+    return Source(path_of(data, kind), kind)
 
 
 def target_or_new(spark: SparkSession, target: str | None) -> str:

@@ -5,33 +5,32 @@ from pyspark.sql import DataFrame, SparkSession
 from patronage.operators import staging
 from patronage.plans import steps
 from patronage.plans.quarantine import load_with_quarantine
-from patronage.queries.context import store_at
-from patronage.sources.tables import read_table
+from patronage.queries.context import Data, store_at, table_of
 
 
-def ingest_raw_csv(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def ingest_raw_csv(spark: SparkSession, data: Data, target: str | None = None) -> DataFrame:
     """Store the exports as untouched text, refusing whole any file with a broken record."""
-    records = read_table(spark, data_dir, "export_records")
+    records = table_of(spark, data, "export_records")
     landed = steps.land_records(store_at(spark, target), records)
     return landed.withColumnRenamed("load_id", "file_id")
 
 
-def stage_clean(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stage_clean(spark: SparkSession, data: Data, target: str | None = None) -> DataFrame:
     """Store the landed text strictly typed, refusing whole any load with a malformed value."""
-    return steps.stage_landed(store_at(spark, target), read_table(spark, data_dir, "landed_lines"))
+    return steps.stage_landed(store_at(spark, target), table_of(spark, data, "landed_lines"))
 
 
-def stage_tolerant(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_tolerant(spark: SparkSession, data: Data) -> DataFrame:
     """Type the landed text without losing a line: malformed values become null and are flagged."""
-    return staging.stage_tolerant(read_table(spark, data_dir, "landed_lines"))
+    return staging.stage_tolerant(table_of(spark, data, "landed_lines"))
 
 
-def landing_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def landing_column_profile(spark: SparkSession, data: Data) -> DataFrame:
     """Profile each landed column per load, to spot faulty exports before they are staged."""
-    return staging.column_profile(read_table(spark, data_dir, "landed_lines"))
+    return staging.column_profile(table_of(spark, data, "landed_lines"))
 
 
-def csv_load_quarantine(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def csv_load_quarantine(spark: SparkSession, data: Data, target: str | None = None) -> DataFrame:
     """Store every usable export record, quarantine the others, and account for each file."""
-    records = read_table(spark, data_dir, "export_records")
+    records = table_of(spark, data, "export_records")
     return load_with_quarantine(store_at(spark, target), records)

@@ -6,102 +6,98 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronage.operators import customers, dimensions, entities, orders, quality
 from patronage.plans import catalog, steps
-from patronage.queries.context import layers_of, store_at
+from patronage.queries.context import Data, layers_of, limits_of, lines_of, store_at
 from patronage.sources.scratch import materialize
-from patronage.sources.tables import read_lines
 
 REPORTING_DATE = date(2025, 1, 31)
 
 
-def entity_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def entity_orders(spark: SparkSession, data: Data) -> DataFrame:
     """The distinct order headers, with dates, shipping and destination."""
-    return entities.ORDERS.of(read_lines(spark, data_dir))
+    return entities.ORDERS.of(lines_of(spark, data))
 
 
-def entity_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def entity_customers(spark: SparkSession, data: Data) -> DataFrame:
     """The distinct customers, once for each name and market segment."""
-    return entities.CUSTOMERS.of(read_lines(spark, data_dir))
+    return entities.CUSTOMERS.of(lines_of(spark, data))
 
 
-def entity_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def entity_products(spark: SparkSession, data: Data) -> DataFrame:
     """The distinct products, once for each name and pair of categories."""
-    return entities.PRODUCTS.of(read_lines(spark, data_dir))
+    return entities.PRODUCTS.of(lines_of(spark, data))
 
 
-def entity_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def entity_order_items(spark: SparkSession, data: Data) -> DataFrame:
     """Every line's order, product and four measures, repeats kept."""
-    return entities.ORDER_ITEMS.of(read_lines(spark, data_dir))
+    return entities.ORDER_ITEMS.of(lines_of(spark, data))
 
 
-def entity_counts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def entity_counts(spark: SparkSession, data: Data, target: str | None = None) -> DataFrame:
     """Store the four entity tables and count their rows as stored."""
     store = store_at(spark, target)
-    steps.store_entities(store, read_lines(spark, data_dir))
+    steps.store_entities(store, lines_of(spark, data))
     stored = {entity.name: store.read(table) for table, entity in catalog.ENTITY_TABLES.items()}
     return quality.row_counts_side_by_side(stored)
 
 
-def order_level_base(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_level_base(spark: SparkSession, data: Data) -> DataFrame:
     """Revenue, units, discount and profit per customer order, over-counted as on record."""
-    return orders.order_level_base(read_lines(spark, data_dir))
+    return layers_of(spark, data).base
 
 
-def fact_customer_orders(
-    spark: SparkSession, data_dir: str, target: str | None = None
-) -> DataFrame:
+def fact_customer_orders(spark: SparkSession, data: Data, target: str | None = None) -> DataFrame:
     """Store and check the fact table: each customer's orders with purchase number and gap."""
     store = store_at(spark, target)
     with store.transaction():
-        return steps.store_facts(store, steps.store_base(store, read_lines(spark, data_dir)))
+        return steps.store_facts(store, store.replace(catalog.BASE, layers_of(spark, data).base))
 
 
-def dataset_last_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def dataset_last_date(spark: SparkSession, data: Data) -> DataFrame:
     """The latest date of the fact table, against which churn is measured."""
-    return orders.dataset_last_date(read_lines(spark, data_dir))
+    return orders.dataset_last_date(lines_of(spark, data))
 
 
-def dim_customers(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def dim_customers(spark: SparkSession, data: Data, target: str | None = None) -> DataFrame:
     """Store the customer dimension, with age and status on the data's latest date."""
-    layers = layers_of(spark, data_dir)
+    layers = layers_of(spark, data)
     store = store_at(spark, target)
     return steps.store_dimension(store, layers.customers, layers.lifespans, layers.limits)
 
 
-def dim_customers_as_of(
-    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE
-) -> DataFrame:
+def dim_customers_as_of(spark: SparkSession, data: Data, as_of: date = REPORTING_DATE) -> DataFrame:
     """The customer dimension, with age and status on a given day."""
-    layers = layers_of(spark, data_dir)
+    layers = layers_of(spark, data)
     return customers.dim_customers(layers.customers, layers.lifespans, layers.limits, as_of)
 
 
 def customer_behavior_summary(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data: Data, target: str | None = None
 ) -> DataFrame:
     """Store each customer's lifetime value, order value, purchase gap, status and value tier."""
-    layers = layers_of(spark, data_dir)
+    layers = layers_of(spark, data)
     store = store_at(spark, target)
     return steps.store_summary(store, layers.customers, layers.totals, layers.limits)
 
 
-def behavior_summary_unrounded(spark: SparkSession, data_dir: str) -> DataFrame:
+def behavior_summary_unrounded(spark: SparkSession, data: Data) -> DataFrame:
     """The behaviour summary with its two means to six places, for further calculation."""
-    layers = layers_of(spark, data_dir)
+    layers = layers_of(spark, data)
     profiles = customers.with_precise_means(layers.profiles)
     return customers.behavior_summary(layers.customers, profiles)
 
 
-def customer_summary_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_summary_corrected(spark: SparkSession, data: Data) -> DataFrame:
     """The behaviour summary free of over-counting: each customer, order and line counts once."""
-    totals = materialize(customers.corrected_totals(read_lines(spark, data_dir)))
-    return customers.customer_profiles(totals).select(customers.SUMMARY_COLUMNS)
+    totals = materialize(customers.corrected_totals(lines_of(spark, data)))
+    profiles = customers.customer_profiles(totals, limits_of(spark, data))
+    return profiles.select(customers.SUMMARY_COLUMNS)
 
 
-def customer_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_attribute_history(spark: SparkSession, data: Data) -> DataFrame:
     """Dated versions of each customer's name and segment."""
-    return dimensions.customer_attribute_history(read_lines(spark, data_dir))
+    return dimensions.customer_attribute_history(lines_of(spark, data))
 
 
-def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_products(spark: SparkSession, data: Data) -> DataFrame:
     """The product dimension: one row per product, with its revenue, buyers and repeat buyers."""
-    return dimensions.dim_products(read_lines(spark, data_dir))
+    return dimensions.dim_products(lines_of(spark, data))

@@ -1,46 +1,48 @@
-"""Models fitted to the purchase history. Those with held-out data log how well they did."""
-
-import logging
+"""Models fitted to the purchase history. Those with held-out data store how well they did."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.models import alive, churn, clusters, forecast, recommend, state_value
-from patronage.sources.tables import read_lines
-
-log = logging.getLogger(__name__)
+from patronage.plans import catalog, steps
+from patronage.queries.context import Data, limits_of, lines_of, store_at
 
 
-def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_prediction(spark: SparkSession, data: Data, target: str | None = None) -> DataFrame:
     """Each customer's learnt chance of churning, tested on the latest churn window."""
-    predictions = churn.predict_churn(read_lines(spark, data_dir))
-    log.info("%s", churn.churn_quality(predictions))
+    predictions, training = churn.predict_churn(lines_of(spark, data), limits_of(spark, data))
+    quality = churn.churn_quality(predictions)
+    steps.store_figures(store_at(spark, target), catalog.CHURN_QUALITY, quality, training)
     return predictions
 
 
-def ltv_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def ltv_forecast(spark: SparkSession, data: Data, target: str | None = None) -> DataFrame:
     """Each customer's forecast revenue for a year, tested on the latest year."""
-    forecasts = forecast.forecast_revenue(read_lines(spark, data_dir))
-    log.info("%s", forecast.forecast_quality(forecasts))
+    forecasts, training = forecast.forecast_revenue(lines_of(spark, data))
+    quality = forecast.forecast_quality(forecasts)
+    steps.store_figures(store_at(spark, target), catalog.FORECAST_QUALITY, quality, training)
     return forecasts
 
 
-def next_product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_product_recommendations(
+    spark: SparkSession, data: Data, target: str | None = None
+) -> DataFrame:
     """Ten new products to offer each customer, tested on the latest orders."""
-    offers, quality = recommend.recommend_products(read_lines(spark, data_dir))
-    log.info("%s", quality)
+    rules = recommend.RuleSettings()
+    offers, quality = recommend.recommend_products(lines_of(spark, data), rules=rules)
+    steps.store_figures(store_at(spark, target), catalog.OFFER_QUALITY, quality, rules)
     return offers
 
 
-def customer_alive_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_alive_probability(spark: SparkSession, data: Data) -> DataFrame:
     """Each customer's fitted probability of still being a customer, in place of a fixed limit."""
-    return alive.alive_probabilities(read_lines(spark, data_dir))
+    return alive.alive_probabilities(lines_of(spark, data))
 
 
-def customer_behavior_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_behavior_clusters(spark: SparkSession, data: Data) -> DataFrame:
     """Five customer groups learnt from recency, frequency and spending."""
-    return clusters.behavior_clusters(read_lines(spark, data_dir))
+    return clusters.behavior_clusters(lines_of(spark, data))
 
 
-def lifecycle_state_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def lifecycle_state_value(spark: SparkSession, data: Data) -> DataFrame:
     """What a customer is worth from now on, by their months of silence."""
-    return state_value.lifecycle_state_value(read_lines(spark, data_dir))
+    return state_value.lifecycle_state_value(lines_of(spark, data))

@@ -3,95 +3,99 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.operators import activity, baskets, cohorts, insights, repurchase, sketches
-from patronage.queries.context import layers_of
-from patronage.sources.tables import read_lines
+from patronage.queries.context import Data, layers_of, lines_of
 
 
-def status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_distribution(spark: SparkSession, data: Data) -> DataFrame:
     """How many customers are active and how many churned."""
-    return insights.status_distribution(layers_of(spark, data_dir).dimension_alone)
+    return insights.status_distribution(layers_of(spark, data).dimension_alone)
 
 
-def one_time_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+def one_time_buyers(spark: SparkSession, data: Data) -> DataFrame:
     """How many customers ordered exactly once."""
-    return insights.one_time_buyers(layers_of(spark, data_dir).dimension_alone)
+    return insights.one_time_buyers(layers_of(spark, data).dimension_alone)
 
 
-def one_time_buyer_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def one_time_buyer_share(spark: SparkSession, data: Data) -> DataFrame:
     """The percentage of customers who ordered exactly once."""
-    return insights.one_time_buyer_share(layers_of(spark, data_dir).dimension_alone)
+    return insights.one_time_buyer_share(layers_of(spark, data).dimension_alone)
 
 
-def first_purchase_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_purchase_churn(spark: SparkSession, data: Data) -> DataFrame:
     """The percentage of customers who churned after a single order."""
-    return insights.first_purchase_churn(layers_of(spark, data_dir).dimension_alone)
+    return insights.first_purchase_churn(layers_of(spark, data).dimension_alone)
 
 
-def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_retention(spark: SparkSession, data: Data) -> DataFrame:
     """The share of each monthly cohort that orders again in each later month."""
-    return cohorts.cohort_retention(layers_of(spark, data_dir).base)
+    return cohorts.cohort_retention(layers_of(spark, data).base)
 
 
-def cohort_ltv_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_ltv_curve(spark: SparkSession, data: Data) -> DataFrame:
     """How lifetime value per customer builds up month by month in each cohort."""
-    return cohorts.cohort_ltv_curve(layers_of(spark, data_dir).base)
+    return cohorts.cohort_ltv_curve(layers_of(spark, data).base)
 
 
-def new_vs_repeat_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def new_vs_repeat_revenue(spark: SparkSession, data: Data) -> DataFrame:
     """Each month's revenue, discounts and profit from first, repeat and guest orders."""
-    return cohorts.new_vs_repeat_revenue(layers_of(spark, data_dir).base)
+    return cohorts.new_vs_repeat_revenue(layers_of(spark, data).base)
 
 
-def monthly_lifecycle_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_lifecycle_flows(spark: SparkSession, data: Data) -> DataFrame:
     """How many customers were won, kept, won back and lost in each month."""
-    return activity.monthly_lifecycle_flows(read_lines(spark, data_dir))
+    layers = layers_of(spark, data)
+    return activity.monthly_lifecycle_flows(layers.lines, layers.limits)
 
 
-def daily_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_active_customers(spark: SparkSession, data: Data) -> DataFrame:
     """The exact number of buyers, active and churned customers on every day of the history."""
-    return activity.daily_active_customers(read_lines(spark, data_dir))
+    layers = layers_of(spark, data)
+    return activity.daily_active_customers(layers.lines, layers.limits)
 
 
-def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_buyers(spark: SparkSession, data: Data) -> DataFrame:
     """Estimated distinct buyers and orders per month, per year and overall."""
-    return sketches.approx_distinct_buyers(read_lines(spark, data_dir))
+    return sketches.approx_distinct_buyers(lines_of(spark, data))
 
 
-def customer_activity_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_activity_spells(spark: SparkSession, data: Data) -> DataFrame:
     """Each customer's active spells, separated by lapses longer than the churn limit."""
-    return activity.activity_spells(layers_of(spark, data_dir).base)
+    layers = layers_of(spark, data)
+    return activity.activity_spells(layers.base, layers.limits)
 
 
-def churn_window_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_window_sensitivity(spark: SparkSession, data: Data) -> DataFrame:
     """Six churn limits compared, with the customers whom each would write off too early."""
-    return activity.churn_window_sensitivity(layers_of(spark, data_dir).base)
+    return activity.churn_window_sensitivity(layers_of(spark, data).base)
 
 
-def repeat_purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeat_purchase_funnel(spark: SparkSession, data: Data) -> DataFrame:
     """How many customers go on from each purchase to the next, with order value and wait."""
-    return repurchase.repeat_purchase_funnel(layers_of(spark, data_dir).facts)
+    return repurchase.repeat_purchase_funnel(layers_of(spark, data).facts)
 
 
-def purchase_gap_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def purchase_gap_percentiles(spark: SparkSession, data: Data) -> DataFrame:
     """The exact spread of the days between orders in each value tier, which a mean hides."""
-    return repurchase.purchase_gap_percentiles(layers_of(spark, data_dir).base)
+    layers = layers_of(spark, data)
+    return repurchase.purchase_gap_percentiles(layers.base, layers.limits)
 
 
-def second_order_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+def second_order_survival(spark: SparkSession, data: Data) -> DataFrame:
     """How long customers take to order a second time, allowing for those who still wait."""
-    return repurchase.second_order_survival(layers_of(spark, data_dir).base)
+    return repurchase.second_order_survival(layers_of(spark, data).base)
 
 
-def winback_rate_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+def winback_rate_by_tier(spark: SparkSession, data: Data) -> DataFrame:
     """How often churned customers of each tier come back: the rate a campaign has to beat."""
-    return repurchase.winback_rate_by_tier(layers_of(spark, data_dir).base)
+    layers = layers_of(spark, data)
+    return repurchase.winback_rate_by_tier(layers.base, layers.limits)
 
 
-def next_order_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_order_transitions(spark: SparkSession, data: Data) -> DataFrame:
     """Which sub-categories customers buy in the order that follows each sub-category."""
-    return repurchase.next_order_transitions(read_lines(spark, data_dir))
+    return repurchase.next_order_transitions(lines_of(spark, data))
 
 
-def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_product_sets(spark: SparkSession, data: Data) -> DataFrame:
     """All sets of products that are often ordered together, for bundles and win-back offers."""
-    return baskets.frequent_product_sets(read_lines(spark, data_dir))
+    return baskets.frequent_product_sets(lines_of(spark, data))

@@ -1,5 +1,5 @@
 WITH RECURSIVE identities AS (
-    SELECT DISTINCT customer_id, replace(lower(customer_name), ' ', '') AS name, postal_code
+    SELECT DISTINCT customer_id, translate(lower(customer_name), 'ς ', 'σ') AS name, postal_code
     FROM order_lines
     WHERE customer_id IS NOT NULL
 ),

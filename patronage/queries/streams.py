@@ -7,71 +7,68 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from patronage.operators import insights, triage
-from patronage.queries.context import layers_of, target_or_new
+from patronage.queries.context import Data, layers_of, limits_of, path_of, target_or_new
 from patronage.sources.store import TableStore
-from patronage.sources.tables import table_path
 from patronage.streaming import alerts, intake, totals
 from patronage.streaming.inputs import replay
 
 
-def stream_csv_staging(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_csv_staging(spark: SparkSession, data: Data, target: str | None = None) -> DataFrame:
     """Parse, type and stage export records as they arrive, quarantining the bad ones."""
-    target = _catch_up(spark, data_dir, "export_records", intake.start_csv_staging, target)
+    target = _catch_up(spark, data, "export_records", intake.start_csv_staging, target)
     return triage.loaded_lines(intake.read_triaged_records(spark, target))
 
 
-def stream_line_dedup(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_line_dedup(spark: SparkSession, data: Data, target: str | None = None) -> DataFrame:
     """Land each message of the feed exactly once, although deliveries repeat."""
-    target = _catch_up(spark, data_dir, "line_feed", intake.start_message_landing, target)
+    target = _catch_up(spark, data, "line_feed", intake.start_message_landing, target)
     return intake.read_landed_messages(spark, target)
 
 
-def stream_order_totals(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_order_totals(spark: SparkSession, data: Data, target: str | None = None) -> DataFrame:
     """Keep order totals up to date while the lines of each order trickle in."""
-    target = _catch_up(spark, data_dir, "line_feed", totals.start_order_totals, target)
+    target = _catch_up(spark, data, "line_feed", totals.start_order_totals, target)
     return TableStore(spark, target).read(totals.ORDER_TOTALS)
 
 
 def stream_customer_summary(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data: Data, target: str | None = None
 ) -> DataFrame:
     """Keep each customer's order count, revenue, dates and value tier current from the feed."""
-    target = _catch_up(spark, data_dir, "line_feed", totals.start_customer_summary, target)
+    start = partial(totals.start_customer_summary, limits=limits_of(spark, data))
+    target = _catch_up(spark, data, "line_feed", start, target)
     return TableStore(spark, target).read(totals.CUSTOMER_SUMMARY)
 
 
-def stream_daily_revenue(
-    spark: SparkSession, data_dir: str, target: str | None = None
-) -> DataFrame:
+def stream_daily_revenue(spark: SparkSession, data: Data, target: str | None = None) -> DataFrame:
     """Keep daily revenue per market segment current, revising past days when lines come late."""
-    target = _catch_up(spark, data_dir, "line_feed", totals.start_daily_revenue, target)
+    target = _catch_up(spark, data, "line_feed", totals.start_daily_revenue, target)
     return TableStore(spark, target).read(totals.DAILY_REVENUE)
 
 
-def stream_churn_alerts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_churn_alerts(spark: SparkSession, data: Data, target: str | None = None) -> DataFrame:
     """Raise an alert whenever a customer of the feed is silent for longer than the churn limit."""
-    target = _catch_up(spark, data_dir, "line_feed", alerts.start_churn_alerts, target)
+    start = partial(alerts.start_churn_alerts, limits=limits_of(spark, data))
+    target = _catch_up(spark, data, "line_feed", start, target)
     return TableStore(spark, target).read(alerts.CHURN_ALERTS)
 
 
-def stream_winback_alerts(
-    spark: SparkSession, data_dir: str, target: str | None = None
-) -> DataFrame:
+def stream_winback_alerts(spark: SparkSession, data: Data, target: str | None = None) -> DataFrame:
     """Spot the history's churned high-value customers as soon as they order again."""
-    watch_list = insights.at_risk_high_value(layers_of(spark, data_dir).profiles)
+    watch_list = insights.at_risk_high_value(layers_of(spark, data).profiles)
     start = partial(alerts.start_winback_alerts, watch_list=watch_list)
-    target = _catch_up(spark, data_dir, "line_feed", start, target)
+    target = _catch_up(spark, data, "line_feed", start, target)
     return TableStore(spark, target).read(alerts.WINBACK_ALERTS)
 
 
 def _catch_up(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     table: str,
     start: Callable[[DataFrame, str], StreamingQuery],
     target: str | None,
 ) -> str:
     """Run a job until it has seen the whole table, and return its target folder."""
     target = target_or_new(spark, target)
-    start(replay(spark, table_path(data_dir, table), table, target), target).awaitTermination()
+    start(replay(spark, path_of(data, table), table, target), target).awaitTermination()
     return target

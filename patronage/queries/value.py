@@ -3,94 +3,95 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.operators import accounts, acquisition, insights, segmentation, sketches
-from patronage.operators.customers import customer_totals
 from patronage.operators.orders import BASE_INPUTS
 from patronage.plans.concurrent import run_together
 from patronage.plans.layers import Layers
-from patronage.queries.context import layers_of
+from patronage.queries.context import Data, layers_of, lines_of, table_of
 from patronage.sources.scratch import materialize
-from patronage.sources.tables import read_lines, read_table
 
 
-def top_ltv_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_ltv_customers(spark: SparkSession, data: Data) -> DataFrame:
     """The top fifth of the customers by lifetime value."""
-    return insights.top_ltv_customers(layers_of(spark, data_dir).summary)
+    return insights.top_ltv_customers(layers_of(spark, data).summary)
 
 
-def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_concentration(spark: SparkSession, data: Data) -> DataFrame:
     """The share of revenue that each fifth of the customers brings."""
-    return insights.revenue_concentration(layers_of(spark, data_dir).summary)
+    return insights.revenue_concentration(layers_of(spark, data).summary)
 
 
-def ltv_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+def ltv_by_segment(spark: SparkSession, data: Data) -> DataFrame:
     """Mean lifetime value in each market segment."""
-    layers = layers_of(spark, data_dir)
+    layers = layers_of(spark, data)
     return insights.ltv_by_segment(layers.summary, layers.dimension)
 
 
-def purchase_gap_by_value_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+def purchase_gap_by_value_segment(spark: SparkSession, data: Data) -> DataFrame:
     """The mean purchase gap of each value tier: do valuable customers buy more often?"""
-    return insights.purchase_gap_by_value_segment(layers_of(spark, data_dir).summary)
+    return insights.purchase_gap_by_value_segment(layers_of(spark, data).summary)
 
 
-def at_risk_high_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def at_risk_high_value(spark: SparkSession, data: Data) -> DataFrame:
     """The high-value customers who have already churned."""
-    return insights.at_risk_high_value(layers_of(spark, data_dir).summary)
+    return insights.at_risk_high_value(layers_of(spark, data).summary)
 
 
-def overdue_high_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def overdue_high_value(spark: SparkSession, data: Data) -> DataFrame:
     """High-value customers who are still active but silent for longer than is usual for them."""
-    return segmentation.overdue_high_value(layers_of(spark, data_dir).profiles)
+    layers = layers_of(spark, data)
+    return segmentation.overdue_high_value(layers.profiles, layers.limits)
 
 
-def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def rfm_scores(spark: SparkSession, data: Data) -> DataFrame:
     """Every customer's scores from 1 to 5 for recency, frequency and lifetime value."""
-    return segmentation.rfm_scores(layers_of(spark, data_dir).totals)
+    return segmentation.rfm_scores(layers_of(spark, data).totals)
 
 
-def value_tier_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+def value_tier_migration(spark: SparkSession, data: Data) -> DataFrame:
     """How customers moved between value tiers and statuses over the last year."""
-    return segmentation.value_tier_migration(layers_of(spark, data_dir).base)
+    layers = layers_of(spark, data)
+    return segmentation.value_tier_migration(layers.base, layers.limits)
 
 
-def top_customers_per_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_customers_per_segment(spark: SparkSession, data: Data) -> DataFrame:
     """The ten most valuable customers of each market segment, with their share of its revenue."""
-    layers = layers_of(spark, data_dir)
+    layers = layers_of(spark, data)
     return segmentation.top_customers_per_segment(layers.customers, layers.profiles)
 
 
-def customer_value_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_value_cube(spark: SparkSession, data: Data) -> DataFrame:
     """Customers and lifetime value for every mix of segment, tier and status, with subtotals."""
-    layers = layers_of(spark, data_dir)
+    layers = layers_of(spark, data)
     return segmentation.customer_value_cube(layers.customers, layers.profiles)
 
 
-def approx_ltv_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_ltv_cutoffs(spark: SparkSession, data: Data) -> DataFrame:
     """Estimated percentiles of lifetime value, to help set the limits of the tiers."""
-    return sketches.approx_ltv_cutoffs(customer_totals(layers_of(spark, data_dir).base))
+    return sketches.approx_ltv_cutoffs(layers_of(spark, data).totals)
 
 
-def first_discount_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_discount_outcomes(spark: SparkSession, data: Data) -> DataFrame:
     """Whether customers who were won with a discount come back, and what they are worth."""
-    return acquisition.first_discount_outcomes(layers_of(spark, data_dir).base)
+    layers = layers_of(spark, data)
+    return acquisition.first_discount_outcomes(layers.base, layers.limits)
 
 
-def first_order_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_order_drivers(spark: SparkSession, data: Data) -> DataFrame:
     """Retention and lifetime value by the category, shipping and region of the first order."""
-    layers = layers_of(spark, data_dir)
-    return acquisition.first_order_outcomes(layers.lines, layers.base)
+    layers = layers_of(spark, data)
+    return acquisition.first_order_outcomes(layers.lines, layers.base, layers.limits)
 
 
-def summary_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def summary_change_report(spark: SparkSession, data: Data) -> DataFrame:
     """The customers who are new, or change status or tier, once the feed is added."""
-    history = read_lines(spark, data_dir).select(BASE_INPUTS)
-    messages = read_table(spark, data_dir, "line_feed").select("message_id", *BASE_INPUTS)
+    before = layers_of(spark, data)
+    messages = table_of(spark, data, "line_feed").select("message_id", *BASE_INPUTS)
     added = materialize(messages.distinct().drop("message_id"))
-    before, after = Layers(history), Layers(history.union(added))
+    after = Layers(before.lines.select(BASE_INPUTS).union(added), before.limits)
     old, new = run_together(spark, lambda: before.profiles, lambda: after.profiles)
     return segmentation.profile_changes(old, new)
 
 
-def linked_customer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def linked_customer_accounts(spark: SparkSession, data: Data) -> DataFrame:
     """The accounts grouped by buyer, so that a second account is not taken for a new customer."""
-    return accounts.linked_accounts(read_lines(spark, data_dir))
+    return accounts.linked_accounts(lines_of(spark, data))

@@ -64,4 +64,11 @@ SOURCE_SCHEMAS = {
         withdrawn=BooleanType(),
         **LINE_TYPES,
     ),
+    "feed_corrections": _schema(
+        correction_id=LongType(),
+        corrected_at=TimestampNTZType(),
+        received_at=TimestampNTZType(),
+        withdrawn=BooleanType(),
+        **LINE_TYPES,
+    ),
 }

@@ -1,11 +1,32 @@
-"""Small text files and folder listings, on any file system that Spark can reach."""
+"""Small text files, folder listings and new folders, on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterable
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+# The folders that this process has made up. Nothing else is ever removed.
+_own_folders: set[str] = set()
+
+
+def new_folder(parent: str, prefix: str = "") -> str:
+    """A path under `parent` that nothing uses yet, and that `remove_own` may remove."""
+    folder = f"{parent}/{prefix}{uuid.uuid4().hex}"
+    _own_folders.add(folder)
+    return folder
+
+
+def remove_own(spark: SparkSession, folders: Iterable[str]) -> list[str]:
+    """Remove those of the folders that `new_folder` gave this process, and return them."""
+    own = [folder for folder in folders if folder in _own_folders]
+    for folder in own:
+        system, path = _locate(spark, folder)
+        system.delete(path, True)
+        _own_folders.remove(folder)
+    return own
+
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder does not exist."""

@@ -1,17 +1,23 @@
 """Intermediate results, written to shared storage so that they outlive any executor."""
 
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from patronage.sources import files
+
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path that nothing uses yet, in this application's part of the shared folder."""
-    application = spark.sparkContext.applicationId
-    return f"{_shared_folder(spark)}/patronage-{application}/{purpose}-{uuid.uuid4().hex}"
+    return files.new_folder(_application_folder(spark), f"{purpose}-")
+
+
+def release_scratch(spark: SparkSession) -> None:
+    """Remove the scratch folders that this process made. Earlier results are unreadable then."""
+    parent = _application_folder(spark)
+    files.remove_own(spark, [f"{parent}/{name}" for name in files.list_names(spark, parent)])
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -30,6 +36,10 @@ def runs_locally(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def _application_folder(spark: SparkSession) -> str:
+    return f"{_shared_folder(spark)}/patronage-{spark.sparkContext.applicationId}"
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(_SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()

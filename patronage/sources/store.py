@@ -2,13 +2,12 @@
 
 Overwriting a Parquet folder in place leaves half a table behind when the job stops. Here every
 write goes to a new folder, and a small numbered commit file then says which folders make up
-each table. Nothing is ever removed; `unused_folders` lists what a retention job may clear.
+each table. Nothing is removed unless `remove_unused` is called.
 """
 
 import copy
 import json
-import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from functools import reduce
 from typing import Any, NamedTuple
@@ -21,6 +20,7 @@ from patronage.sources import files
 from patronage.sources.tables import no_rows
 
 _COMMITS = "_commits"
+_PARTITION = "partition"
 # So many parts of equal rank are folded into one, which keeps their number logarithmic.
 _FOLD_WIDTH = 8
 
@@ -34,14 +34,18 @@ class _Part(NamedTuple):
 
 
 class TableStore:
-    """The tables under `root` as last committed. One job at a time may write to them."""
+    """The tables under `root` as last committed, or read-only as of an earlier `version`.
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    One job at a time may write to them.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, version: int | None = None) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
         names = files.list_names(spark, f"{self.root}/{_COMMITS}")
         commits = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        self.version = max(commits, default=0)
+        self.version = version or max(commits, default=0)
+        self.is_latest = self.version == max(commits, default=0)
         self._state: dict[str, dict] = {"tables": {}, "notes": {}}
         if self.version:
             self._state = json.loads(files.read_text(spark, self._commit_file(self.version)))
@@ -75,14 +79,23 @@ class TableStore:
         finally:
             self._in_transaction = False
 
-    def read(self, name: str) -> DataFrame:
-        """The table's present rows. Later changes do not affect the returned frame."""
-        return self._visible_rows(name, self._parts(name))
+    def read(self, name: str, near: DataFrame | None = None) -> DataFrame:
+        """The table's present rows. Later changes do not affect the returned frame.
+
+        With `near`, only the partitions into which those rows would fall are read.
+        """
+        partitions = None
+        if near is not None and (rule := self._table(name).get("partition")):
+            partitions = {row[0] for row in near.selectExpr(rule).distinct().collect()}
+        return self._visible_rows(name, self._parts(name), partitions)
+
+    def create(self, name: str, schema: StructType, partition: str | None = None) -> None:
+        """Start an empty table, unless there is one of this name.
 
-    def create(self, name: str, schema: StructType) -> None:
-        """Start an empty table, unless there is one of this name."""
+        `partition` is an SQL expression with few integer values, by which Spark divides the files.
+        """
         with self.transaction():
-            empty = {"schema": schema.jsonValue(), "key": None, "parts": []}
+            empty = {"schema": schema.jsonValue(), "key": None, "parts": [], "partition": partition}
             self._state["tables"].setdefault(name, empty)
 
     def drop(self, *names: str) -> None:
@@ -91,11 +104,11 @@ class TableStore:
             for name in names:
                 self._state["tables"].pop(name, None)
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, partition: str | None = None) -> DataFrame:
         """Make these the table's only rows, and return them as stored."""
         with self.transaction():
             self.drop(name)
-            self.create(name, rows.schema)
+            self.create(name, rows.schema, partition)
             self._add(name, _Part(self._write(name, rows), hides=None, rank=0))
         return self.read(name)
 
@@ -120,7 +133,7 @@ class TableStore:
         """Take out the rows with these keys, and return the distinct keys as stored."""
         with self.transaction():
             self._use_key(name, keys.columns)
-            folder = self._write(name, keys.distinct())
+            folder = self._write(name, keys.distinct(), only_keys=True)
             self._add(name, _Part(rows=None, hides=folder, rank=1))
         return self._scan(name, folder).select(keys.columns)
 
@@ -128,7 +141,7 @@ class TableStore:
         """Rewrite the tables that have changed rows, so that reading them needs no join."""
         for name in self.tables:
             if any(part.hides for part in self._parts(name)[1:]):
-                self.replace(name, self.read(name))
+                self.replace(name, self.read(name), self._table(name).get("partition"))
 
     def note(self, name: str) -> Any:
         """A value that a job has recorded about its progress, or None."""
@@ -153,6 +166,13 @@ class TableStore:
             unused += [self._path(name, folder) for folder in present if folder not in used]
         return unused
 
+    def remove_unused(self) -> list[str]:
+        """Remove the unused folders that this process wrote, and return them.
+
+        Earlier versions cannot be read afterwards. Folders of other processes are left alone.
+        """
+        return files.remove_own(self.spark, TableStore(self.spark, self.root).unused_folders())
+
     def _commit_file(self, version: int) -> str:
         return f"{self.root}/{_COMMITS}/{version:012d}.json"
 
@@ -173,17 +193,28 @@ class TableStore:
             raise ValueError(f"{name} is changed by {table['key']}, not by {key}")
         table["key"] = key
 
-    def _write(self, name: str, rows: DataFrame) -> str:
-        folder = uuid.uuid4().hex
-        rows.write.parquet(self._path(name, folder))
-        return folder
-
-    def _scan(self, name: str, *folders: str) -> DataFrame:
+    def _write(self, name: str, rows: DataFrame, only_keys: bool = False) -> str:
+        path = files.new_folder(f"{self.root}/tables/{name}")
+        if only_keys or not (rule := self._table(name).get("partition")):
+            rows.write.parquet(path)
+        else:
+            # Rebalancing spreads a large partition over several tasks and files.
+            divided = rows.withColumn(_PARTITION, F.expr(rule)).hint("rebalance", _PARTITION)
+            divided.write.partitionBy(_PARTITION).parquet(path)
+        return path.rpartition("/")[2]
+
+    def _scan(
+        self, name: str, *folders: str, partitions: Collection[int] | None = None
+    ) -> DataFrame:
         schema = StructType.fromJson(self._table(name)["schema"])
-        if not folders:
-            return no_rows(self.spark, schema)
         paths = [self._path(name, folder) for folder in folders]
-        return self.spark.read.schema(schema).parquet(*paths)
+        if partitions is not None:
+            wanted = {f"{_PARTITION}={value}" for value in partitions}
+            present = {path: files.list_names(self.spark, path) for path in paths}
+            paths = [f"{path}/{sub}" for path in paths for sub in present[path] if sub in wanted]
+        if not paths:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
     def _add(self, name: str, part: _Part) -> None:
         parts = [*self._parts(name), part]
@@ -196,23 +227,25 @@ class TableStore:
         hides = None
         if folders := [part.hides for part in parts if part.hides]:
             keys = self._scan(name, *folders).select(self._table(name)["key"])
-            hides = self._write(name, keys.distinct())
+            hides = self._write(name, keys.distinct(), only_keys=True)
         return _Part(rows, hides, parts[0].rank + 1)
 
-    def _visible_rows(self, name: str, parts: list[_Part]) -> DataFrame:
+    def _visible_rows(
+        self, name: str, parts: list[_Part], partitions: Collection[int] | None = None
+    ) -> DataFrame:
         row_folders = {at: part.rows for at, part in enumerate(parts) if part.rows}
         key_folders = {at: part.hides for at, part in enumerate(parts) if part.hides and at > 0}
         if not row_folders or not key_folders:
-            return self._scan(name, *row_folders.values())
+            return self._scan(name, *row_folders.values(), partitions=partitions)
 
-        def numbered(folders: dict[int, str]) -> DataFrame:
+        def numbered(folders: dict[int, str], partitions: Collection[int] | None) -> DataFrame:
             scans = [
-                self._scan(name, folder).withColumn("_part", F.lit(at))
+                self._scan(name, folder, partitions=partitions).withColumn("_part", F.lit(at))
                 for at, folder in folders.items()
             ]
             return reduce(DataFrame.union, scans)
 
-        rows, hidden = numbered(row_folders), numbered(key_folders)
+        rows, hidden = numbered(row_folders, partitions), numbered(key_folders, None)
         same_key = [rows[column].eqNullSafe(hidden[column]) for column in self._table(name)["key"]]
         earlier = rows["_part"] < hidden["_part"]
         return rows.join(hidden, [*same_key, earlier], "left_anti").drop("_part")

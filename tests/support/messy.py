@@ -30,6 +30,10 @@ def messy_tables(seed):
         "export_records": _records(chance),
         "line_feed": _feed(chance),
         "line_corrections": _corrections(chance, len(history)),
+        "feed_corrections": [
+            correction | {"received_at": datetime(2025, chance.choice([1, 4]), 1)}
+            for correction in _corrections(chance, len(history) // 3)
+        ],
     }
 
 

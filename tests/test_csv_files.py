@@ -1,10 +1,16 @@
 """Cutting real files into records. Their content, broken quotes included, is made up."""
 
 import random
+from datetime import date
 
 import pytest
 
+from patronage import Dialect, cli
+from patronage.plans import catalog
+from patronage.plans.exports import Exports, load_exports, read_loads
+from patronage.plans.warehouse import open_warehouse
 from patronage.sources.csv_files import list_csv_files, read_csv_records
+from patronage.sources.store import TableStore
 
 FIELDS = ["", "plain", '""', '"a,b"', '"two\nlines"', '"\n\n\n"', '"q""\r\n""q"', '"\n,"', '",\n"']
 
@@ -18,7 +24,7 @@ def records_of(spark, path, **options):
 def test_records_survive_any_splitting(spark, settings, tmp_path, line_end, split_bytes):
     chance = random.Random(split_bytes)
     records = [",".join(chance.choices(FIELDS, k=3)) for _ in range(120)]
-    records.insert(40, '"' + "a record that spans many splits\n" * 20 + '"')
+    records.insert(40, '"' + "a record that spans many splits\n" * 20 + '",,')
     (tmp_path / "export.csv").write_bytes("".join(r + line_end for r in records).encode())
     settings({"spark.sql.files.maxPartitionBytes": split_bytes})
 
@@ -26,19 +32,26 @@ def test_records_survive_any_splitting(spark, settings, tmp_path, line_end, spli
     for record in records:
         expected.append((line_no, record))
         line_no += record.count("\n") + 1
-    assert records_of(spark, tmp_path) == expected
+    assert records_of(spark, tmp_path, fields=3) == expected
 
 
 def test_stray_quote_does_not_swallow_later_records(spark, tmp_path):
     (tmp_path / "export.csv").write_text('head\n19" wide,a\nb,c\n"d\ne",f')
-    found = records_of(spark, tmp_path)
+    found = records_of(spark, tmp_path, fields=2)
     assert found == [(1, "head"), (2, '19" wide,a'), (3, "b,c"), (4, '"d\ne",f')]
 
 
 def test_quote_that_never_closes_loses_no_line(spark, tmp_path):
     (tmp_path / "export.csv").write_text('head\n"open\na\nb\nc\n')
-    found = records_of(spark, tmp_path, max_record_lines=2)
-    assert found == [(1, "head"), (2, '"open\na'), (4, "b"), (5, "c")]
+    found = records_of(spark, tmp_path, fields=1)
+    assert found == [(1, "head"), (2, '"open'), (3, "a"), (4, "b"), (5, "c")]
+
+
+def test_field_of_very_many_lines_across_splits(spark, settings, tmp_path):
+    record = 'a,"' + "x,\r\n" * 50_000 + '",b'
+    (tmp_path / "export.csv").write_bytes(f"head\r\n{record}\r\nc,d,e".encode())
+    settings({"spark.sql.files.maxPartitionBytes": 30_000})
+    assert records_of(spark, tmp_path, fields=3) == [(1, "head"), (2, record), (50_003, "c,d,e")]
 
 
 def test_each_file_has_its_own_id_and_numbers(spark, tmp_path):
@@ -47,3 +60,40 @@ def test_each_file_has_its_own_id_and_numbers(spark, tmp_path):
     records = read_csv_records(spark, str(tmp_path)).where("record_no = 2")
     named = records.join(list_csv_files(spark, str(tmp_path)), "file_id").collect()
     assert [row.path.endswith(row.record_text) for row in named] == [True, True]
+
+
+def export(name, separator=",", ordered="1-2-2023"):
+    """A file with one line, of a customer with this name."""
+    fields = ["1", "O1", ordered, "", '""', "C1", name, *[""] * 6, "P1", *[""] * 7]
+    return f"head\n{separator.join(fields)}\n"
+
+
+def test_dialects_load_into_one_table_and_faulty_files_are_refused(spark, tmp_path, target):
+    files = {
+        "a1.csv": export("Café;").encode(),
+        "a2.csv": export("Café").encode("latin-1"),
+        "a3.csv": export('"never closed').encode() + b"more\n",
+        "a4.csv": export("x", ordered="1-13-2023").encode(),
+        "a5.csv": b"\xff" + export("x").encode(),
+        "a6.csv": b"only a header",
+        "b7.csv": export('"a;\nb,"', ";").replace("\n", "\r\n").encode(),
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    store = TableStore(spark, target)
+    load_exports(store, [Exports(f"{tmp_path}/a*"), Exports(f"{tmp_path}/b*", Dialect(";", True))])
+    columns = "load_id", "refused", "order_date", "ship_mode", "customer_name", "profit"
+    assert sorted(read_loads(store).select(*columns).collect()) == [
+        (1, False, date(2023, 2, 1), "", "Café;", None),
+        *[(load, True, None, None, None, None) for load in (2, 3, 4, 5)],
+        (7, False, date(2023, 1, 2), "", "a;\r\nb,", None),
+    ]
+    reasons = dict(store.read(catalog.REFUSED_FILES).select("file_id", "reason").collect())
+    assert reasons == {2: "not valid UTF-8", 3: "not 21 well-formed fields", 5: "not valid UTF-8"}
+
+
+def test_command_line_builds_from_another_dialect(spark, tmp_path, target):
+    (tmp_path / "export.csv").write_text(export("a,b", "|", "12/31/2023"))
+    cli.main(["build", f"{tmp_path}/export.csv", target, "--separator", "|", "--month-first"])
+    (customer,) = open_warehouse(spark, target).read(catalog.DIMENSION).collect()
+    assert (customer.customer_name, customer.last_order_date) == ("a,b", date(2023, 12, 31))

@@ -10,7 +10,7 @@ from patronage.models.alive import alive_probabilities
 from patronage.models.clusters import behavior_clusters
 from patronage.models.maximize import maximize
 from patronage.models.state_value import lifecycle_state_value
-from patronage.sources.tables import read_lines
+from patronage.queries import predictions
 from tests.support.history import dated_lines
 from tests.support.tables import frame, line
 
@@ -54,7 +54,7 @@ def lowest_cost(points, random):
 @pytest.mark.parametrize("data", ["messy", "shop"])
 def test_alive_model_is_the_most_likely(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    rows = alive_probabilities(read_lines(spark, data_dir)).collect()
+    rows = predictions.customer_alive_probability(spark, data_dir).collect()
     ages = dated_lines(data_dir).groupby("customer_id").age.agg(set)
     expected = {who: (len(own) - 1, max(own) - min(own), max(own)) for who, own in ages.items()}
     assert {row[0]: row[1:4] for row in rows} == expected
@@ -95,7 +95,7 @@ def test_maximize_follows_a_curved_valley():
 @pytest.mark.parametrize("data", ["messy", "shop"])
 def test_clusters_are_a_good_k_means_grouping(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    rows = behavior_clusters(read_lines(spark, data_dir)).collect()
+    rows = predictions.customer_behavior_clusters(spark, data_dir).collect()
     assert {row[0]: row[1:4] for row in rows} == {
         who: (own.age.min(), own.age.nunique(), own.sales.sum())
         for who, own in dated_lines(data_dir).groupby("customer_id")
@@ -128,7 +128,7 @@ def test_state_values_equal_a_walk_through_every_month(spark, request, data):
             steps[state].append((following, float(sales.get(month, 0))))
             state = following
 
-    rows = lifecycle_state_value(read_lines(spark, data_dir)).collect()
+    rows = predictions.lifecycle_state_value(spark, data_dir).collect()
     worth = {row.idle_months: row.expected_value for row in rows}
     assert worth.keys() == steps.keys()
     for state, *figures in rows:

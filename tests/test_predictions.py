@@ -8,6 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from patronage.models import churn, forecast, recommend
+from patronage.plans import catalog
+from patronage.queries.registry import QUERIES
+from patronage.sources.store import TableStore
 from patronage.sources.tables import read_lines
 from tests.support.history import dated_lines
 from tests.support.tables import frame, line
@@ -35,7 +38,7 @@ def with_other_future(lines, days):
 @pytest.mark.parametrize("data", ["messy", "shop"])
 def test_churn_prediction(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    predictions = churn.predict_churn(read_lines(spark, data_dir))
+    predictions, _ = churn.predict_churn(read_lines(spark, data_dir))
     found, lines = by_customer(predictions), dated_lines(data_dir)
     idle = lines[lines.age > 90].groupby("customer_id").age.min() - 90
     assert found.idle_days.to_dict() == idle.to_dict()
@@ -59,7 +62,7 @@ def test_churn_prediction(spark, request, data):
 @pytest.mark.parametrize("data", ["messy", "shop"])
 def test_revenue_forecast(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    forecasts = forecast.forecast_revenue(read_lines(spark, data_dir))
+    forecasts, _ = forecast.forecast_revenue(read_lines(spark, data_dir))
     found, lines = by_customer(forecasts), dated_lines(data_dir)
     assert set(found.index) == set(lines[lines.age >= 365].customer_id)
     for column, ages in {"recent_revenue": (365, 729), "actual_revenue": (0, 364)}.items():
@@ -107,20 +110,23 @@ def test_recommendations(spark, request, data):
     [
         (churn.predict_churn, 91, "churned"),
         (forecast.forecast_revenue, 365, "actual_revenue"),
-        (lambda lines: recommend.recommend_products(lines).offers, 91, "bought_later"),
+        (recommend.recommend_products, 91, "bought_later"),
     ],
 )
 def test_held_out_lines_change_no_prediction(spark, shop, model, held_out_days, outcome):
     lines = read_lines(spark, shop)
     altered = with_other_future(lines, held_out_days)
-    assert set(model(lines).drop(outcome).collect()) == set(model(altered).drop(outcome).collect())
+    (original, _), (other, _) = model(lines), model(altered)
+    assert set(original.drop(outcome).collect()) == set(other.drop(outcome).collect())
 
 
 @pytest.mark.parametrize("days", [[], [0], [0, 400], [0, 1, 2, 3, 400]])
 def test_histories_too_short_to_learn_from(spark, days):
     lines = frame(spark, [line("A", f"O{on}", on, sales=None) for on in days])
     expected = int(len(days) > 1)
-    predictions, forecasts = churn.predict_churn(lines), forecast.forecast_revenue(lines)
+    predictions, training = churn.predict_churn(lines)
+    forecasts = forecast.forecast_revenue(lines).rows
+    assert not training.is_fitted
     assert predictions.where("churn_probability BETWEEN 0 AND 1").count() == expected
     assert forecasts.where("predicted_revenue = 0").count() == expected
     assert churn.churn_quality(predictions).auc is None
@@ -131,13 +137,35 @@ def test_histories_too_short_to_learn_from(spark, days):
 @pytest.mark.parametrize("days_of_stayer", [(0, 250, 700, 900, 1000), range(0, 1001, 10)])
 def test_two_customers_are_enough_to_fit(spark, days_of_stayer):
     lines = frame(spark, [line("gone", "O", 0), *[line("stays", "O", on) for on in days_of_stayer]])
-    churn_probability = by_customer(churn.predict_churn(lines)).churn_probability
-    predicted_revenue = by_customer(forecast.forecast_revenue(lines)).predicted_revenue
+    churn_probability = by_customer(churn.predict_churn(lines).rows).churn_probability
+    predicted_revenue = by_customer(forecast.forecast_revenue(lines).rows).predicted_revenue
     assert 0 <= churn_probability.stays < churn_probability.gone <= 1
     assert 0 <= predicted_revenue.gone < predicted_revenue.stays
 
 
 def test_customers_who_look_alike_get_the_observed_rate(spark):
     rows = [line(who, "O", 0) for who in "ABCD"] + [line("A", "O", 250), line("A", "O", 400)]
-    found = by_customer(churn.predict_churn(frame(spark, rows)))
+    found = by_customer(churn.predict_churn(frame(spark, rows)).rows)
     assert list(found.churn_probability[1:]) == pytest.approx([0.75] * 3, abs=0.01)
+
+
+def test_chance_from_a_short_history_refers_to_the_whole_window(spark):
+    rows = [line(who, "O", 0) for who in "ABCD"] + [line("A", "O", 20), line("A", "O", 117)]
+    predictions, training = churn.predict_churn(frame(spark, rows))
+    assert training == (91, 13, 4, True)
+    found = by_customer(predictions).churn_probability[1:]
+    assert list(found) == pytest.approx([0.75**7] * 3, abs=0.01)
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "figures"),
+    [
+        ("churn_prediction", catalog.CHURN_QUALITY, ["auc", "training_days", "is_fitted"]),
+        ("ltv_forecast", catalog.FORECAST_QUALITY, ["predicted_over_actual_total", "is_fitted"]),
+        ("next_product_recommendations", catalog.OFFER_QUALITY, ["hits", "reach"]),
+    ],
+)
+def test_queries_store_their_quality(spark, shop, target, name, table, figures):
+    assert QUERIES[name](spark, shop, target).count() > 0
+    (report,) = TableStore(spark, target).read(table).collect()
+    assert all(report[figure] > 0 for figure in figures)

@@ -1,6 +1,7 @@
 """Estimates against exact counts."""
 
 from bisect import bisect_left, bisect_right
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -55,3 +56,9 @@ def test_cutoffs_lie_at_their_ranks(spark, request, data):
 
 def test_no_customers_give_no_cutoffs(spark, empty):
     assert value.approx_ltv_cutoffs(spark, empty).collect() == []
+
+
+def test_cutoffs_keep_the_cents_of_very_large_values(spark):
+    largest = Decimal("900600099909939.99")
+    totals = spark.range(1).select(F.lit("A"), F.lit(largest)).toDF("customer_id", "total_revenue")
+    assert {row.ltv_cutoff for row in sketches.approx_ltv_cutoffs(totals).collect()} == {largest}

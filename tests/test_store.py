@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from patronage.sources.scratch import materialize, scratch_folder
+from patronage.sources.scratch import materialize, release_scratch, scratch_folder
 from patronage.sources.store import TableStore
 from tests.support.compare import bag
 
@@ -84,6 +84,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert written and all(f"/{Path(shared).name}/" in file for file in written)
 
 
+def test_only_scratch_folders_of_this_process_are_released(spark):
+    own = Path(materialize(spark.range(3)).inputFiles()[0].removeprefix("file://")).parent
+    foreign = own.with_name("not-ours")
+    foreign.mkdir()
+    release_scratch(spark)
+    assert list(own.parent.iterdir()) == [foreign]
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -2,6 +2,7 @@
 
 import json
 import shutil
+from pathlib import Path
 
 import pytest
 
@@ -9,8 +10,14 @@ from patronage import Limits, cli
 from patronage.operators import customers
 from patronage.plans import catalog
 from patronage.plans.quarantine import load_with_quarantine
-from patronage.plans.warehouse import SourceKind, audit_warehouse, build_warehouse, publish_views
-from patronage.queries import checks, sql
+from patronage.plans.warehouse import (
+    SourceKind,
+    build_warehouse,
+    clean_warehouse,
+    open_warehouse,
+    publish_views,
+)
+from patronage.queries import builds, checks, modelling, sql
 from patronage.queries.context import source_in
 from patronage.sources.store import TableStore
 from patronage.sources.tables import read_table, table_path
@@ -23,8 +30,10 @@ def exports(messy):
 
 
 @pytest.fixture(scope="module")
-def unbroken(spark, exports, tmp_path_factory):
-    return build_warehouse(spark, exports, str(tmp_path_factory.mktemp("unbroken")))
+def unbroken(spark, messy, tmp_path_factory):
+    target = str(tmp_path_factory.mktemp("unbroken"))
+    builds.rebuild_warehouse(spark, messy, target)
+    return TableStore(spark, target)
 
 
 @pytest.fixture
@@ -51,7 +60,8 @@ def test_build_that_fails_within_a_step_is_resumed(spark, exports, unbroken, tar
         build_warehouse(spark, exports, target)
     stopped = TableStore(spark, target)
     assert catalog.FACTS not in stopped
-    assert [catalog.FACTS in folder for folder in stopped.unused_folders()] == [True]
+    abandoned = [Path(folder).parent.name for folder in stopped.unused_folders()]
+    assert abandoned == sorted([catalog.FACTS, *catalog.ENTITY_TABLES])
     with pytest.raises(ValueError, match="no finished build"):
         publish_views(spark, target)
 
@@ -59,6 +69,13 @@ def test_build_that_fails_within_a_step_is_resumed(spark, exports, unbroken, tar
     assert rewritten(stopped, resumed).isdisjoint([catalog.LANDING, catalog.STAGING, catalog.BASE])
     assert contents(resumed) == contents(unbroken)
 
+    foreign = Path(target, "tables", catalog.FACTS, "of-another-process")
+    foreign.mkdir()
+    rebuilt = build_warehouse(spark, exports, target, Limits(churn_days=5), resume=True)
+    assert len(rebuilt.unused_folders()) == len(abandoned) + 5
+    assert clean_warehouse(spark, target) == [str(foreign)]
+    assert contents(rebuilt)[catalog.FACTS] == contents(unbroken)[catalog.FACTS]
+
 
 def test_resuming_a_finished_build_changes_nothing(spark, exports, unbroken):
     assert build_warehouse(spark, exports, unbroken.root, resume=True).version == unbroken.version
@@ -80,10 +97,19 @@ def test_other_limits_rebuild_only_what_depends_on_them(
     assert dated.select(column).distinct().collect() == [(label,)]
 
 
-def test_other_input_leaves_nothing_of_the_earlier_build(spark, empty, copy_of_unbroken):
-    source = source_in(empty, SourceKind.RECORDS)
-    after = build_warehouse(spark, source, copy_of_unbroken.root, resume=True)
-    assert set(audit_warehouse(after).row_counts.values()) == {0}
+def test_earlier_build_is_served_until_the_next_is_finished(spark, empty, copy_of_unbroken):
+    source, target = source_in(empty, SourceKind.RECORDS), copy_of_unbroken.root
+    summary = bag(copy_of_unbroken.read(catalog.SUMMARY))
+    early_steps = catalog.LANDING, catalog.STAGING, catalog.BASE, catalog.FACTS
+    for step in (*early_steps, catalog.CUSTOMERS, catalog.DIMENSION):
+        build_warehouse(spark, source, target, resume=True, stop_after=step)
+        publish_views(spark, target)
+        assert bag(spark.table(catalog.SUMMARY)) == summary
+        with pytest.raises(ValueError, match="being rebuilt"):
+            open_warehouse(spark, target, to_change=True)
+
+    build_warehouse(spark, source, target, resume=True)
+    assert set(open_warehouse(spark, target).read(catalog.BUILD_AUDIT).first()) == {0}
 
 
 def test_second_build_writes_the_same_rows_again(spark, exports, copy_of_unbroken):
@@ -95,18 +121,27 @@ def test_second_build_writes_the_same_rows_again(spark, exports, copy_of_unbroke
 def test_refusals_and_gaps_are_reported(unbroken, messy):
     assert [row.file_id for row in unbroken.read(catalog.REFUSED_FILES).collect()] == [7]
     assert [row.load_id for row in unbroken.read(catalog.REFUSED_LOADS).collect()] == [6]
-    audit = audit_warehouse(unbroken)
+    audit = unbroken.read(catalog.BUILD_AUDIT).first()
     lines = f"WITH order_lines AS ({sql.statement('exported_lines')})"
     _, nulls = ask(messy, f"{lines} {sql.statement('null_audit')}")
     _, repeated = ask(messy, f"{lines} {sql.statement('duplicate_grain_check')}")
     assert [(audit.null_order_dates, audit.null_sales)] == nulls
-    assert audit.row_counts[catalog.REPEATED_ORDERS] == len(repeated) > 0
+    assert audit[catalog.REPEATED_ORDERS] == len(repeated) > 0
+    assert all(audit[name] == rows.total() for name, rows in contents(unbroken).items())
+
+
+def test_dimension_reports_its_anchor_and_statuses(spark, messy, target):
+    modelling.dim_customers(spark, messy, target)
+    ((anchor,),) = ask(messy, sql.statement("dataset_last_date"))[1]
+    counts = dict(ask(messy, sql.statement("dim_status_counts"))[1])
+    stored = TableStore(spark, target).read(catalog.STATUS_REPORT).collect()
+    assert stored == [(anchor, counts["Active"], counts["Churned"])]
 
 
 def test_published_views_read_the_stored_tables(spark, unbroken):
     analyst = spark.newSession()
     names = publish_views(analyst, unbroken.root)
-    assert names == [*catalog.WAREHOUSE_TABLES, *catalog.FINDINGS[:-1]]
+    assert names == [*catalog.WAREHOUSE_TABLES, *catalog.FINDINGS[:-1], *catalog.REPORTS]
     published = {name: bag(analyst.table(name)) for name in catalog.WAREHOUSE_TABLES}
     assert published == contents(unbroken)
 
