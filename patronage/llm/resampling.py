@@ -23,13 +23,20 @@ from patronage.llm.hashing import bucket_of, hash_grams, hash_words, mix
 from patronage.operators.sequence import in_sequence
 
 _BITS = 18
+# Single tokens have the first half of the buckets to themselves.
+_TOKEN_BUCKETS = 1 << _BITS - 1
 # Both models pretend to have seen each feature so often, which keeps rare ones near a ratio of 1.
 _PSEUDO_COUNT = 2.0
+# A token is foreign to the target if it is so many times rarer there, and then counts so much.
+_FOREIGN_FACTOR = 4
+_FOREIGN_LOG_RATIO = -50.0
 # Weights are those of a passage of so many features, so that they do not follow a text's length.
 _PASSAGE_FEATURES = 512
 _CALIBRATION_ONE_IN = 4
 _LONGEST_SHAPE = 12
 
+# A feature's occurrences in the target and elsewhere, and the unwanted texts that have it.
+_COUNTS = _IN_TARGET, _ELSEWHERE, _UNWANTED_TEXTS = range(3)
 _SPACE, _SYMBOL, _LOWER, _UPPER, _DIGIT = range(5)
 
 
@@ -72,10 +79,10 @@ def resample(
     """
     texts = identified_bytes(docs)
     examples = stored(_examples(texts, labels, max_labelled, hold_out=keep is None))
-    marked = texts.join(F.broadcast(examples), "doc_id", "left").fillna(False, "in_model")
-    counts = count_cells(marked.select("in_model", "utf8"), _cells, 2 << _BITS)
-    others, target = counts.reshape(2, -1)
-    ratios = docs.sparkSession.sparkContext.broadcast(_log_ratios(target, target + others))
+    roles = examples.select("doc_id", "in_model", (~F.col("target")).alias("unwanted"))
+    marked = texts.join(F.broadcast(roles), "doc_id", "left").fillna(False)
+    counts = count_cells(marked, _cells, len(_COUNTS) << _BITS).reshape(len(_COUNTS), -1)
+    ratios = docs.sparkSession.sparkContext.broadcast(_log_ratios(counts))
 
     weighed = texts.mapInArrow(partial(_weigh, ratios), "doc_id long, log_weight double")
     keyed = stored(weighed.withColumn("key", F.col("log_weight") + gumbel_noise(seed)))
@@ -108,10 +115,19 @@ def _examples(texts: DataFrame, labels: DataFrame, most: int, hold_out: bool) ->
     )
 
 
-def _log_ratios(target: np.ndarray, raw: np.ndarray) -> np.ndarray:
-    """For each feature, the logarithm of its probability in target text over that in raw text."""
+def _log_ratios(counts: np.ndarray) -> np.ndarray:
+    """For each feature, the logarithm of its probability in target text over that in raw text.
+
+    Smoothing and hash collisions lend some probability even to a token that target text never has,
+    such as an insult. It is taken away where both the raw and the unwanted texts show that clearly.
+    """
+    target, raw = counts[_IN_TARGET], counts[_IN_TARGET] + counts[_ELSEWHERE]
     expected = raw * (target.sum() / max(raw.sum(), 1))
-    return np.log((target + _PSEUDO_COUNT) / (expected + _PSEUDO_COUNT))
+    evidence = np.minimum(expected, counts[_UNWANTED_TEXTS])
+    is_foreign = evidence >= _FOREIGN_FACTOR * (target + _PSEUDO_COUNT)
+    is_foreign[_TOKEN_BUCKETS:] = False
+    smoothed = np.log((target + _PSEUDO_COUNT) / (expected + _PSEUDO_COUNT))
+    return np.where(is_foreign, _FOREIGN_LOG_RATIO, smoothed)
 
 
 def _best_cut(keyed: DataFrame, examples: DataFrame) -> float:
@@ -152,15 +168,19 @@ def _features(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     next_hashes[lasts], next_shapes[lasts] = 0, 0
     pair_shapes = (shapes << 10 | next_shapes) << 1 | (hashes == next_hashes)
     pairs = hash_grams(hashes, 1) + next_hashes
-    features = np.stack([hashes, pairs, mix(pair_shapes.view(np.uint64))])
-    return bucket_of(features, _BITS), tokens.bounds
+    features = bucket_of(np.stack([hashes, pairs, mix(pair_shapes.view(np.uint64))]), _BITS - 1)
+    features[1:] += _TOKEN_BUCKETS
+    return features, tokens.bounds
 
 
 def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     for chunk in arrays.chunks(batches):
         features, bounds = _features(chunk)
-        model = chunk["in_model"].cast(pa.int64()).to_numpy()
-        yield (features + np.repeat(model << _BITS, np.diff(bounds))).ravel()
+        doc = arrays.owners(bounds)
+        in_model, unwanted = (chunk[name].to_numpy(False)[doc] for name in ("in_model", "unwanted"))
+        yield (features + (np.where(in_model, _IN_TARGET, _ELSEWHERE) << _BITS)).ravel()
+        held = np.sort(features[:, unwanted] + (doc[unwanted] << _BITS), axis=None)
+        yield held[arrays.group_bounds(held)[:-1]] % (1 << _BITS) + (_UNWANTED_TEXTS << _BITS)
 
 
 def _weigh(ratios: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -38,6 +38,13 @@ def test_the_default_draw_takes_the_clean_documents(corpus):
     assert kept(resample(*corpus, max_labelled=60)) == {at for at in range(200) if at % 5}
 
 
+def test_a_few_insults_outweigh_otherwise_clean_text(spark):
+    """The insult is made up. Every fifth text has it twice among its 120 words."""
+    texts = [prose(at) if at % 5 else f"zzork {prose(at)} zzork" for at in range(400)]
+    known = labels(spark, [(at, at % 5 > 0) for at in range(200)])
+    assert kept(resample(documents(spark, texts), known)) == {at for at in range(400) if at % 5}
+
+
 def test_a_given_size_is_met_whatever_the_partitions(corpus):
     docs, known = corpus
     drawn = by_id(resample(docs, known, keep=80))
