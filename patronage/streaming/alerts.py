@@ -10,6 +10,7 @@ from patronage.functions.labels import churn_date
 from patronage.functions.nulls import known
 from patronage.limits import DEFAULT_LIMITS, Limits
 from patronage.schema import money
+from patronage.sources.scratch import materialize
 from patronage.sources.store import TableStore
 from patronage.streaming.outputs import start, start_upserts
 from patronage.streaming.spread import join_stored
@@ -21,6 +22,7 @@ WINBACK_ALERTS = "winback_alerts"
 _PURCHASE_DAYS = "purchase_days"
 _WATCH_LIST = "watch_list"
 _CLOCK_NOTE = "clock"
+_BY_LAST_DAY = "unix_date(last_day) div 14"
 
 
 def start_churn_alerts(
@@ -38,6 +40,7 @@ def start_churn_alerts(
         .withColumn("last_day", F.array_max("days"))
     )
     store = TableStore(feed.sparkSession, target)
+    store.create(_PURCHASE_DAYS, histories.schema, partition=_BY_LAST_DAY)
     store.create(CHURN_ALERTS, _silences(histories, F.col("last_day"), limits).schema)
     revise = partial(_revise_churn_alerts, store, limits)
     writer = histories.writeStream.outputMode("update").foreachBatch(revise)
@@ -79,19 +82,25 @@ def _revise_churn_alerts(
     """Redo the alerts of customers with new lines, and of those whom the clock has just passed."""
     with store.transaction():
         changed = store.upsert(_PURCHASE_DAYS, histories, ["customer_id"])
-        before = F.lit(store.note(_CLOCK_NOTE)).cast("date")
+        noted = store.note(_CLOCK_NOTE)
+        before = F.lit(noted).cast("date")
         (latest,) = changed.agg(F.greatest(F.max("last_day"), before).cast("string")).first()
         clock = F.lit(latest).cast("date")
-        just_lapsed = store.read(_PURCHASE_DAYS).where(
-            (F.col("last_day") >= F.date_sub(before, limits.churn_days))
-            & (F.col("last_day") < F.date_sub(clock, limits.churn_days))
-        )
-        to_review = changed.union(just_lapsed).distinct()
+        to_review = changed
+        if noted not in (None, latest):
+            to_review = materialize(changed.union(_lapsed(store, before, clock, limits)).distinct())
         store.retract(CHURN_ALERTS, to_review.select("customer_id"))
         store.append(CHURN_ALERTS, _silences(to_review, clock, limits))
         store.set_note(_CLOCK_NOTE, latest)
 
 
+def _lapsed(store: TableStore, before: Column, clock: Column, limits: Limits) -> DataFrame:
+    """The customers who churned while the clock moved on, from the files of their last days."""
+    first, last = F.date_sub(before, limits.churn_days), F.date_sub(clock, limits.churn_days + 1)
+    days = store.spark.range(1).select(F.explode(F.sequence(first, last)).alias("last_day"))
+    return store.read(_PURCHASE_DAYS, near=days).where(F.col("last_day").between(first, last))
+
+
 def _silences(histories: DataFrame, clock: Column, limits: Limits) -> DataFrame:
     """The purchase days after which a customer stayed away for longer than the churn limit."""
     with_next = F.transform(

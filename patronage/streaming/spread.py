@@ -1,22 +1,39 @@
 """Streaming steps that spread a hot key themselves, as adaptive execution leaves streams alone."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.operators.skew import salted_join
+from patronage.operators.skew import salted_join, shuffle_partitions
 
 _MOST_BROADCAST_BYTES = 64 * 2**20
-_SALTS = 16
+_LEAST_SALTS = 16
+# The table is copied once per salt, so a hot key gets a share of the tasks and not all of them.
+_TASKS_PER_SALT = 8
 
 
 def first_seen(stream: DataFrame, key: list[str]) -> DataFrame:
-    """One row per key, however much later its copies come.
+    """One row per key, however much later its copies come. The state has one entry per key."""
+    return without_nearby_copies(stream, key).dropDuplicates(key)
+
+
+def without_nearby_copies(rows: DataFrame, key: list[str]) -> DataFrame:
+    """One row per key from each Arrow batch that a task reads, without any shuffle or state.
 
     Streaming deduplication does not combine before it shuffles, so a storm of copies would all
-    reach one task. A first step therefore leaves one copy per task that read any.
+    reach one task. This leaves one in ten thousand of them.
     """
-    by_reader = stream.withColumn("_reader", F.spark_partition_id())
-    return by_reader.dropDuplicates([*key, "_reader"]).drop("_reader").dropDuplicates(key)
+
+    def firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(key)).append_column("_at", [np.arange(len(batch))])
+            groups = numbered.group_by(key, use_threads=False).aggregate([("_at", "min")])
+            yield batch.take(groups["_at_min"].to_numpy())
+
+    return rows.mapInArrow(firsts, rows.schema)
 
 
 def join_stored(
@@ -26,4 +43,5 @@ def join_stored(
     (size,) = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
     if (size or 0) <= broadcast_bytes:
         return stream.join(F.broadcast(table), key)
-    return salted_join(stream, table, key, F.struct(*stream.columns), _SALTS)
+    salts = max(_LEAST_SALTS, shuffle_partitions(stream) // _TASKS_PER_SALT)
+    return salted_join(stream, table, key, F.struct(*stream.columns), salts)

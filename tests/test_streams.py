@@ -14,7 +14,7 @@ from patronage.sources.store import TableStore
 from patronage.sources.tables import table_path
 from patronage.streaming import alerts, intake, totals
 from patronage.streaming.inputs import replay, watch_folder
-from patronage.streaming.spread import join_stored
+from patronage.streaming.spread import join_stored, without_nearby_copies
 from tests.support.compare import assert_matches_sql, bag
 from tests.support.tables import day, frame, line, read_rows, write_file
 
@@ -112,6 +112,22 @@ def test_replay_comes_in_several_batches_and_only_once(spark, messy, target):
     assert batches() == []
 
 
+def test_state_has_one_entry_per_message_even_after_a_storm(spark, target, tmp_path):
+    rows = [message(1, "A", 0)] * 30_000 + [message(number, "B", 0) for number in range(50)]
+    write_file(tmp_path / "inbox" / "storm.parquet", "line_feed", rows)
+    feed = watch_folder(spark, tmp_path / "inbox", "line_feed")
+    query = intake.start_message_landing(feed, target)
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert state.numRowsTotal == intake.read_landed_messages(spark, target).count() == 50
+    assert state.customMetrics["numDroppedDuplicateRows"] <= 3
+
+
+def test_nearby_copies_are_told_apart_by_the_whole_key(spark):
+    rows = frame(spark, [line(who, order, 0) for who in ("A", None) for order in ("", None)] * 3)
+    assert bag(without_nearby_copies(rows.coalesce(1), ["customer_id", "order_id"])).total() == 4
+
+
 def test_file_that_was_written_long_ago_still_lands(spark, target):
     job = Deliveries(spark, intake.start_message_landing, target)
     job.deliver([message(1, "A", 0)])
