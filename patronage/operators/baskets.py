@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 
 from patronage.functions.nulls import known
 from patronage.operators.reshape import stack
-from patronage.operators.skew import lookup
+from patronage.operators.sequence import in_sequence
+from patronage.operators.skew import lookup, shuffle_partitions
 from patronage.sources.scratch import materialize
 
 _DEFAULT_SHARE = Fraction(5, 10_000)
 # Baskets of up to so many products are projected whole. Longer ones are only searched for the
 # pairs that can still become frequent. The result is exact either way.
 _SHORT_BASKET = 32
+_BLOCK = 256
 
 
 def frequent_product_sets(
@@ -109,12 +111,34 @@ def _first_projections(baskets: DataFrame, needed: int) -> DataFrame:
 
 
 def _candidate_pairs(short: DataFrame, long_items: DataFrame, needed: int) -> DataFrame:
-    """The pairs that would be frequent if all long baskets of their first product held them.
+    """The pairs that long baskets are searched for.
 
-    A pair that is in no short basket can be frequent only if both its products are frequent in
-    the long baskets alone, so just those products are projected.
+    A pair of a short basket is one if all long baskets of its first product could make it
+    frequent. Any other pair has to be frequent in the long baskets alone.
     """
-    seen = _count_extensions(short.unionByName(_project(_baskets(long_items, needed))))
     chances = long_items.groupBy(F.array("product_id").alias("prefix")).count()
-    hopeful = lookup(seen, chances, ["prefix"]).where(F.col("baskets") + F.col("count") >= needed)
-    return hopeful.select("prefix", "product_id")
+    seen = lookup(_count_extensions(short), chances, ["prefix"])
+    hopeful = seen.where(F.col("baskets") + F.col("count") >= needed).select("prefix", "product_id")
+    return hopeful.union(_frequent_pairs(long_items, needed)).distinct()
+
+
+def _frequent_pairs(items: DataFrame, needed: int) -> DataFrame:
+    """Count the pairs of long baskets by number, in blocks that are spread over all tasks."""
+    frequent = materialize(items.groupBy("product_id").count().where(F.col("count") >= needed))
+    codes = materialize(in_sequence(frequent, ["product_id"]).select("product_id", "position"))
+    blocks = (
+        lookup(items, codes, ["product_id"])
+        .groupBy("order_id", F.floor(F.col("position") / _BLOCK).alias("block"))
+        .agg(F.collect_list("position").alias("firsts"))
+    )
+    pairs = (
+        blocks.join(blocks.toDF("order_id", "later_block", "seconds"), "order_id")
+        .where(F.col("block") <= F.col("later_block"))
+        .repartition(shuffle_partitions(items), "order_id", "block", "later_block")
+        .select(F.explode("firsts").alias("first"), "seconds")
+        .select("first", F.explode("seconds").alias("position"))
+        .where(F.col("first") < F.col("position"))
+    )
+    counted = pairs.groupBy("first", "position").count().where(F.col("count") >= needed)
+    named = counted.join(codes.toDF("first_id", "first"), "first").join(codes, "position")
+    return named.select(F.array("first_id").alias("prefix"), "product_id")

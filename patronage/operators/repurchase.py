@@ -12,11 +12,13 @@ from patronage.limits import DEFAULT_LIMITS, Limits
 from patronage.operators.activity import order_days
 from patronage.operators.customers import with_anchor
 from patronage.operators.sequence import in_sequence
+from patronage.operators.skew import lookup, shuffle_partitions
 from patronage.schema import MEAN_DAYS, money
 from patronage.sources.scratch import materialize
 
 GAP_PERCENTILES = (25, 50, 75, 90, 99)
 WINBACK_HORIZONS = (30, 90, 180, 365)
+_PAIRS_PER_SALT = 50_000
 
 
 def repeat_purchase_funnel(facts: DataFrame) -> DataFrame:
@@ -149,25 +151,34 @@ def winback_rate_by_tier(
 def next_order_transitions(lines: DataFrame) -> DataFrame:
     """How often each sub-category is followed by each other in a customer's very next order.
 
-    An order is reduced to its set of sub-categories, which the catalogue's taxonomy bounds.
+    A step between two wide orders has many pairs, so it is dealt out to as many tasks as it takes.
     """
+    order = ["customer_id", "order_id"]
+    bought = materialize(
+        lines.where(known(*order, "order_date", "sub_category"))
+        .groupBy(*order, "sub_category")
+        .agg(F.min("order_date").alias("order_date"))
+    )
     orders = materialize(
-        lines.where(known("customer_id", "order_id", "order_date", "sub_category"))
-        .groupBy("customer_id", "order_id")
-        .agg(F.min("order_date").alias("order_date"), F.collect_set("sub_category").alias("bought"))
+        bought.groupBy(order).agg(F.min("order_date").alias("day"), F.count("*").alias("width"))
     )
-    steps = in_sequence(orders, ["order_date", "order_id"], "customer_id", previous=["bought"])
-    # The null target stands for "anything", and so counts all steps from a sub-category.
-    targets = F.array_append("bought", F.lit(None).cast("string"))
+    numbered = in_sequence(orders, ["day", "order_id"], order[0], previous=["order_id", "width"])
+    salts = F.ceil(F.col("width") * F.col("previous_width") / _PAIRS_PER_SALT).alias("salts")
+    steps = materialize(numbered.select(*order, "previous_order_id", salts).where(known("salts")))
+
+    earlier = bought.toDF("customer_id", "previous_order_id", "from_sub_category", "order_date")
+    sources = materialize(lookup(steps, earlier, ["customer_id", "previous_order_id"]))
+    dealt = sources.withColumn("salt", F.pmod(F.xxhash64("from_sub_category"), "salts"))
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt")
+    later = bought.withColumnRenamed("sub_category", "to_sub_category")
+    targets = lookup(steps, later, order).select(*order, every_salt, "to_sub_category")
     moves = (
-        steps.withColumn("from_sub_category", F.explode("previous_bought"))
-        .withColumn("to_sub_category", F.explode(targets))
+        dealt.repartition(shuffle_partitions(lines), *order, "salt")
+        .join(targets.hint("merge"), [*order, "salt"])
         .groupBy("from_sub_category", "to_sub_category")
         .agg(F.count("*").alias("step_count"), F.count_distinct("customer_id").alias("customers"))
     )
-    all_steps = F.max("step_count").over(Window.partitionBy("from_sub_category"))
-    return (
-        moves.withColumn("all_steps", all_steps)
-        .where(known("to_sub_category"))
-        .select(*moves.columns, percent(F.col("step_count"), F.col("all_steps")).alias("step_pct"))
+    all_steps = sources.groupBy("from_sub_category").count()
+    return lookup(moves, all_steps, ["from_sub_category"]).select(
+        *moves.columns, percent(F.col("step_count"), F.col("count")).alias("step_pct")
     )

@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from itertools import combinations
 
 import pytest
 
@@ -50,3 +51,20 @@ def test_share_of_all_baskets_raises_the_threshold(spark):
     pairs = [[1, 2]] * 6 + [[3, 4]] * 5
     assert len(mine(spark, pairs + [[0]] * 9_989)) == 2
     assert mine(spark, pairs + [[0]] * 9_990) == {(("P1", "P2"), 2, 6): 1}
+
+
+def test_forty_long_orders_that_overlap(spark):
+    chance, orders = random.Random(1), [[] for _ in range(40)]
+    holders = [tuple(sorted(chance.sample(range(40), 5))) for _ in range(6000)]
+    alike = defaultdict(list)
+    for product, numbers in enumerate(holders):
+        alike[numbers].append(f"P{product}")
+        for number in numbers:
+            orders[number].append(product)
+    expected = [
+        (members, size, 5)
+        for products in alike.values()
+        for size in range(2, len(products) + 1)
+        for members in combinations(sorted(products), size)
+    ]
+    assert mine(spark, orders) == bag(expected) != {}
