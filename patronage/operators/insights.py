@@ -4,6 +4,8 @@ They count summary rows, so a customer with several names or segments counts onc
 Those that need only orders and status accept the dimension too, which has the same rows.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,27 +16,40 @@ from patronage.operators.skew import lookup
 from patronage.schema import MEAN_DAYS, money
 from patronage.sources.scratch import materialize
 
+_ACCURACY = 10_000
+
 
 def revenue_buckets(summary: DataFrame, buckets: int = 5) -> DataFrame:
     """Cut the rows into buckets of equal size by falling revenue, like a distributed `ntile`.
 
     Unknown revenue ranks first, ties go by customer id, and the larger buckets come first.
     """
-    if buckets < 1:
-        raise ValueError(f"buckets must be positive, got {buckets}")
-    # The serial number lets even a long run of equal rows be cut into slices.
-    serial = F.monotonically_increasing_id().alias("serial")
-    rows = materialize(summary.select("customer_id", "total_revenue", serial))
-    size, larger = divmod(rows.count(), buckets)
+    rows = _to_rank(summary, buckets)
+    count = rows.count()
+    size, larger = divmod(count, buckets)
     ends = [bucket * size + min(bucket, larger) for bucket in range(1, buckets)]
     bucket = sum(((F.col("position") > end).cast("int") for end in ends), F.lit(1))
-    ranked = in_sequence(rows, by=[-F.col("total_revenue"), "customer_id", "serial"])
+    ranked = _by_revenue(rows, count)
     return ranked.select("customer_id", "total_revenue", bucket.alias("revenue_bucket"))
 
 
 def top_ltv_customers(summary: DataFrame, buckets: int = 5) -> DataFrame:
-    """The rows of the first revenue bucket: by default the top fifth by lifetime value."""
-    return revenue_buckets(summary, buckets).where(F.col("revenue_bucket") == 1)
+    """The rows of the first revenue bucket: by default the top fifth by lifetime value.
+
+    A sketch brackets the revenue at the bucket's edge. Rows above the bracket are in without
+    being shuffled, and only those within it are ranked.
+    """
+    rows = _to_rank(summary, buckets)
+    behind = F.coalesce(-F.col("total_revenue").cast("double"), F.lit(-math.inf))
+    shares = [min(1.0, max(0.0, 1 / buckets + side * 3 / _ACCURACY)) for side in (-1, 1)]
+    count, bracket = rows.agg(F.count("*"), F.percentile_approx(behind, shares, _ACCURACY)).first()
+    low, high = bracket or (0, 0)
+    is_above, is_within = behind < low, behind.between(low, high)
+    above, within = rows.agg(F.count_if(is_above), F.count_if(is_within)).first()
+    places_left = -(-count // buckets) - above
+    edge = _by_revenue(rows.where(is_within), within).where(F.col("position") <= places_left)
+    chosen = rows.where(is_above).union(edge.drop("position"))
+    return chosen.select("customer_id", "total_revenue", F.lit(1).alias("revenue_bucket"))
 
 
 def revenue_concentration(summary: DataFrame, buckets: int = 5) -> DataFrame:
@@ -110,3 +125,15 @@ def at_risk_high_value(summary: DataFrame) -> DataFrame:
 def _share(summary: DataFrame, condition: Column, count_name: str, share_name: str) -> DataFrame:
     counts = summary.agg(F.count("*").alias("customers"), F.count_if(condition).alias(count_name))
     return counts.withColumn(share_name, percent(F.col(count_name), F.col("customers")))
+
+
+def _to_rank(summary: DataFrame, buckets: int) -> DataFrame:
+    if buckets < 1:
+        raise ValueError(f"buckets must be positive, got {buckets}")
+    # The serial number lets even a long run of equal rows be cut into slices.
+    serial = F.monotonically_increasing_id().alias("serial")
+    return materialize(summary.select("customer_id", "total_revenue", serial))
+
+
+def _by_revenue(rows: DataFrame, count: int) -> DataFrame:
+    return in_sequence(rows, [-F.col("total_revenue"), "customer_id", "serial"], count=count)

@@ -35,6 +35,7 @@ def in_sequence(
     per: str | None = None,
     weight: str | None = None,
     previous: Sequence[str] = (),
+    count: int | None = None,
 ) -> DataFrame:
     """Add each row's `position` in its group, counted from 1.
 
@@ -46,11 +47,12 @@ def in_sequence(
         per: the column that forms the groups; None for one sequence of all rows.
         weight: a column that says how many positions a row takes. `position` is then its last.
         previous: columns whose value on the preceding row is added as `previous_<name>`.
+        count: the number of rows, which saves a pass if the caller knows it.
     """
     keyed = rows.withColumn("_group", F.col(per) if per else F.lit(0)).withColumn(
         "_key", F.struct("_group", *by)
     )
-    cuts = _sample_cuts(keyed)
+    cuts = _sample_cuts(keyed, rows.count() if count is None else count)
     slice_key = [per, "_slice"] if per else ["_slice"]
 
     window = Window.partitionBy(slice_key).orderBy(*by)
@@ -78,10 +80,10 @@ def in_sequence(
     )
 
 
-def _sample_cuts(keyed: DataFrame) -> list[_Cut]:
+def _sample_cuts(keyed: DataFrame, count: int) -> list[_Cut]:
     """Evenly spaced keys of a sample, in order, from the groups that fill a slice or more."""
     slices = min(_SLICES_PER_TASK * shuffle_partitions(keyed), _MOST_CUTS)
-    fraction = min(1.0, slices * _SAMPLES_PER_SLICE / max(keyed.count(), 1))
+    fraction = min(1.0, slices * _SAMPLES_PER_SLICE / max(count, 1))
     sample = keyed.select("_key").sample(fraction, seed=0)
 
     def follows_a_full_slice(key: Column, at: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from patronage.operators import orders
 from patronage.operators.components import connected_components
-from patronage.operators.insights import revenue_buckets
+from patronage.operators.insights import revenue_buckets, top_ltv_customers
 from patronage.operators.ranks import with_mean_ranks
 from patronage.operators.sequence import in_sequence
 from patronage.operators.skew import hot_keys, lookup
@@ -96,8 +96,15 @@ def test_revenue_buckets_equal_ntile(spark, rows, buckets):
         F.nullif(F.col("id") % 4, F.lit(2)).cast("decimal(30,2)").alias("total_revenue"),
     )
     ranking = Window.orderBy(F.desc_nulls_first("total_revenue"), "customer_id")
-    expected = summary.select("*", F.ntile(buckets).over(ranking))
+    expected = summary.select("*", F.ntile(buckets).over(ranking)).collect()
     assert bag(revenue_buckets(summary, buckets)) == bag(expected)
+    assert bag(top_ltv_customers(summary, buckets)) == bag(row for row in expected if row[2] == 1)
+
+
+def test_top_fifth_of_more_customers_than_a_sketch_holds(spark):
+    summary = spark.range(200_003).selectExpr("string(id) customer_id", "decimal(id) total_revenue")
+    top = top_ltv_customers(summary).agg(F.count("*"), F.min("total_revenue")).first()
+    assert top == (40_001, 160_002)
 
 
 def test_ties_share_their_mean_rank(spark):
