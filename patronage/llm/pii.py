@@ -38,7 +38,8 @@ def find_personal_data(docs: DataFrame, classifier: Classifier) -> DataFrame:
     """Each row's `doc_id` and `spans`, by start and then in the order of the kinds.
 
     A span has a `kind`, `start` and `end` in code points, the classifier's `probability`, and
-    whether it is a `base` span that needs none. Spans of different kinds can overlap.
+    whether it is a `base` span that needs none. Spans of different kinds can overlap, but only
+    a base span can lie wholly within an earlier one.
     """
     return docs.select(doc_id(), _spans(whole_text(), classifier).alias("spans"))
 
@@ -134,8 +135,17 @@ def _spans(text: Column, classifier: Classifier) -> Column:
             ),
         )
 
+    def without_inner_ones(spans: Column) -> Column:
+        def adds_something(span: Column, at: Column, covered_to: Column) -> Column:
+            return span["base"] | (at == 0) | (span["end"] > F.get(covered_to, at - 1))
+
+        return _let(
+            _running(spans["end"], F.greatest),
+            lambda ends: F.filter(spans, lambda span, at: adds_something(span, at, ends)),
+        )
+
     in_order = F.sort_array(_candidates(text))
-    return F.filter(F.transform(in_order, judged), lambda span: span.isNotNull())
+    return _let(F.array_compact(F.transform(in_order, judged)), without_inner_ones)
 
 
 def _without(text: Column, spans: Column) -> Column:

@@ -39,7 +39,11 @@ _PLACEHOLDERS = "changeme|example|redacted|your|xxxx"
 
 # Words after which a number or a name is about a thing and not about a person.
 _IMPERSONAL_CUES = "version|release|build|isbn|issn|doi|sku|invoice|order|section|chapter|figure"
+# Words after which it is of one particular kind.
+_CARD_CUES = "card|visa|mastercard|amex|karte|carte|tarjeta"
+_PHONE_CUES = "tel|phone|call|mobile|fax|telefon|téléphone|teléfono"
 _SECRET_WORDS = "password|passwd|pwd|secret|token|api[_-]?key"
+
 _NEVER = "(?!)"
 _MAILBOX = "[A-Za-z0-9._%+-]"
 _CAPITALISED = r"\p{Lu}\p{Ll}++"
@@ -164,7 +168,7 @@ KINDS = (
         form=_card_form,
         listed=f"^(?:{_CARD_ISSUERS}).{{11}}",
         unlisted="",
-        cues="card|visa|mastercard|amex|karte|carte|tarjeta",
+        cues=_CARD_CUES,
         base=True,
     ),
     Kind(
@@ -174,9 +178,19 @@ KINDS = (
         form=_phone_form,
         listed=rf"^\+(?:{_CALLING_CODES}).{{8}}",
         unlisted=r"^\+0",
-        cues="tel|phone|call|mobile|fax|telefon|téléphone|teléfono",
+        cues=_PHONE_CUES,
         base=True,
     ),
+    # These two also find numbers that stand right beside others, where the patterns above run on.
+    Kind(
+        name="card_number",
+        needs="[0-9]",
+        pattern=r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4})(?![0-9])",
+        form=_card_form,
+        listed=_NEVER,
+        unlisted=f"^(?!{_CARD_ISSUERS})",
+        cues=_CARD_CUES,
+    ),
     Kind(
         name="local_phone",
         needs="[0-9]",
@@ -184,7 +198,7 @@ KINDS = (
         form=_local_phone_form,
         listed=_NEVER,
         unlisted=r"^\(?8(?:00|33|44|55|66|77|88)",
-        cues="tel|phone|call|mobile|fax|telefon|téléphone|teléfono",
+        cues=_PHONE_CUES,
     ),
     Kind(
         name="national_id",
