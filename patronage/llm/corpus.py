@@ -40,9 +40,9 @@ def identified(docs: DataFrame) -> DataFrame:
     most_rows = named.groupBy("doc_id").count().agg(F.max("count")).first()[0]
     if (most_rows or 0) <= 1:
         return named
-    others = [name for name in named.columns if name not in ("doc_id", "text")]
-    greatest = named.groupBy("doc_id").agg(F.max(F.struct("text", *others)).alias("row"))
-    return greatest.select("doc_id", "row.*").select(named.columns)
+    row = F.struct("*")
+    greatest = F.max_by(row, F.struct("text", F.to_json(row))).alias("row")
+    return named.groupBy("doc_id").agg(greatest).select("row.*")
 
 
 def identified_bytes(docs: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ def odd_rows():
 @pytest.fixture(scope="session")
 def odd(spark, odd_rows):
     """The odd rows, with further columns whose names clash with those of the operators."""
-    return documents(spark, odd_rows).withColumns({name: F.lit("x") for name in CLASHING})
+    return documents(spark, odd_rows).select("*", *[F.lit("x").alias(name) for name in CLASHING])
 
 
 @pytest.fixture(scope="session")
