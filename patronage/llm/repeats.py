@@ -127,7 +127,7 @@ def _cut_finer(pieces: DataFrame, min_length: int, windows_per_piece: int) -> Da
 def _find_anchors(min_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each stretch of consecutive windows that have the same anchor."""
     gram = max(1, min_length // 4)
-    for chunk in arrays.chunks(batches):
+    for chunk in arrays.chunks(batches, arrays.CHUNK_BYTES // 4):
         data, bounds = arrays.as_bytes(chunk["utf8"])
         if len(data) < min_length:
             continue
@@ -175,21 +175,12 @@ def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _find_repeats(min_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each piece's repeated stretch, and the distinct pieces of split groups for the next pass."""
     for rows in _whole_groups(batches):
-        data, bounds = arrays.as_bytes(rows["piece"])
-        anchor = rows["anchor"].to_numpy().astype(np.int64)
-        suffixes = Suffixes(bounds[:-1] + anchor, np.diff(bounds) - anchor)
-        groups = arrays.group_bounds(rows["group"].to_numpy())
-        before, after = long_matches(data, suffixes, anchor, groups, min_length)
-
-        split = np.flatnonzero(rows["split"].to_numpy(zero_copy_only=False))
-        contents = rows["piece"].take(split).dictionary_encode().indices.to_numpy()
+        contents = rows["piece"].dictionary_encode().indices.to_numpy()
+        _, distinct, copies = np.unique(contents, return_index=True, return_counts=True)
+        before, after = _reaches(rows, distinct, copies[contents] > 1, min_length)
         goes_on = np.zeros(rows.num_rows, bool)
-        goes_on[split[np.unique(contents, return_index=True)[1]]] = True
-        # Equal pieces repeat each other whole, whichever of this batch's groups they lie in.
-        copied = split[np.bincount(contents)[contents] > 1]
-        before[copied], after[copied] = anchor[copied], suffixes.lengths[copied]
-
-        in_document = rows["start"].to_numpy() + anchor
+        goes_on[distinct] = rows["split"].to_numpy(zero_copy_only=False)[distinct]
+        in_document = rows["start"].to_numpy() + rows["anchor"].to_numpy()
         yield pa.record_batch(
             {
                 "doc_id": rows["doc_id"],
@@ -202,6 +193,25 @@ def _find_repeats(min_length: int, batches: Iterator[pa.RecordBatch]) -> Iterato
         ).filter(goes_on | (after > 0))
 
 
+def _reaches(
+    rows: pa.RecordBatch, distinct: np.ndarray, is_copy: np.ndarray, min_length: int
+) -> np.ndarray:
+    """How far before and after its anchor each piece repeats.
+
+    Equal pieces repeat each other whole, so only the first of them is sorted, and only if its
+    group has a piece without a copy.
+    """
+    anchor, group = rows["anchor"].to_numpy().astype(np.int64), rows["group"].to_numpy()
+    onward = np.diff(arrays.as_bytes(rows["piece"]).bounds) - anchor
+    chosen = distinct[np.isin(group[distinct], group[~is_copy])]
+    data, bounds = arrays.as_bytes(rows["piece"].take(chosen))
+    suffixes = Suffixes(bounds[:-1] + anchor[chosen], onward[chosen])
+    groups = arrays.group_bounds(group[chosen])
+    reaches = np.zeros((2, len(rows)), np.int64)
+    reaches[:, chosen] = long_matches(data, suffixes, anchor[chosen], groups, min_length)
+    return np.where(is_copy, [anchor, onward], reaches)
+
+
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in arrays.chunks(batches):
         data, bounds = arrays.as_bytes(chunk["utf8"])

@@ -39,12 +39,12 @@ class HashedBytes:
     def __init__(self, data: np.ndarray, base: int, prime: int = PRIME):
         self._prime = prime
         self._data = np.append(data, np.uint8(0))
-        self._powers = np.ones(1, np.int64)
-        while len(self._powers) <= len(data):
-            further = self._powers[: len(data) + 1 - len(self._powers)]
-            further = further * pow(base, len(self._powers), prime) % prime
-            self._powers = np.concatenate([self._powers, further])
-        self._prefixes = bounds_of(self._powers[:-1] * data % prime) % prime
+        powers = np.ones(1, np.int64)
+        while len(powers) <= len(data):
+            further = powers[: len(data) + 1 - len(powers)] * pow(base, len(powers), prime)
+            powers = np.concatenate([powers, self._reduced(further)])
+        self._powers = powers
+        self._prefixes = self._reduced(bounds_of(self._reduced(powers[:-1] * data)))
 
     def extension(self, a: Suffixes, b: Suffixes) -> np.ndarray:
         """How many bytes each pair of suffixes has in common, going by the hashes."""
@@ -56,7 +56,7 @@ class HashedBytes:
             tried = np.minimum(common + (1 << bit), most)
             hash_a = (self._prefixes[a.starts + tried] - before_a) * power_b
             hash_b = (self._prefixes[b.starts + tried] - before_b) * power_a
-            common = np.where((hash_a - hash_b) % self._prime == 0, tried, common)
+            common = np.where(self._reduced(hash_a - hash_b) == 0, tried, common)
         return common
 
     def verified_extension(self, a: Suffixes, b: Suffixes) -> np.ndarray:
@@ -88,6 +88,13 @@ class HashedBytes:
             raise HashCollision
         return order, common
 
+    def _reduced(self, values: np.ndarray) -> np.ndarray:
+        """The values modulo the prime, in place. Numpy divides much faster than it does `%`."""
+        multiples = values // self._prime
+        multiples *= self._prime
+        values -= multiples
+        return values
+
     def _compare(self, a: Suffixes, b: Suffixes, common: np.ndarray) -> np.ndarray:
         """Negative, zero or positive as `a` sorts before, with or after `b`."""
         after_a, after_b = (
