@@ -8,8 +8,8 @@ place, and only the suffixes at anchors need sorting: about one in 75.
 2. Around each other anchor, the piece of text that its windows cover is cut out.
 3. Pieces with one gram meet in a task, which sorts their suffixes by hashes, verifies the order
    against the bytes and reads the repeats off it (`suffix_sort`).
-4. A gram with too many pieces for one group is sorted in several. Each group passes on one of
-   every distinct piece, cut finer and keyed by the longer core that its windows share, until
+4. A gram with too many pieces for one group is sorted in several. Each group cuts its pieces finer
+   and passes on one of every distinct kind, keyed by the longer core that its windows share, until
    the key is the whole window. So a passage in a third of all documents is spread over all tasks.
 """
 
@@ -18,7 +18,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.llm import arrays
@@ -29,11 +29,13 @@ from patronage.operators.skew import lookup
 
 # A piece begins at byte `start` of its document, and has its anchor `anchor` bytes further on.
 _ANCHORS = "doc_id long, key long, start int, anchor int, size int"
+# A row of a pass is either a stretch that repeats, or a piece for the next pass.
 _SORTED = "doc_id long, repeat_start long, repeat_end long, start int, anchor int, piece binary"
 _RESULT = (
     "doc_id long, n_bytes long, n_removed long, spans array<struct<start: long, end: long>>, "
     "kept binary"
 )
+_PIECE = ["start", "anchor", "piece"]
 _FINER = 16
 
 
@@ -59,16 +61,17 @@ def remove_repeats(docs: DataFrame, min_length: int = 200, group_size: int = 512
     pieces = _pieces_at_shared_anchors(texts, min_length)
     passes, windows_per_piece = [], min_length
     while True:
-        passes.append(stored(_sort_in_groups(pieces, min_length, group_size)))
+        windows_per_piece = max(1, windows_per_piece // _FINER)
+        find = partial(_find_repeats, min_length, windows_per_piece)
+        passes.append(stored(_in_groups(pieces, group_size).mapInArrow(find, _SORTED)))
         passed_on = passes[-1].where(F.col("piece").isNotNull())
         if passed_on.count() == 0:
             break
-        windows_per_piece = max(1, windows_per_piece // _FINER)
-        pieces = _shared(_cut_finer(passed_on, min_length, windows_per_piece))
+        pieces = _shared(passed_on.withColumn("key", _core_key(min_length, windows_per_piece)))
 
     repeats = (
         reduce(DataFrame.union, passes)
-        .where(F.col("repeat_start") < F.col("repeat_end"))
+        .where(F.col("repeat_start").isNotNull())
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("repeat_start", "repeat_end")).alias("repeats"))
     )
@@ -90,38 +93,24 @@ def _pieces_at_shared_anchors(texts: DataFrame, min_length: int) -> DataFrame:
     return texts.join(wanted, "doc_id").select("doc_id", F.inline(pieces)).drop("size")
 
 
-def _sort_in_groups(pieces: DataFrame, min_length: int, group_size: int) -> DataFrame:
+def _in_groups(pieces: DataFrame, group_size: int) -> DataFrame:
     groups = F.ceil(F.col("count") / group_size)
     salt = F.pmod(F.xxhash64("doc_id", "start"), groups)
     dealt = pieces.select(
         "doc_id",
-        "start",
-        "anchor",
-        "piece",
+        *_PIECE,
         F.xxhash64("key", salt).alias("group"),
         (groups > 1).alias("split"),
     )
-    together = dealt.repartition("group").sortWithinPartitions("group")
-    return together.mapInArrow(partial(_find_repeats, min_length), _SORTED)
-
-
-def _cut_finer(pieces: DataFrame, min_length: int, windows_per_piece: int) -> DataFrame:
-    """Divide the windows of each piece by how far before the anchor they start."""
-    farthest = F.col("anchor")
-    nearest = farthest - (F.length("piece") - min_length)
-    parts = F.sequence(*[F.floor(end / windows_per_piece) for end in (nearest, farthest)])
-    part = F.col("part").cast("int")
-    skipped = F.greatest(F.lit(0), farthest - (part + 1) * windows_per_piece + 1)
-    last_window = farthest - F.greatest(nearest, part * windows_per_piece)
-    # The core lies within every window that could belong to this part.
-    core_start, core_size = farthest - part * windows_per_piece, min_length - windows_per_piece + 1
-    return pieces.withColumn("part", F.explode(parts)).select(
-        "doc_id",
-        F.xxhash64(part, F.substring("piece", core_start + 1, core_size)).alias("key"),
-        (F.col("start") + skipped).alias("start"),
-        (farthest - skipped).alias("anchor"),
-        F.substring("piece", skipped + 1, last_window - skipped + min_length).alias("piece"),
-    )
+    return dealt.repartition("group").sortWithinPartitions("group")
+
+
+def _core_key(min_length: int, windows_per_piece: int) -> Column:
+    """A hash of the bytes within every window that `_cut_finer` could have put in this piece."""
+    part = F.floor(F.col("anchor") / windows_per_piece)
+    core_start = F.col("anchor") % windows_per_piece
+    core = F.substring("piece", core_start + 1, min_length - windows_per_piece + 1)
+    return F.xxhash64(part, core)
 
 
 def _find_anchors(min_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,25 +161,24 @@ def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield from rest
 
 
-def _find_repeats(min_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each piece's repeated stretch, and the distinct pieces of split groups for the next pass."""
+def _find_repeats(
+    min_length: int, windows_per_piece: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for rows in _whole_groups(batches):
         contents = rows["piece"].dictionary_encode().indices.to_numpy()
         _, distinct, copies = np.unique(contents, return_index=True, return_counts=True)
         before, after = _reaches(rows, distinct, copies[contents] > 1, min_length)
-        goes_on = np.zeros(rows.num_rows, bool)
-        goes_on[distinct] = rows["split"].to_numpy(zero_copy_only=False)[distinct]
-        in_document = rows["start"].to_numpy() + rows["anchor"].to_numpy()
+        anchor = rows["start"].to_numpy() + rows["anchor"].to_numpy()
         yield pa.record_batch(
             {
                 "doc_id": rows["doc_id"],
-                "repeat_start": in_document - before,
-                "repeat_end": in_document + after,
-                "start": rows["start"],
-                "anchor": rows["anchor"],
-                "piece": rows["piece"].take(pa.array(np.arange(rows.num_rows), mask=~goes_on)),
+                "repeat_start": anchor - before,
+                "repeat_end": anchor + after,
+                **{name: pa.nulls(len(rows), rows[name].type) for name in _PIECE},
             }
-        ).filter(goes_on | (after > 0))
+        ).filter(after > 0)
+        going_on = distinct[rows["split"].to_numpy(zero_copy_only=False)[distinct]]
+        yield _cut_finer(rows.take(going_on), min_length, windows_per_piece)
 
 
 def _reaches(
@@ -212,6 +200,35 @@ def _reaches(
     return np.where(is_copy, [anchor, onward], reaches)
 
 
+def _cut_finer(rows: pa.RecordBatch, min_length: int, width: int) -> pa.RecordBatch:
+    """Divide the windows of each piece into parts by how far before the anchor they start.
+
+    Equal parts of one group are already known to repeat, so one of them is enough.
+    """
+    data, bounds = arrays.as_bytes(rows["piece"])
+    farthest = rows["anchor"].to_numpy().astype(np.int64)
+    nearest = farthest - (np.diff(bounds) - min_length)
+    counts = farthest // width - nearest // width + 1
+    row, part = np.repeat(np.arange(len(rows)), counts), arrays.ranges(nearest // width, counts)
+    anchor = np.minimum(farthest[row], (part + 1) * width - 1)
+    skipped = farthest[row] - anchor
+    starts = bounds[row] + skipped
+    ends = starts + anchor - np.maximum(nearest[row], part * width) + min_length
+    raw = data.tobytes()
+    parts = [raw[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
+    groups = rows["group"].to_numpy()[row].tolist()
+    one_each = dict(zip(zip(groups, parts), range(len(parts))))
+    return pa.record_batch(
+        {
+            "doc_id": rows["doc_id"].take(row),
+            **{name: pa.nulls(len(row), pa.int64()) for name in ("repeat_start", "repeat_end")},
+            "start": (rows["start"].to_numpy()[row] + skipped).astype(np.int32),
+            "anchor": anchor.astype(np.int32),
+            "piece": pa.array(parts, rows["piece"].type),
+        }
+    ).take(np.fromiter(one_each.values(), np.int64))
+
+
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in arrays.chunks(batches):
         data, bounds = arrays.as_bytes(chunk["utf8"])
