@@ -9,7 +9,8 @@ _SYLLABLES = "ba be bi bo da de di do ka ke ki ko la le li lo ma me mi mo ra re
 # Names that the operators use for columns of their own.
 CLASHING = (
     "utf8 key count node bucket component size group kept spans shard fingerprint position votes "
-    "traits target in_model n_tokens virtual_slot row _word _slice matches repeats passages docs.text"
+    "traits target in_model n_tokens virtual_slot row _word _slice matches repeats passages "
+    "docs.text"
 ).split()
 
 
