@@ -15,6 +15,7 @@ from patronage.limits import DEFAULT_LIMITS, Limits
 from patronage.plans import catalog, profiles, refresh, report, warehouse
 from patronage.queries.context import Shop, limits_of
 from patronage.queries.registry import QUERIES
+from patronage.session import SETTINGS
 from patronage.sources.scratch import release_scratch
 from patronage.sources.tables import read_as
 
@@ -157,7 +158,7 @@ def _amount(text: str) -> Decimal:
 
 
 def _session() -> SparkSession:
-    return SparkSession.builder.appName("patronage").getOrCreate()
+    return SparkSession.builder.appName("patronage").config(map=SETTINGS).getOrCreate()
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:

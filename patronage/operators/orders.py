@@ -122,7 +122,7 @@ def _line_measures() -> dict[str, Column]:
 
 
 def _roll_up(lines: DataFrame) -> DataFrame:
-    """For orders that fit a task. One partitioning by order serves every step."""
+    """For orders that fit a task. Item and header columns are each read and shuffled once."""
     lines = lines.repartition("order_id")
     same_item = Window.partitionBy(_ITEM_KEY)
     charges = lines.where(known("product_id")).select(

@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from patronage.session import SETTINGS
 from tests.support.messy import messy_tables
 from tests.support.tables import write_tables
 
@@ -15,8 +16,7 @@ def spark():
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
-        .config("spark.sql.codegen.cache.maxEntries", "5000")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=SETTINGS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
