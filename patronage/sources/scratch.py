@@ -7,17 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from patronage.sources import files
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_scratch_folders: list[str] = []
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path that nothing uses yet, in this application's part of the shared folder."""
-    return files.new_folder(_application_folder(spark), f"{purpose}-")
+    parent = f"{_shared_folder(spark)}/patronage-{spark.sparkContext.applicationId}"
+    folder = files.new_folder(parent, f"{purpose}-")
+    _scratch_folders.append(folder)
+    return folder
 
 
 def release_scratch(spark: SparkSession) -> None:
     """Remove the scratch folders that this process made. Earlier results are unreadable then."""
-    parent = _application_folder(spark)
-    files.remove_own(spark, [f"{parent}/{name}" for name in files.list_names(spark, parent)])
+    files.remove_own(spark, _scratch_folders)
+    _scratch_folders.clear()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -36,10 +40,6 @@ def runs_locally(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def _application_folder(spark: SparkSession) -> str:
-    return f"{_shared_folder(spark)}/patronage-{spark.sparkContext.applicationId}"
-
-
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(_SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()

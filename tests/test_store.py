@@ -89,7 +89,7 @@ def test_only_scratch_folders_of_this_process_are_released(spark):
     foreign = own.with_name("not-ours")
     foreign.mkdir()
     release_scratch(spark)
-    assert list(own.parent.iterdir()) == [foreign]
+    assert foreign.exists() and not own.exists()
 
 
 def test_cluster_without_a_shared_folder_is_refused():
