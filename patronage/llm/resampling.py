@@ -9,6 +9,7 @@ documents without replacement, in proportion to their weights.
 
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,29 +18,39 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.llm import arrays
-from patronage.llm.corpus import doc_id, identified_bytes, stored
+from patronage.llm.corpus import doc_id, identified_bytes, share, stored
 from patronage.llm.counting import count_cells
 from patronage.llm.hashing import bucket_of, hash_grams, hash_words, mix
 from patronage.operators.sequence import in_sequence
 
-_BITS = 18
-# Single tokens have the first half of the buckets to themselves.
-_TOKEN_BUCKETS = 1 << _BITS - 1
+# Single tokens have most buckets to themselves, so that a rare one is not lost among common ones.
+_TOKEN_BITS, _PAIR_BITS = 19, 17
+_TOKEN_BUCKETS = 1 << _TOKEN_BITS
+_BUCKETS = _TOKEN_BUCKETS + (1 << _PAIR_BITS)
 # Both models pretend to have seen each feature so often, which keeps rare ones near a ratio of 1.
 _PSEUDO_COUNT = 2.0
 # A token is foreign to the target if it is so many times rarer there, and then counts so much.
-_FOREIGN_FACTOR = 4
+_FOREIGN_FACTOR = 3
 _FOREIGN_LOG_RATIO = -50.0
+# So many foreign tokens in a text may be quotations or hash collisions, and do not count.
+_STRAY_TOKENS = 1
 # Weights are those of a passage of so many features, so that they do not follow a text's length.
 _PASSAGE_FEATURES = 512
 _CALIBRATION_ONE_IN = 4
 _LONGEST_SHAPE = 12
 
-# A feature's occurrences in the target and elsewhere, and the unwanted texts that have it.
+# A feature's occurrences in the target and elsewhere, and the unwanted texts that have a token.
 _COUNTS = _IN_TARGET, _ELSEWHERE, _UNWANTED_TEXTS = range(3)
 _SPACE, _SYMBOL, _LOWER, _UPPER, _DIGIT = range(5)
 
 
+class _Model(NamedTuple):
+    """Per feature, its log ratio of target to raw text; per token, whether it is foreign."""
+
+    log_ratios: np.ndarray
+    is_foreign: np.ndarray
+
+
 def _byte_class(byte: bytes) -> int:
     if byte.isspace():
         return _SPACE
@@ -81,10 +92,10 @@ def resample(
     examples = stored(_examples(texts, labels, max_labelled, hold_out=keep is None))
     roles = examples.select("doc_id", "in_model", (~F.col("target")).alias("unwanted"))
     marked = texts.join(F.broadcast(roles), "doc_id", "left").fillna(False)
-    counts = count_cells(marked, _cells, len(_COUNTS) << _BITS).reshape(len(_COUNTS), -1)
-    ratios = docs.sparkSession.sparkContext.broadcast(_log_ratios(counts))
+    counts = count_cells(marked, _cells, len(_COUNTS) * _BUCKETS).reshape(len(_COUNTS), -1)
+    model = share(docs, _fit(counts))
 
-    weighed = texts.mapInArrow(partial(_weigh, ratios), "doc_id long, log_weight double")
+    weighed = texts.mapInArrow(partial(_weigh, model), "doc_id long, log_weight double")
     keyed = stored(weighed.withColumn("key", F.col("log_weight") + gumbel_noise(seed)))
     if keep is None:
         keep = keyed.where(F.col("key") > _best_cut(keyed, examples)).count()
@@ -115,8 +126,8 @@ def _examples(texts: DataFrame, labels: DataFrame, most: int, hold_out: bool) ->
     )
 
 
-def _log_ratios(counts: np.ndarray) -> np.ndarray:
-    """For each feature, the logarithm of its probability in target text over that in raw text.
+def _fit(counts: np.ndarray) -> _Model:
+    """Compare each feature's probability in target text with that in raw text.
 
     Smoothing and hash collisions lend some probability even to a token that target text never has,
     such as an insult. It is taken away where both the raw and the unwanted texts show that clearly.
@@ -124,10 +135,9 @@ def _log_ratios(counts: np.ndarray) -> np.ndarray:
     target, raw = counts[_IN_TARGET], counts[_IN_TARGET] + counts[_ELSEWHERE]
     expected = raw * (target.sum() / max(raw.sum(), 1))
     evidence = np.minimum(expected, counts[_UNWANTED_TEXTS])
-    is_foreign = evidence >= _FOREIGN_FACTOR * (target + _PSEUDO_COUNT)
-    is_foreign[_TOKEN_BUCKETS:] = False
+    is_foreign = evidence >= _FOREIGN_FACTOR * (target + 1)
     smoothed = np.log((target + _PSEUDO_COUNT) / (expected + _PSEUDO_COUNT))
-    return np.where(is_foreign, _FOREIGN_LOG_RATIO, smoothed)
+    return _Model(smoothed, is_foreign[:_TOKEN_BUCKETS])
 
 
 def _best_cut(keyed: DataFrame, examples: DataFrame) -> float:
@@ -168,9 +178,8 @@ def _features(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     next_hashes[lasts], next_shapes[lasts] = 0, 0
     pair_shapes = (shapes << 10 | next_shapes) << 1 | (hashes == next_hashes)
     pairs = hash_grams(hashes, 1) + next_hashes
-    features = bucket_of(np.stack([hashes, pairs, mix(pair_shapes.view(np.uint64))]), _BITS - 1)
-    features[1:] += _TOKEN_BUCKETS
-    return features, tokens.bounds
+    of_pairs = bucket_of(np.stack([pairs, mix(pair_shapes.view(np.uint64))]), _PAIR_BITS)
+    return np.vstack([bucket_of(hashes, _TOKEN_BITS), of_pairs + _TOKEN_BUCKETS]), tokens.bounds
 
 
 def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -178,15 +187,18 @@ def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         features, bounds = _features(chunk)
         doc = arrays.owners(bounds)
         in_model, unwanted = (chunk[name].to_numpy(False)[doc] for name in ("in_model", "unwanted"))
-        yield (features + (np.where(in_model, _IN_TARGET, _ELSEWHERE) << _BITS)).ravel()
-        held = np.sort(features[:, unwanted] + (doc[unwanted] << _BITS), axis=None)
-        yield held[arrays.group_bounds(held)[:-1]] % (1 << _BITS) + (_UNWANTED_TEXTS << _BITS)
+        yield (features + np.where(in_model, _IN_TARGET, _ELSEWHERE) * _BUCKETS).ravel()
+        held = np.sort(features[0, unwanted] + doc[unwanted] * _TOKEN_BUCKETS)
+        yield held[arrays.group_bounds(held)[:-1]] % _TOKEN_BUCKETS + _UNWANTED_TEXTS * _BUCKETS
 
 
-def _weigh(ratios: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _weigh(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    model = _Model(*shared.value)
     for chunk in arrays.chunks(batches):
         features, bounds = _features(chunk)
         tokens = np.diff(bounds)
-        sums = arrays.group_sums(ratios.value.take(features).mean(axis=0), bounds)
+        sums = arrays.group_sums(model.log_ratios.take(features).mean(axis=0), bounds)
+        foreign = np.diff(np.searchsorted(np.flatnonzero(model.is_foreign[features[0]]), bounds))
+        sums += _FOREIGN_LOG_RATIO * np.maximum(foreign - _STRAY_TOKENS, 0)
         weights = pa.array(_PASSAGE_FEATURES * sums / np.maximum(tokens, 1), mask=tokens == 0)
         yield pa.record_batch({"doc_id": chunk["doc_id"], "log_weight": weights})

@@ -45,6 +45,14 @@ def test_a_few_insults_outweigh_otherwise_clean_text(spark):
     assert kept(resample(documents(spark, texts), known)) == {at for at in range(400) if at % 5}
 
 
+def test_one_stray_insult_does_not_condemn_a_short_text(spark):
+    """The insult is made up. The last two texts have it once and twice among 60 words."""
+    texts = [prose(at) if at % 5 else f"zzork {prose(at)} zzork" for at in range(400)]
+    texts += [f"{prose('short', 60)} zzork", f"zzork {prose('short', 60)} zzork"]
+    known = labels(spark, [(at, at % 5 > 0) for at in range(200)])
+    assert kept(resample(documents(spark, texts), known)) & {400, 401} == {400}
+
+
 def test_a_given_size_is_met_whatever_the_partitions(corpus):
     docs, known = corpus
     drawn = by_id(resample(docs, known, keep=80))
@@ -75,6 +83,7 @@ def test_accuracy_on_held_out_labels(spark, shop):
     hidden = read_corpus_table(spark, shop, "labels").where(~shown).collect()
     assert np.mean([row.doc_id in drawn for row in hidden if row.quality and not row.toxic]) >= 0.95
     assert np.mean([row.doc_id in drawn for row in hidden if not row.quality]) <= 0.1
+    assert np.mean([row.doc_id in drawn for row in hidden if row.toxic]) <= 0.5
 
 
 def test_query(spark, shop):
