@@ -50,6 +50,9 @@ EXPORT_FILES = "export_files"
 CUSTOMER_TOTALS = "customer_totals"
 APPLIED_CORRECTIONS = "applied_corrections"
 APPLIED_MESSAGES = "applied_messages"
+ROW_TALLY = "row_tally"
+CUSTOMER_TALLY = "customer_tally"
+PRODUCT_TALLY = "product_tally"
 
 # Tables that are published on top of the warehouse.
 PROFILES = "customer_profiles"
