@@ -1,10 +1,11 @@
 """The pipeline on a corpus with planted cases. The junk and the address are made up."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from patronage.llm.corpus import read_corpus_table, stored
 from tests.llm.support import by_id, documents, prose, table
 
 ITEM = prose("item", 30)
@@ -31,14 +32,15 @@ def folder(spark, tmp_path_factory):
 
 
 def test_each_stage_removes_its_own_cases(spark, folder, monkeypatch):
-    results = [read_corpus_table(spark, folder)]
+    results = []
 
-    def noted(rows):
-        results.append(stored(rows))
-        return results[-1]
+    def noted(stage, session, docs, data_dir):
+        results.append(docs)
+        return stage(session, docs, data_dir)
 
-    monkeypatch.setattr(corpus_pipeline, "stored", noted)
-    corpus_pipeline.run(spark, folder)
+    stages = [(name, partial(noted, stage)) for name, stage in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    results.append(corpus_pipeline.run(spark, folder))
     assert all(result.dtypes == results[0].dtypes for result in results[:-1])
     kept = [by_id(result) for result in results]
     removed = [before.keys() - after.keys() for before, after in zip(kept, kept[1:])]
