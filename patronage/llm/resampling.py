@@ -5,6 +5,10 @@ Importance Resampling" (2023). Two generative models of hashed tokens and token
 one on the target documents and one on the whole raw corpus. A document's weight is the ratio of
 its likelihoods. Adding Gumbel noise to the logarithm and keeping the k largest keys draws k
 documents without replacement, in proportion to their weights.
+
+Everything that is learnt counts each distinct text once, and near copies of an unwanted text are
+one example. Otherwise the ordinary words of one much-copied unwanted text would speak against all
+clean documents of its language.
 """
 
 from collections.abc import Iterator
@@ -18,9 +22,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.llm import arrays
+from patronage.llm.copies import distinct_texts, text_digest
 from patronage.llm.corpus import doc_id, identified_bytes, share, stored
 from patronage.llm.counting import count_cells
 from patronage.llm.hashing import bucket_of, hash_grams, hash_words, mix
+from patronage.llm.near_duplicates import near_duplicate_groups
 from patronage.operators.sequence import in_sequence
 
 # Single tokens have most buckets to themselves, so that a rare one is not lost among common ones.
@@ -73,7 +79,7 @@ def resample(
 
     Rows without an id are left out, and rows that share one are one document. Null and blank texts
     have no weight and are never kept. Null labels and labels of unknown documents are ignored, and
-    a document is a target only if all its labels say so. Equal keys rank by id.
+    a text is a target only if all labels of all its copies say so. Equal keys rank by id.
 
     Args:
         docs: `doc_id` and `text`.
@@ -81,7 +87,7 @@ def resample(
         keep: the k of the draw. By default a quarter of the target documents stays out of the
             model, and k is chosen so that the draw best tells them from the other labelled ones.
             If either kind is missing, nothing speaks against any document and all are drawn.
-        max_labelled: the most labelled documents to learn from, picked by a hash of their id.
+        max_labelled: the most labelled texts to learn from, picked by a hash of their least id.
             The raw model always covers the whole corpus.
         seed: decides the noise, together with each id, so a rerun or retried task draws alike.
 
@@ -90,8 +96,10 @@ def resample(
     """
     texts = identified_bytes(docs)
     examples = stored(_examples(texts, labels, max_labelled, hold_out=keep is None))
-    roles = examples.select("doc_id", "in_model", (~F.col("target")).alias("unwanted"))
-    marked = texts.join(F.broadcast(roles), "doc_id", "left").fillna(False)
+    examples = stored(_without_unwanted_near_copies(examples, texts))
+    roles = examples.select("digest", "in_model", (~F.col("target")).alias("unwanted"))
+    once = distinct_texts(texts).select("utf8", text_digest())
+    marked = once.join(F.broadcast(roles), "digest", "left").drop("digest").fillna(False)
     counts = count_cells(marked, _cells, len(_COUNTS) * _BUCKETS).reshape(len(_COUNTS), -1)
     model = share(docs, _fit(counts))
 
@@ -119,13 +127,22 @@ def _examples(texts: DataFrame, labels: DataFrame, most: int, hold_out: bool) ->
         .dropna()
         .groupBy("doc_id")
         .agg(F.bool_and("target").alias("target"))
-        .join(texts.select("doc_id"), "doc_id", "semi")
+        .join(texts.select("doc_id", text_digest()), "doc_id")
+        .groupBy("digest")
+        .agg(F.min("doc_id").alias("doc_id"), F.bool_and("target").alias("target"))
         .orderBy(lot, "doc_id")
         .limit(most)
         .withColumn("in_model", F.col("target") & ~held_out)
     )
 
 
+def _without_unwanted_near_copies(examples: DataFrame, texts: DataFrame) -> DataFrame:
+    ids = examples.where(~F.col("target")).select("doc_id")
+    unwanted = texts.join(F.broadcast(ids), "doc_id").withColumnRenamed("utf8", "text")
+    copies = near_duplicate_groups(stored(unwanted)).where(~F.col("kept"))
+    return examples.join(copies, "doc_id", "anti")
+
+
 def _fit(counts: np.ndarray) -> _Model:
     """Compare each feature's probability in target text with that in raw text.
 
@@ -141,7 +158,7 @@ def _fit(counts: np.ndarray) -> _Model:
 
 
 def _best_cut(keyed: DataFrame, examples: DataFrame) -> float:
-    """The key that misjudges the fewest labelled documents, amid the widest such gap."""
+    """The key that misjudges the fewest distinct labelled texts, amid the widest such gap."""
     judged = keyed.dropna().join(F.broadcast(examples.where(~F.col("in_model"))), "doc_id")
     table = judged.select("key", "target").toArrow().sort_by("key")
     keys, target = table["key"].to_numpy(), table["target"].to_numpy()

@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from patronage.llm import queries
-from patronage.llm.corpus import read_corpus_table
+from patronage.llm.copies import distinct_texts
+from patronage.llm.corpus import identified_bytes, read_corpus_table
 from patronage.llm.resampling import gumbel_noise, resample
 from tests.llm.support import by_id, documents, prose, table
 
@@ -53,6 +54,34 @@ def test_one_stray_insult_does_not_condemn_a_short_text(spark):
     assert kept(resample(documents(spark, texts), known)) & {400, 401} == {400}
 
 
+def test_copies_of_one_toxic_text_change_nothing_for_the_others(spark):
+    """The insult is made up. Copies of the first text, half with labels, are a third of all."""
+    texts = [prose(at) if at % 5 else f"zzork {prose(at)} zzork" for at in range(400)]
+    known = [(at, at % 5 > 0) for at in range(200)]
+    alone = by_id(resample(documents(spark, texts), labels(spark, known)))
+    known += [(at, False) for at in range(400, 500)]
+    found = by_id(resample(documents(spark, texts + texts[:1] * 200), labels(spark, known)))
+    assert all(found[key].log_weight == row.log_weight for key, row in alone.items())
+    assert len(found) == 600
+    assert {key for key, row in found.items() if row.kept} == {at for at in range(400) if at % 5}
+
+
+def test_near_copies_of_one_toxic_text_do_not_condemn_its_ordinary_words(spark):
+    """The insult is made up. Text 400 is clean, and has five words of the much-copied text."""
+    texts = [prose(at) if at % 5 else f"zzork {prose(at)} zzork" for at in range(400)]
+    texts.append(" ".join([prose("clean"), *sorted(prose(0).split(), key=len)[-5:]]))
+    texts += [f"{texts[0]} {at}" for at in range(200)]
+    known = [(at, at % 5 > 0) for at in range(200)] + [(at, False) for at in range(401, 501)]
+    drawn = kept(resample(documents(spark, texts), labels(spark, known)))
+    assert drawn == {at for at in range(400) if at % 5} | {400}
+
+
+def test_each_distinct_text_is_taken_once(spark):
+    texts = [f"text {at % 300}" for at in range(450)] + [""] * 3
+    found = distinct_texts(identified_bytes(documents(spark, texts))).collect()
+    assert sorted(bytes(row.utf8).decode() for row in found) == sorted(set(texts))
+
+
 def test_a_given_size_is_met_whatever_the_partitions(corpus):
     docs, known = corpus
     drawn = by_id(resample(docs, known, keep=80))
