@@ -1,15 +1,9 @@
 """Take each distinct text of a corpus once, without shuffling the whole corpus."""
 
-from collections.abc import Iterator
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.llm.corpus import share
+from patronage.llm.corpus import stored
 
 _FILTER_WORDS = 1 << 20
 
@@ -22,30 +16,15 @@ def text_digest() -> Column:
 def distinct_texts(texts: DataFrame) -> DataFrame:
     """Each distinct value of `utf8` once.
 
-    A bit filter of a fixed size marks the hashes that repeat, and only marked texts are shuffled
+    A bit filter of a bounded size marks the hashes that repeat, and only marked texts are shuffled
     and compared. A text that is marked by chance costs its shuffle, but is never lost.
     """
     hashed = texts.select("utf8", F.shiftrightunsigned(F.xxhash64("utf8"), 1).alias("hash"))
+    word = (F.shiftright("hash", 6) % _FILTER_WORDS).alias("word")
+    bit = F.expr("shiftleft(1L, int(hash % 64))")
     repeated = hashed.groupBy("hash").count().where(F.col("count") > 1)
-    marks = (
-        repeated.groupBy((F.shiftright("hash", 6) % _FILTER_WORDS).alias("word"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, int(hash % 64))")).alias("bits"))
-        .toArrow()
-    )
-    words = np.zeros(_FILTER_WORDS, np.int64)
-    words[marks["word"].to_numpy()] = marks["bits"].to_numpy()
-    shared = share(texts, (words,))
-    single, marked = (
-        hashed.mapInArrow(partial(_with_mark, shared, mark), "utf8 binary") for mark in (0, 1)
-    )
-    return single.union(marked.distinct())
-
-
-def _with_mark(
-    shared: Broadcast, mark: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    (words,) = shared.value
-    for batch in batches:
-        hashes = batch["hash"].to_numpy()
-        marks = (words[(hashes >> 6) % _FILTER_WORDS] >> (hashes % 64)) & 1
-        yield batch.select(["utf8"]).filter(marks == mark)
+    marks = stored(repeated.groupBy(word).agg(F.bit_or(bit).alias("bits")))
+    joined = hashed.select("*", word).join(F.broadcast(marks), "word", "left")
+    marked = F.coalesce("bits", F.lit(0)).bitwiseAND(bit) != 0
+    single = joined.where(~marked).select("utf8")
+    return single.union(joined.where(marked).select("utf8").distinct())
