@@ -209,13 +209,27 @@ def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         yield held[arrays.group_bounds(held)[:-1]] % _TOKEN_BUCKETS + _UNWANTED_TEXTS * _BUCKETS
 
 
+def _worst_foreign_share(foreign: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Per text, the greatest share of foreign tokens in any of its passages or in all of it.
+
+    A passage starts at each of the places in `foreign`, so clean text around it cannot dilute it.
+    """
+    tokens, firsts = np.maximum(np.diff(bounds), 1), np.searchsorted(foreign, bounds)
+    doc = arrays.owners(firsts)
+    ends = np.minimum(foreign + _PASSAGE_FEATURES, bounds[doc + 1])
+    counted = np.searchsorted(foreign, ends) - np.arange(len(foreign)) - _STRAY_TOKENS
+    shares = np.maximum(np.diff(firsts) - _STRAY_TOKENS, 0) / tokens
+    np.maximum.at(shares, doc, counted / np.minimum(tokens[doc], _PASSAGE_FEATURES))
+    return shares
+
+
 def _weigh(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     model = _Model(*shared.value)
     for chunk in arrays.chunks(batches):
         features, bounds = _features(chunk)
         tokens = np.diff(bounds)
         sums = arrays.group_sums(model.log_ratios.take(features).mean(axis=0), bounds)
-        foreign = np.diff(np.searchsorted(np.flatnonzero(model.is_foreign[features[0]]), bounds))
-        sums += _FOREIGN_LOG_RATIO * np.maximum(foreign - _STRAY_TOKENS, 0)
+        foreign = np.flatnonzero(model.is_foreign[features[0]])
+        sums += _FOREIGN_LOG_RATIO * tokens * _worst_foreign_share(foreign, bounds)
         weights = pa.array(_PASSAGE_FEATURES * sums / np.maximum(tokens, 1), mask=tokens == 0)
         yield pa.record_batch({"doc_id": chunk["doc_id"], "log_weight": weights})

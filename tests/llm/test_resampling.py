@@ -76,6 +76,16 @@ def test_near_copies_of_one_toxic_text_do_not_condemn_its_ordinary_words(spark):
     assert drawn == {at for at in range(400) if at % 5} | {400}
 
 
+def test_a_toxic_passage_condemns_a_long_text_wherever_it_lies(spark):
+    """The insult is made up. Of the four long texts at the end, only the first lacks it."""
+    texts = [prose(at) if at % 5 else f"zzork {prose(at)} zzork" for at in range(400)]
+    words, passage = prose("long", 20_000).split(), " zzork ".join(map(prose, "abcdefgh", [20] * 8))
+    texts.append(" ".join(words))
+    texts += [" ".join([*words[:at], passage, *words[at:]]) for at in (0, 10_200, 20_000)]
+    known = labels(spark, [(at, at % 5 > 0) for at in range(200)])
+    assert kept(resample(documents(spark, texts), known)) & {400, 401, 402, 403} == {400}
+
+
 def test_each_distinct_text_is_taken_once(spark):
     texts = [f"text {at % 300}" for at in range(450)] + [""] * 3
     found = distinct_texts(identified_bytes(documents(spark, texts))).collect()
