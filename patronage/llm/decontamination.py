@@ -5,6 +5,7 @@ least w + 1 - q(k + 1) grams of q characters, all on k + 1 adjacent diagonals of
 matrix. So shared grams are counted in diagonal bands that overlap by k, as in Rasmussen, Stoye and
 Myers, "Efficient q-gram filters for finding all epsilon-matches over a given length" (2006). Only
 windows that reach the bound in a band are aligned, and only inside it. No match is lost.
+Quotations that are shorter than a window, or have a long word changed, are found word by word.
 
 The benchmark is broadcast in blocks of a measured size; the documents are never shuffled.
 """
@@ -13,6 +14,7 @@ import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +28,7 @@ from patronage.llm.arrays import Texts
 from patronage.llm.characters import LazyTable, lower_case
 from patronage.llm.corpus import identified_bytes, share, stored, utf8
 from patronage.llm.hashing import bucket_of, hash_grams
+from patronage.llm.quotations import Matches, Phrases, find_quotations, index_phrases
 from patronage.operators.sequence import in_sequence
 
 _SPACE = ord(" ")
@@ -41,26 +44,32 @@ class Tolerance:
     """What counts as a passage of a benchmark item.
 
     Texts are compared in lower case, with one space for each stretch of characters that are
-    neither letters nor digits.
+    neither letters nor digits. A passage is a close window, a verbatim run of words, or a whole
+    item with one word replaced, added or dropped.
 
     Attributes:
-        window: so many consecutive characters of an item must match; or all of a shorter item.
+        window: so many consecutive characters of an item are a window; or all of a shorter item.
         edits: the insertions, deletions and substitutions allowed in a window. A shorter item is
             allowed as many as leave it the same number of shared grams, and at least none.
         gram: the q of the q-grams. It affects only the speed.
-        shortest_item: shorter items are ignored, because they would match by chance.
+        shortest_item: shorter items match only verbatim and on word boundaries, because with edits
+            they would match by chance. A changed word must leave an item so many characters.
+        words: so many consecutive words of an item are a run; or all of an item with fewer.
     """
 
     window: int = 72
     edits: int = 5
     gram: int = 10
     shortest_item: int = 30
+    words: int = 13
 
     def __post_init__(self) -> None:
         if self.edits < 0 or not 1 <= self.gram <= self.shortest_item:
             raise ValueError("edits cannot be negative, and every item must hold a gram")
         if self.window + 1 - self.gram * (self.edits + 1) < 1:
             raise ValueError("so many edits could destroy every gram of a window")
+        if self.words < 1:
+            raise ValueError("a run cannot be empty")
 
 
 class _Index(NamedTuple):
@@ -75,6 +84,7 @@ class _Index(NamedTuple):
     gram_items: np.ndarray
     gram_places: np.ndarray
     may_occur: np.ndarray
+    phrases: tuple
 
 
 class _Windows(NamedTuple):
@@ -109,7 +119,8 @@ def find_passages(
 
     Returns:
         `doc_id`, `item_id`, the code points `start` to `end` of the document that the matching
-        windows lie in, give or take the allowed edits, and the fewest `edits` of any window.
+        passages lie in, give or take the allowed edits, and the fewest `edits` of any passage.
+        Outside a close window, a changed word counts with all its characters.
     """
     return _find_passages(identified_bytes(docs), benchmark, tolerance, block_bytes)
 
@@ -200,6 +211,7 @@ def _build_index(rows: list, tolerance: Tolerance) -> _Index:
         gram_items=arrays.owners(arrays.bounds_of(grams))[order],
         gram_places=places[order],
         may_occur=may_occur,
+        phrases=tuple(index_phrases(items, tolerance.words, tolerance.shortest_item)),
     )
 
 
@@ -210,26 +222,34 @@ def _search(
     for chunk in arrays.chunks(batches):
         raw = arrays.as_code_points(chunk["utf8"])
         texts, origins = _normalise(raw, folding)
-        for at, entry in _shared_grams(texts, index, tolerance):
-            candidates = _windows_that_reach_the_bound(at, entry, texts, index, tolerance)
-            for size, windows in _by_size(candidates, index):
-                edits, end = _align(windows, size, texts, index, tolerance)
-                close = edits <= index.edits[windows.item]
-                if not close.any():
-                    continue
-                doc, item, end = windows.doc[close], windows.item[close], end[close]
-                start = origins[np.maximum(end - size, texts.bounds[doc])] - raw.bounds[doc]
-                end = origins[np.minimum(end, texts.bounds[doc + 1]) - 1] + 1 - raw.bounds[doc]
-                firsts = arrays.group_bounds(doc, item)[:-1]
-                yield pa.record_batch(
-                    {
-                        "doc_id": chunk["doc_id"].take(doc[firsts]),
-                        "item_id": index.item_ids.take(item[firsts]),
-                        "start": np.minimum.reduceat(start, firsts),
-                        "end": np.maximum.reduceat(end, firsts),
-                        "edits": np.minimum.reduceat(edits[close], firsts).astype(np.int64),
-                    }
-                )
+        quotations = find_quotations(texts, Phrases(*index.phrases))
+        for found in chain(_close_windows(texts, index, tolerance), quotations):
+            doc, item = found.doc, found.item
+            if not len(doc):
+                continue
+            start = origins[found.start] - raw.bounds[doc]
+            end = origins[found.end - 1] + 1 - raw.bounds[doc]
+            firsts = arrays.group_bounds(doc, item)[:-1]
+            yield pa.record_batch(
+                {
+                    "doc_id": chunk["doc_id"].take(doc[firsts]),
+                    "item_id": index.item_ids.take(item[firsts]),
+                    "start": np.minimum.reduceat(start, firsts),
+                    "end": np.maximum.reduceat(end, firsts),
+                    "edits": np.minimum.reduceat(found.edits, firsts).astype(np.int64),
+                }
+            )
+
+
+def _close_windows(texts: Texts, index: _Index, tolerance: Tolerance) -> Iterator[Matches]:
+    for at, entry in _shared_grams(texts, index, tolerance):
+        candidates = _windows_that_reach_the_bound(at, entry, texts, index, tolerance)
+        for size, windows in _by_size(candidates, index):
+            edits, end = _align(windows, size, texts, index, tolerance)
+            start = np.maximum(end - size, texts.bounds[windows.doc])
+            end = np.minimum(end, texts.bounds[windows.doc + 1])
+            aligned = Matches(windows.doc, windows.item, start, end, edits)
+            yield aligned.take(edits <= index.edits[windows.item])
 
 
 def _shared_grams(

@@ -84,19 +84,52 @@ def test_reformatted_edited_and_partial_passages(spark):
     assert texts[0][passage.start : passage.end].strip(".") == item.strip(".")
 
 
+def test_short_items_match_verbatim_on_word_boundaries(spark):
+    items = benchmark(spark, [(1, "What is 7 x 8?"), (2, "Élan")])
+    texts = ["So: WHAT is 7 x 8, then?", "somewhat is 7 x 8", "what is 7 x 81", "élan", "élans"]
+    found = find_passages(documents(spark, [*texts, "what is 7 x 9"]), items).collect()
+    assert sorted(found) == [(0, 1, 4, 17, 0), (3, 2, 0, 4, 0)]
+
+
+def test_thirteen_words_are_a_passage_however_short(spark):
+    words = [f"w{at}" for at in range(40)]
+    texts = [" ".join(words[at : at + size]) for size in (13, 12) for at in range(28)]
+    found = find_passages(documents(spark, texts), benchmark(spark, [(1, " ".join(words))]))
+    assert sorted(found.collect()) == [(at, 1, 0, len(texts[at]), 0) for at in range(28)]
+
+
+def test_one_changed_word_does_not_hide_a_whole_item(spark):
+    """The item and its corrupted copies are made up. The last copy has two words replaced."""
+    words, other = [letter * 9 for letter in "abcdefg"], "z" * 20
+    copies = [
+        words[:at] + put + words[at + taken :]
+        for at in range(7)
+        for put, taken in (([other], 1), ([other], 0), ([], 1))
+    ]
+    copies.append([other if at in (3, 5) else word for at, word in enumerate(words)])
+    docs = documents(spark, [" ".join(copy) for copy in copies])
+    found = by_id(find_passages(docs, benchmark(spark, [(1, " ".join(words))])))
+    assert found.keys() == set(range(21))
+    assert found[9] == (9, 1, 0, 80, 20)
+
+
 def test_texts_that_share_very_many_grams(spark):
     items = benchmark(spark, [(1, "ab" * 60), (2, "ab" * 20 + "cd" * 30)])
     found = find_passages(documents(spark, ["ab" * 6000, "cd" * 20]), items).collect()
     assert found == [(0, 1, 0, 12000, 0)]
 
 
-def test_odd_rows(spark, odd, nothing):
+def test_odd_rows(spark, odd, odd_rows, nothing):
     twin, tail = prose("twin")[:200], prose("long", 150_000)[-100:]
     items = benchmark(spark, [(1, twin), (1, twin), (None, tail), (2, None), (3, ""), (4, "ba")])
     found = by_id(flag_contaminated(odd, items))
     assert len(found) == 9
     leaks = {key: [at.item_id for at in row.passages] for key, row in found.items() if row.passages}
-    assert leaks == {3: [None], 4: [1], 5: [1]}
+    expected = {3: [None], 4: [1], 5: [1]}
+    for key, text in dict(odd_rows).items():
+        if key is not None and "ba" in normalised(text or "").split():
+            expected.setdefault(key, []).append(4)
+    assert leaks == expected
     assert flag_contaminated(nothing, items).collect() == []
     assert find_passages(odd, benchmark(spark, [])).collect() == []
 
