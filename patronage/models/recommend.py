@@ -6,20 +6,26 @@ grows with the purchases and not with their pairs. A customer's candidates rank
 point at them, and all the rest of the catalogue follows by popularity.
 """
 
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.nulls import known
+from patronage.operators.reshape import stack
 from patronage.operators.sequence import in_sequence
-from patronage.operators.skew import lookup
+from patronage.operators.skew import hot_keys, lookup, shuffle_partitions
 from patronage.sources.scratch import materialize
 
 # Imagined observations that keep the rules of a rarely bought product modest.
 _PRIOR_OBSERVATIONS = 20
 # Confidences are summed as whole millionths, which makes the ranking reproducible.
 _POINTS = 1_000_000
+# A purchase unfolds into many pairs and candidates after its shuffle, which Spark cannot foresee.
+_PURCHASES_PER_TASK = 60_000
+# A history is read in stretches of so many products, which spreads a long one over the tasks.
+_STRETCH = 256
 
 
 class RuleSettings(NamedTuple):
@@ -69,18 +75,23 @@ def recommend_products(
         .distinct()
     )
 
-    best_sellers = _best_sellers(owned, catalogue.count(), offers)
-    by_rules = owned.join(_rules(owned, rules), "item").select(
-        "customer_id", F.col("next_item").alias("item"), "points"
+    tasks = max(shuffle_partitions(owned), owned.count() // _PURCHASES_PER_TASK)
+    choose = partial(
+        _choose,
+        later=later,
+        products=catalogue.count(),
+        offers=offers,
+        tasks=tasks,
+        large_customers=hot_keys(owned, "customer_id"),
     )
     chosen = materialize(
-        _choose(by_rules.unionByName(best_sellers), owned, later, offers)
+        choose(owned.join(_rules(owned, rules, tasks), "item", "left"))
         .join(catalogue, "item")
         .select("customer_id", "offer_rank", "product_id", "bought_later")
     )
     # Only customers who came back can score a hit, so the baseline needs no others.
-    returning = [rows.join(later, "customer_id", "left_semi") for rows in (best_sellers, owned)]
-    baseline = _choose(*returning, later, offers)
+    no_rules = dict.fromkeys(["next_items", "next_points"], F.lit(None).cast("array<int>"))
+    baseline = choose(owned.join(later, "customer_id", "left_semi").withColumns(no_rules))
     hits = [rows.where("bought_later").count() for rows in (chosen, baseline)]
     return Recommendations(chosen, OfferQuality(*hits))
 
@@ -92,56 +103,114 @@ def _catalogue_and_histories(training: DataFrame) -> tuple[DataFrame, DataFrame]
     )
     buyers = materialize(first_bought.groupBy("product_id").count())
     ranked = in_sequence(buyers, by=[-F.col("count"), "product_id"])
-    catalogue = materialize(ranked.select("product_id", F.col("position").alias("item")))
+    item = F.col("position").cast("int").alias("item")
+    catalogue = materialize(ranked.select("product_id", item))
     # The hash shuffles the products of one day, so that similar ids do not look related.
     order = ["order_date", F.xxhash64("customer_id", "product_id"), "product_id"]
     histories = in_sequence(first_bought, order, per="customer_id").join(catalogue, "product_id")
     return catalogue, materialize(histories.select("customer_id", "position", "item"))
 
 
-def _rules(owned: DataFrame, settings: RuleSettings) -> DataFrame:
-    places_after = F.sequence(F.col("position") + 1, F.col("position") + settings.reach)
-    neighbours = owned.select(
-        "customer_id", F.explode(places_after).alias("position"), F.col("item").alias("earlier")
-    ).join(owned, ["customer_id", "position"])
+def _neighbours(owned: DataFrame, reach: int, tasks: int) -> DataFrame:
+    """Each `item` with every `earlier` one that lies up to `reach` places before it."""
+    length, position = max(_STRETCH, reach), F.col("position")
+    home = F.floor(position / length)
+    # The last products of a stretch are lent to the next one.
+    stretches = F.explode(F.sequence(home, F.floor((position + reach) / length)))
+    in_order = Window.partitionBy("customer_id", "stretch").orderBy("position")
+    before = F.array(*[F.lag("item", places).over(in_order) for places in range(1, reach + 1)])
+    return (
+        owned.withColumn("stretch", stretches)
+        .repartition(tasks, "customer_id", "stretch")
+        .withColumn("before", before)
+        .where(F.col("stretch") == home)
+        .select("item", F.explode("before").alias("earlier"))
+        .where(known("earlier"))
+    )
+
+
+def _rules(owned: DataFrame, settings: RuleSettings, tasks: int) -> DataFrame:
+    """One row for each item that starts rules, with their `next_items` and `next_points`."""
+    pairs = materialize(
+        _neighbours(owned, settings.reach, tasks)
+        .groupBy(F.least("item", "earlier").alias("a"), F.greatest("item", "earlier").alias("b"))
+        .count()
+    )
     both_ways = F.array(
-        F.struct("item", F.col("earlier").alias("next_item")),
-        F.struct(F.col("earlier").alias("item"), F.col("item").alias("next_item")),
+        F.struct(F.col("a").alias("item"), F.col("b").alias("next_item")),
+        F.struct(F.col("b").alias("item"), F.col("a").alias("next_item")),
     )
-    links = materialize(neighbours.select(F.inline(both_ways)).groupBy("item", "next_item").count())
+    links = pairs.select(F.inline(both_ways), "count")
     observations = links.groupBy("item").agg(F.sum("count").alias("observations"))
     confidence = F.col("count") / (F.col("observations") + _PRIOR_OBSERVATIONS)
+    rule = F.struct("next_item", F.floor(confidence * _POINTS).cast("int").alias("points"))
     return materialize(
         lookup(links.where(F.col("count") >= settings.least_support), observations, ["item"])
         .where(confidence >= settings.least_confidence)
-        .select("item", "next_item", F.floor(confidence * _POINTS).alias("points"))
+        .groupBy("item")
+        .agg(F.collect_list(rule).alias("rules"))
+        .selectExpr("item", "rules.next_item AS next_items", "rules.points AS next_points")
     )
 
 
-def _best_sellers(owned: DataFrame, products: int, offers: int) -> DataFrame:
+def _best_sellers(offers: int) -> Column:
     """For a customer who owns n products, the n + `offers` most popular: enough are new to them.
 
     Each owned product contributes one of these, so a large customer's list is built in parallel.
     """
-    position = F.col("position")
-    items = F.sequence(F.when(position == 1, 1).otherwise(position + offers), position + offers)
-    return owned.select(
-        "customer_id", F.explode(items).alias("item"), F.lit(0).alias("points")
-    ).where(F.col("item") <= products)
+    position = F.col("position").cast("int")
+    return F.sequence(F.when(position == 1, 1).otherwise(position + offers), position + offers)
+
+
+def _choose(
+    owned: DataFrame,
+    later: DataFrame,
+    products: int,
+    offers: int,
+    tasks: int,
+    large_customers: list[str],
+) -> DataFrame:
+    """Each customer's best candidates, from their items with the rules that these start.
+
+    A customer's purchases meet in one task before they unfold, so the candidates are not shuffled.
+    Only those of the large customers are, to spread them. `later` only marks the hits.
+    """
+    purchases = owned.unionByName(later, allowMissingColumns=True)
+    is_large = F.col("customer_id").isin(large_customers)
+    groups = [purchases.where(~is_large).repartition(tasks, "customer_id")]
+    if large_customers:
+        groups.append(purchases.where(is_large).repartition(tasks, "customer_id", "item"))
+    return stack(_best(_candidates(rows, products, offers), offers) for rows in groups)
+
+
+def _candidates(purchases: DataFrame, products: int, offers: int) -> DataFrame:
+    """A row without `points` for each purchase itself, and one for each item that it suggests."""
+    suggested = [F.coalesce(items, F.array()) for items in ("next_items", _best_sellers(offers))]
+    items = F.concat(F.array("item"), *suggested)
+    is_suggested = F.col("place") > 0
+    points = F.coalesce(F.get("next_points", F.col("place") - 1), F.lit(0))
+    return (
+        purchases.select("*", F.posexplode(items).alias("place", "candidate"))
+        .where(F.col("candidate") <= products)
+        .select(
+            "customer_id",
+            F.col("candidate").alias("item"),
+            F.when(is_suggested, points).alias("points"),
+            (~is_suggested & known("position")).alias("is_owned"),
+            known("bought_later").alias("bought_later"),
+        )
+    )
 
 
-def _choose(candidates: DataFrame, owned: DataFrame, later: DataFrame, offers: int) -> DataFrame:
-    """Each customer's best candidates that they do not own. `later` only marks the hits."""
-    ownership = owned.select("customer_id", "item", F.lit(True).alias("is_owned"))
+def _best(candidates: DataFrame, offers: int) -> DataFrame:
+    """Each customer's best candidates that they do not own."""
     ranking = Window.partitionBy("customer_id").orderBy(F.desc("points"), "item")
     return (
-        candidates.unionByName(ownership, allowMissingColumns=True)
-        .unionByName(later, allowMissingColumns=True)
-        .groupBy("customer_id", "item")
+        candidates.groupBy("customer_id", "item")
         .agg(
             F.sum("points").alias("points"),
-            (F.count("is_owned") > 0).alias("is_owned"),
-            (F.count("bought_later") > 0).alias("bought_later"),
+            F.bool_or("is_owned").alias("is_owned"),
+            F.bool_or("bought_later").alias("bought_later"),
         )
         .where(known("points") & ~F.col("is_owned"))
         .withColumn("offer_rank", F.row_number().over(ranking))

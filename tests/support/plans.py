@@ -17,6 +17,26 @@ class Plans(list):
         """The files of stored tables that any of them reads."""
         return {file for rows in self for file in rows.inputFiles() if "/tables/" in file}
 
+    def shuffled_rows(self):
+        """How many rows they put through shuffles, found by computing each of them again."""
+        total = 0
+        for rows in list(self):
+            plan = rows.select("*")._jdf.queryExecution().executedPlan()
+            plan.execute().count()
+            total += _shuffled_rows(plan)
+        return total
+
+
+def _shuffled_rows(node):
+    kind = node.nodeName()
+    if kind == "AdaptiveSparkPlan":
+        return _shuffled_rows(node.executedPlan())
+    if kind.endswith("QueryStage"):
+        return _shuffled_rows(node.plan())
+    own = node.metrics().apply("shuffleRecordsWritten").value() if kind == "Exchange" else 0
+    children = node.children()
+    return own + sum(_shuffled_rows(children.apply(at)) for at in range(children.size()))
+
 
 def watched_plans(monkeypatch):
     """From now on, note each frame before it is written as Parquet or collected."""

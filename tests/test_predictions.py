@@ -13,6 +13,7 @@ from patronage.queries.registry import QUERIES
 from patronage.sources.store import TableStore
 from patronage.sources.tables import read_lines
 from tests.support.history import dated_lines
+from tests.support.plans import watched_plans
 from tests.support.tables import frame, line
 
 
@@ -105,6 +106,33 @@ def test_recommendations(spark, request, data):
         assert hits > 1.3 * baseline
 
 
+def overlapping_histories(spark):
+    """Each of 400 customers buys 20 of 60 products, and one of them comes back much later."""
+    return spark.range(8001).selectExpr(
+        "string(id % 400) AS customer_id",
+        "string(pmod(hash(id), 60)) AS product_id",
+        "date_add(DATE '2024-01-01', int(if(id < 8000, id DIV 400, 300))) AS order_date",
+    )
+
+
+def test_candidates_are_not_shuffled(spark, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    lines = overlapping_histories(spark)
+    plans = watched_plans(monkeypatch)
+    assert recommend.recommend_products(lines).offers.count() == 4000
+    assert plans.shuffled_rows() < 10 * lines.count()
+
+
+def test_splitting_a_customer_over_tasks_changes_no_offer(spark, monkeypatch):
+    lines = overlapping_histories(spark)
+    whole = recommend.recommend_products(lines)
+    monkeypatch.setattr(recommend, "_STRETCH", 7)
+    monkeypatch.setattr(recommend, "hot_keys", lambda *_arguments: ["0", "1"])
+    split = recommend.recommend_products(lines)
+    assert sorted(split.offers.collect()) == sorted(whole.offers.collect())
+    assert split.quality == whole.quality
+
+
 @pytest.mark.parametrize(
     ("model", "held_out_days", "outcome"),
     [
