@@ -78,6 +78,15 @@ def test_table_keeps_one_key(spark, target):
         store.upsert("t", pairs(spark, {1: 1}), ["value"])
 
 
+def test_earlier_changes_outlast_a_new_key(spark, target):
+    store = TableStore(spark, target)
+    store.replace("t", pairs(spark, {1: 1, 2: 2}))
+    store.upsert("t", pairs(spark, {1: 7}), ["key"])
+    store.rekey("t", ["value"])
+    store.upsert("t", pairs(spark, {3: 2}), ["value"])
+    assert bag(store.read("t")) == bag([(1, 7), (3, 2)])
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     written = materialize(spark.range(3)).inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
