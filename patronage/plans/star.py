star_schema_build: shuffle the lines less often and narrower

Symptom: Building and reading the star shuffled about 15 times its input.
Evidence: On 1.7 million lines, 515 of 663 MB were five shuffles of every line: two just to find the customer key, three with all five place columns, and one with the customer's text.
Fix: Reorder the joins. The customer key is put on the table of days, so a line needs one join for it; the place is keyed first; reading back joins the narrowest dimension first. No broadcast is forced and keys keep their values.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1019 -> 908 s, shuffle 4.52 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 1.48 -> 1.53 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 420 -> 336 MB; at 6 GB of input CPU 4613 -> 4092 s, shuffle 44.64 -> 29.13 GB, spill 0.00 -> 0.00 GB, read 9.49 -> 9.51 GB, longest task 15 -> 22 s, peak JVM execution memory of a task 841 -> 876 MB; with hot keys, at 1 GB of input CPU 1051 -> 955 s, shuffle 4.73 -> 3.45 GB, spill 0.00 -> 0.00 GB, read 1.56 -> 1.58 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 361 -> 336 MB.

@@ -41,13 +41,7 @@ def build_star(store: TableStore, lines: DataFrame) -> None:
     }
     with store.transaction():
         run_together(store.spark, *[partial(_store_members, store, *of) for of in members.items()])
-        day = ["customer_id", "order_date"]
-        facts = lookup(lines, days.select(*day, "version_no"), day, "left")
-        # A line without a version is one of the unknown customer, whose columns are all null.
-        facts = facts.withColumn("customer_id", F.when(known("version_no"), F.col("customer_id")))
-        for key, (table, identity) in DIMENSIONS.items():
-            facts = lookup(facts, store.read(table).select(key, *identity), identity, "left")
-        store.replace(catalog.STAR_FACTS, facts.select(*LINE_FACTS, *DIMENSIONS))
+        store.replace(catalog.STAR_FACTS, _facts(store, lines, days))
         if wrong := unresolved_keys(store).first():
             raise ValueError(f"{wrong.key} {wrong.value} names {wrong.members} dimension rows")
 
@@ -73,7 +67,9 @@ def read_star(store: TableStore) -> DataFrame:
     """Every stored fact with the main columns of its three dimension rows."""
     facts = store.read(catalog.STAR_FACTS)
     joined = facts
-    for key, (table, _) in DIMENSIONS.items():
+    # What one join adds goes through the shuffles of the later ones, so the narrowest is first.
+    for key in ("product_key", "customer_key", "place_key"):
+        table, _ = DIMENSIONS[key]
         joined = lookup(joined, store.read(table), [key])
     customer = ["customer_id", "version_no", "customer_name", "segment"]
     return joined.select(*facts.columns, *customer, "product_id", "category", *PLACE)
@@ -86,3 +82,21 @@ def _store_members(store: TableStore, key: str, members: DataFrame) -> None:
         unknown = store.spark.range(UNKNOWN_KEY, UNKNOWN_KEY + 1, numPartitions=1).toDF(key)
         keyed = keyed.unionByName(unknown, allowMissingColumns=True)
     store.replace(table, keyed)
+
+
+def _facts(store: TableStore, lines: DataFrame, days: DataFrame) -> DataFrame:
+    """The lines with the keys of the stored dimensions, found by one join for each.
+
+    Each join trades text for a key, so the place, which has the most text, goes first.
+    """
+    day = ["customer_id", "order_date"]
+    keys_by_day = _with_key(store, days, "customer_key").select(*day, "customer_key")
+    facts = lookup(_with_key(store, lines, "place_key"), keys_by_day, day, "left").withColumn(
+        "customer_key", F.when(known(*day), F.col("customer_key")).otherwise(UNKNOWN_KEY)
+    )
+    return _with_key(store, facts, "product_key").select(*LINE_FACTS, *DIMENSIONS)
+
+
+def _with_key(store: TableStore, rows: DataFrame, key: str) -> DataFrame:
+    table, identity = DIMENSIONS[key]
+    return lookup(rows, store.read(table).select(key, *identity), identity, "left")

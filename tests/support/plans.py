@@ -26,6 +26,21 @@ class Plans(list):
             total += _shuffled_rows(plan)
         return total
 
+    def shuffles_of(self, column):
+        """For each planned shuffle that carries this column, all the columns that it carries."""
+        plans = [rows.select("*")._jdf.queryExecution().executedPlan() for rows in self]
+        return [found for plan in plans for found in _shuffled_columns(plan) if column in found]
+
+
+def _shuffled_columns(node):
+    if node.nodeName() == "AdaptiveSparkPlan":
+        node = node.executedPlan()
+    if node.nodeName() == "Exchange":
+        yield set(node.schema().fieldNames())
+    children = node.children()
+    for at in range(children.size()):
+        yield from _shuffled_columns(children.apply(at))
+
 
 def _shuffled_rows(node):
     kind = node.nodeName()
