summary_change_report: roll the history up once, not twice

Symptom: Comparing customers before and after the feed shuffled about five times the input.
Evidence: With 1.7 million lines and 300,000 messages, the history was shuffled by order twice (91 MB alone, 115 MB with the feed) and then summed by customer twice.
Fix: The order roll-up can be told which lines are the earlier ones and gives both states in one pass, also for huge orders. It runs in as many tasks as the two passes had together. Other callers do no extra work.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 662 -> 482 s, shuffle 3.11 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.56 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 1007 -> 346 MB; at 6 GB of input CPU 2454 -> 1584 s, shuffle 19.09 -> 13.16 GB, spill 0.00 -> 0.00 GB, read 5.08 -> 3.37 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 889 -> 570 MB; with hot keys, at 1 GB of input CPU 709 -> 469 s, shuffle 3.06 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.55 GB, longest task 13 -> 4 s, peak JVM execution memory of a task 1074 -> 346 MB.

@@ -36,15 +36,17 @@ def customer_totals(orders: DataFrame, *more: Column) -> DataFrame:
     Everything that the dimension and the summary need comes from this one partial aggregation,
     so neither has to sort a customer's orders. `more` adds further aggregates to the pass.
     """
-    return orders.groupBy("customer_id").agg(
-        F.min("order_date").alias("first_order_date"),
-        F.max("order_date").alias("last_order_date"),
-        F.count("*").alias("total_orders"),
-        F.count("order_date").alias("dated_orders"),
-        F.count("order_revenue").alias("priced_orders"),
-        F.sum("order_revenue").cast(money(30)).alias("total_revenue"),
-        *more,
-    )
+    totals = _totals(F.col("order_date"), F.col("order_revenue"), F.count("*"))
+    return orders.groupBy("customer_id").agg(*totals, *more)
+
+
+def earlier_totals() -> Column:
+    """Aggregate: a customer's totals before a load, as a struct; null if they had no order then.
+
+    It needs an order-level table that was told which lines are the earlier ones.
+    """
+    day, orders = F.when(F.col("is_earlier"), F.col("order_date")), F.count_if("is_earlier")
+    return F.when(orders > 0, F.struct(*_totals(day, F.col("earlier_revenue"), orders)))
 
 
 def with_anchor(rows: DataFrame, day: str = "last_order_date") -> DataFrame:
@@ -114,6 +116,17 @@ def corrected_totals(lines: DataFrame) -> DataFrame:
     return customer_totals(orders_counted_once(lines)).unionByName(latest, allowMissingColumns=True)
 
 
+def _totals(day: Column, revenue: Column, orders: Column) -> list[Column]:
+    return [
+        F.min(day).alias("first_order_date"),
+        F.max(day).alias("last_order_date"),
+        orders.alias("total_orders"),
+        F.count(day).alias("dated_orders"),
+        F.count(revenue).alias("priced_orders"),
+        F.sum(revenue).cast(money(30)).alias("total_revenue"),
+    ]
+
+
 def _means(order_value: DecimalType, gap: DecimalType) -> dict[str, Column]:
     # The gaps between a customer's dated orders add up to the span from the first to the last.
     span = F.datediff("last_order_date", "first_order_date")

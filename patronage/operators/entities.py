@@ -5,7 +5,7 @@ Text compares exactly, so an id whose attributes vary between lines has one row
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 
 @dataclass(frozen=True)
@@ -29,8 +29,10 @@ class Entity:
         """All columns, in order."""
         return [*self.grain, *self.attributes]
 
-    def of(self, lines: DataFrame) -> DataFrame:
-        """The entity's rows for these lines."""
+    def of(self, lines: DataFrame, *more: Column) -> DataFrame:
+        """The entity's rows for these lines, or each distinct one with the aggregates `more`."""
+        if more:
+            return lines.groupBy(self.columns).agg(*more)
         rows = lines.select(self.columns)
         return rows.distinct() if self.distinct else rows
 

@@ -32,20 +32,27 @@ def order_sums() -> list[Column]:
     ]
 
 
-def order_level_base(lines: DataFrame) -> DataFrame:
+def order_level_base(lines: DataFrame, earlier: Column | None = None) -> DataFrame:
     """One row per customer, order and order date, with the warehouse's established totals.
 
     These totals over-count on purpose, so that they agree with the figures on record: each line
     is charged with all lines of its order and product, once for each distinct order header.
     Both repeats are applied as factors, so k equal lines never become k * k rows. Lines without
     an order or a product are left out. `reconcile_orders` gives the true totals.
+
+    `earlier` marks the lines that were there before a load. The same pass then also tells what
+    those lines alone give: `is_earlier` if they give the row at all, and its `earlier_revenue`.
     """
-    lines = lines.where(known("order_id"))
-    huge_orders = hot_keys(lines, "order_id")
-    if not huge_orders:
-        return _roll_up(lines)
-    is_huge = F.col("order_id").isin(huge_orders)
-    return _roll_up(lines.where(~is_huge)).union(_roll_up_huge(lines.where(is_huge)))
+    # Two states take more memory per order than one, so they get the tasks of two roll-ups.
+    tasks = None if earlier is None else 2 * shuffle_partitions(lines)
+    is_earlier = F.lit(False) if earlier is None else earlier
+    lines = lines.where(known("order_id")).withColumn("is_earlier", is_earlier)
+    if huge_orders := hot_keys(lines, "order_id"):
+        is_huge = F.col("order_id").isin(huge_orders)
+        base = _roll_up(lines.where(~is_huge), tasks).union(_roll_up_huge(lines.where(is_huge)))
+    else:
+        base = _roll_up(lines, tasks)
+    return base.drop("is_earlier", "earlier_revenue") if earlier is None else base
 
 
 def sequence_orders(base: DataFrame) -> DataFrame:
@@ -121,14 +128,28 @@ def _line_measures() -> dict[str, Column]:
     }
 
 
-def _roll_up(lines: DataFrame) -> DataFrame:
+def _if_earlier(value: Column) -> Column:
+    return F.when(F.col("is_earlier"), value)
+
+
+def _any_earlier() -> Column:
+    return F.bool_or("is_earlier").alias("is_earlier")
+
+
+def _earlier_sales() -> Column:
+    return F.sum(_if_earlier(F.col("sales")))
+
+
+def _roll_up(lines: DataFrame, tasks: int | None) -> DataFrame:
     """For orders that fit a task. Item and header columns are each read and shuffled once."""
-    lines = lines.repartition("order_id")
+    lines = lines.repartition(tasks, "order_id") if tasks else lines.repartition("order_id")
     same_item = Window.partitionBy(_ITEM_KEY)
     charges = lines.where(known("product_id")).select(
         "order_id",
         "customer_id",
         *[F.sum(value).over(same_item).alias(name) for name, value in _line_measures().items()],
+        "is_earlier",
+        _if_earlier(_earlier_sales().over(same_item)).alias("earlier_revenue"),
     )
     return _times_headers(_summed(charges).join(_headers(lines).hint("merge"), "order_id"))
 
@@ -136,11 +157,16 @@ def _roll_up(lines: DataFrame) -> DataFrame:
 def _roll_up_huge(lines: DataFrame) -> DataFrame:
     """The same for orders of any size. Lines are summed before each shuffle, never by order."""
     items = lines.where(known("product_id"))
-    per_customer = items.groupBy(*_ITEM_KEY, "customer_id").agg(F.count("*").alias("lines"))
-    charges = lookup(per_customer, items.groupBy(_ITEM_KEY).agg(*order_sums()), _ITEM_KEY).select(
+    per_customer = items.groupBy(*_ITEM_KEY, "customer_id").agg(
+        F.count("*").alias("lines"), F.count_if("is_earlier").alias("earlier_lines"), _any_earlier()
+    )
+    per_item = items.groupBy(_ITEM_KEY).agg(*order_sums(), _earlier_sales().alias("earlier_sales"))
+    charges = lookup(per_customer, per_item, _ITEM_KEY).select(
         "order_id",
         "customer_id",
         *[(F.col(name) * F.col("lines")).alias(name) for name in _MEASURE_TYPES],
+        "is_earlier",
+        _if_earlier(F.col("earlier_sales") * F.col("earlier_lines")).alias("earlier_revenue"),
     )
     salts = min(4 * shuffle_partitions(lines), _MOST_SALTS)
     dated = salted_join(_summed(charges), _headers(lines), "order_id", F.col("customer_id"), salts)
@@ -148,19 +174,27 @@ def _roll_up_huge(lines: DataFrame) -> DataFrame:
 
 
 def _summed(charges: DataFrame) -> DataFrame:
-    sums = [F.sum(name).alias(name) for name in _MEASURE_TYPES]
-    return charges.groupBy("order_id", "customer_id").agg(*sums)
+    sums = [F.sum(name).alias(name) for name in (*_MEASURE_TYPES, "earlier_revenue")]
+    return charges.groupBy("order_id", "customer_id").agg(*sums, _any_earlier())
 
 
 def _headers(lines: DataFrame) -> DataFrame:
-    return ORDERS.of(lines).groupBy("order_id", "order_date").agg(F.count("*").alias("headers"))
+    return (
+        ORDERS.of(lines, _any_earlier())
+        .groupBy("order_id", "order_date")
+        .agg(F.count("*").alias("headers"), F.count_if("is_earlier").alias("earlier_headers"))
+    )
 
 
 def _times_headers(orders: DataFrame) -> DataFrame:
+    earlier_revenue = (F.col("earlier_revenue") * F.col("earlier_headers")).cast(money(20))
+    is_earlier = F.col("is_earlier") & (F.col("earlier_headers") > 0)
     return orders.select(
         *ORDER_KEY,
         *[
             (F.col(name) * F.col("headers")).cast(kind).alias(name)
             for name, kind in _MEASURE_TYPES.items()
         ],
+        is_earlier.alias("is_earlier"),
+        F.when(is_earlier, earlier_revenue).alias("earlier_revenue"),
     )

@@ -3,7 +3,9 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from patronage.functions.nulls import known
 from patronage.limits import DEFAULT_LIMITS, Limits
 from patronage.operators import customers, orders
 from patronage.operators.entities import CUSTOMERS
@@ -78,6 +80,22 @@ class Layers:
         """The same dimension from the lifespans, for a caller who needs no amounts."""
         return customers.dim_customers(self.customers, self.lifespans, self.limits)
 
+    def with_lines(self, added: DataFrame) -> "Layers":
+        """The layers of orders and profiles once these lines, of `BASE_INPUTS`, are added.
+
+        One pass writes the totals of both these layers and the new ones, so a caller who
+        compares the two reads and shuffles the history only once.
+        """
+        history = self.lines.select(*orders.BASE_INPUTS, F.lit(True).alias("is_earlier"))
+        lines = history.unionByName(added.withColumn("is_earlier", F.lit(False)))
+        base = orders.order_level_base(lines, earlier=F.col("is_earlier"))
+        earlier = customers.earlier_totals().alias("earlier")
+        both = materialize(customers.customer_totals(base, earlier))
+        self.totals = both.where(known("earlier")).select("customer_id", "earlier.*")
+        after = Layers(lines.drop("is_earlier"), self.limits)
+        after.totals = both.drop("earlier")
+        return after
+
 
 class StoredLayers(Layers):
     """The layers of a built warehouse, none of which needs the order lines again.
@@ -95,3 +113,7 @@ class StoredLayers(Layers):
         if self.limits == own_limits:
             self.summary = store.read(catalog.SUMMARY)
             self.dimension = self.dimension_alone = store.read(catalog.DIMENSION)
+
+    def with_lines(self, added: DataFrame) -> Layers:
+        """The layers once these lines are added. The totals from before are stored already."""
+        return Layers(self.lines.select(orders.BASE_INPUTS).unionByName(added), self.limits)

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from patronage.operators import accounts, acquisition, insights, segmentation, sketches
 from patronage.operators.orders import BASE_INPUTS
 from patronage.plans.concurrent import run_together
-from patronage.plans.layers import Layers
 from patronage.queries.context import Data, layers_of, lines_of, table_of
 from patronage.sources.scratch import materialize
 
@@ -87,7 +86,7 @@ def summary_change_report(spark: SparkSession, data: Data) -> DataFrame:
     before = layers_of(spark, data)
     messages = table_of(spark, data, "line_feed").select("message_id", *BASE_INPUTS)
     added = materialize(messages.distinct().drop("message_id"))
-    after = Layers(before.lines.select(BASE_INPUTS).union(added), before.limits)
+    after = before.with_lines(added)
     old, new = run_together(spark, lambda: before.profiles, lambda: after.profiles)
     return segmentation.profile_changes(old, new)
 
