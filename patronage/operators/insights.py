@@ -24,7 +24,8 @@ def revenue_buckets(summary: DataFrame, buckets: int = 5) -> DataFrame:
 
     Unknown revenue ranks first, ties go by customer id, and the larger buckets come first.
     """
-    rows = _to_rank(summary, buckets)
+    _check_buckets(buckets)
+    rows = _to_rank(summary)
     count = rows.count()
     size, larger = divmod(count, buckets)
     ends = [bucket * size + min(bucket, larger) for bucket in range(1, buckets)]
@@ -36,14 +37,17 @@ def revenue_buckets(summary: DataFrame, buckets: int = 5) -> DataFrame:
 def top_ltv_customers(summary: DataFrame, buckets: int = 5) -> DataFrame:
     """The rows of the first revenue bucket: by default the top fifth by lifetime value.
 
-    A sketch brackets the revenue at the bucket's edge. Rows above the bracket are in without
-    being shuffled, and only those within it are ranked.
+    A sketch brackets the revenue at the bucket's edge. Rows below the bracket are dropped at
+    once, those above it are in without being shuffled, and only those within it are ranked.
+    `summary` is scanned twice, so pass a written table.
     """
-    rows = _to_rank(summary, buckets)
+    _check_buckets(buckets)
     behind = F.coalesce(-F.col("total_revenue").cast("double"), F.lit(-math.inf))
     shares = [min(1.0, max(0.0, 1 / buckets + side * 3 / _ACCURACY)) for side in (-1, 1)]
-    count, bracket = rows.agg(F.count("*"), F.percentile_approx(behind, shares, _ACCURACY)).first()
+    sketch = F.percentile_approx(behind, shares, _ACCURACY)
+    count, bracket = summary.agg(F.count("*"), sketch).first()
     low, high = bracket or (0, 0)
+    rows = _to_rank(summary.where(behind <= high))
     is_above, is_within = behind < low, behind.between(low, high)
     above, within = rows.agg(F.count_if(is_above), F.count_if(is_within)).first()
     places_left = -(-count // buckets) - above
@@ -127,9 +131,12 @@ def _share(summary: DataFrame, condition: Column, count_name: str, share_name: s
     return counts.withColumn(share_name, percent(F.col(count_name), F.col("customers")))
 
 
-def _to_rank(summary: DataFrame, buckets: int) -> DataFrame:
+def _check_buckets(buckets: int) -> None:
     if buckets < 1:
         raise ValueError(f"buckets must be positive, got {buckets}")
+
+
+def _to_rank(summary: DataFrame) -> DataFrame:
     # The serial number lets even a long run of equal rows be cut into slices.
     serial = F.monotonically_increasing_id().alias("serial")
     return materialize(summary.select("customer_id", "total_revenue", serial))

@@ -55,13 +55,15 @@ def order_level_base(lines: DataFrame, earlier: Column | None = None) -> DataFra
     return base.drop("is_earlier", "earlier_revenue") if earlier is None else base
 
 
-def sequence_orders(base: DataFrame) -> DataFrame:
+def sequence_orders(base: DataFrame, count: int | None = None) -> DataFrame:
     """The fact table: a written order-level table with purchase number, gap and first-order flag.
 
     A customer's orders follow one another by date, undated ones last, then by id. Orders without
-    a customer form one sequence of their own.
+    a customer form one sequence of their own. A known `count` of the rows saves a pass.
     """
-    numbered = in_sequence(base, purchase_order(), per="customer_id", previous=["order_date"])
+    numbered = in_sequence(
+        base, purchase_order(), per="customer_id", previous=["order_date"], count=count
+    )
     return numbered.select(
         *base.columns,
         F.col("position").alias("order_number"),

@@ -1,6 +1,7 @@
 """Checks and inspections of the warehouse's layers."""
 
 from collections.abc import Mapping
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,17 +47,19 @@ def null_audit(lines: DataFrame) -> DataFrame:
 
 
 def build_audit(tables: Mapping[str, DataFrame], lines: str) -> DataFrame:
-    """One row from one pass: each table's row count, and the `null_audit` of the one of `lines`."""
-    gaps = {"null_order_dates": ~known("order_date"), "null_sales": ~known("sales")}
-    none = dict.fromkeys(gaps, F.lit(False))
-    rows = stack(
-        table.withColumns(gaps if name == lines else none).select(F.lit(name).alias("of"), *gaps)
+    """One row: each table's row count, and the `null_audit` of the one of `lines`.
+
+    All figures are plain counts of a single table, which Spark can take from Parquet footers.
+    """
+    gaps = {"null_order_dates": "order_date", "null_sales": "sales"}
+    nulls = [(F.count("*") - F.count(column)).alias(gap) for gap, column in gaps.items()]
+    counts = [
+        table.agg(F.count("*").alias(name), *(nulls if name == lines else []))
         for name, table in tables.items()
-    )
-    return rows.selectExpr(
-        *[f"count_if(of = '{name}') AS {name}" for name in tables],
-        *[f"count_if({gap}) AS {gap}" for gap in gaps],
-    )
+    ]
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), counts)
+    # From the footers of an empty table Spark counts null, not zero.
+    return rows.agg(*[F.zeroifnull(F.max(name)).alias(name) for name in (*tables, *gaps)])
 
 
 def repeated_orders(orders: DataFrame) -> DataFrame:

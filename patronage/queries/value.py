@@ -11,7 +11,8 @@ from patronage.sources.scratch import materialize
 
 def top_ltv_customers(spark: SparkSession, data: Data) -> DataFrame:
     """The top fifth of the customers by lifetime value."""
-    return insights.top_ltv_customers(layers_of(spark, data).summary)
+    revenues = layers_of(spark, data).summary.select("customer_id", "total_revenue")
+    return insights.top_ltv_customers(materialize(revenues))
 
 
 def revenue_concentration(spark: SparkSession, data: Data) -> DataFrame:

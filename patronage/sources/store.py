@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from patronage.operators.sieve import may_match
 from patronage.operators.skew import lookup
 from patronage.sources import files
+from patronage.sources.footers import counting_session
 from patronage.sources.tables import no_rows
 
 _COMMITS = "_commits"
@@ -100,6 +101,15 @@ class TableStore:
         """Like `read_around`, but exactly the rows with these keys."""
         return lookup(self.read_around(name, keys, near), keys, keys.columns, "left_semi")
 
+    def read_to_count(self, *names: str) -> dict[str, DataFrame]:
+        """The tables by name, as frames on which `count` reads only the footers of the files.
+
+        A table with hidden rows is still scanned. The frames belong to a session of their own.
+        """
+        reader = copy.copy(self)
+        reader.spark = counting_session(self.spark)
+        return {name: reader.read(name) for name in names}
+
     def create(self, name: str, schema: StructType, partition: str | None = None) -> None:
         """Start an empty table, unless there is one of this name.
 

@@ -19,18 +19,25 @@ class Plans(list):
 
     def shuffled_rows(self):
         """How many rows they put through shuffles, found by computing each of them again."""
-        total = 0
-        for rows in list(self):
-            plan = rows.select("*")._jdf.queryExecution().executedPlan()
-            plan.execute().count()
-            total += _shuffled_rows(plan)
-        return total
+        return self._measured("Exchange", "shuffleRecordsWritten")
+
+    def scanned_rows(self):
+        """How many rows they read from files, found by computing each of them again."""
+        return self._measured(("Scan parquet", "BatchScan"), "numOutputRows")
 
     def shuffles_of(self, column):
         """For each planned shuffle that carries this column, all the columns that it carries."""
         plans = [rows.select("*")._jdf.queryExecution().executedPlan() for rows in self]
         return [found for plan in plans for found in _shuffled_columns(plan) if column in found]
 
+    def _measured(self, kinds, metric):
+        total = 0
+        for rows in list(self):
+            plan = rows.select("*")._jdf.queryExecution().executedPlan()
+            plan.execute().count()
+            total += _metric_sum(plan, kinds, metric)
+        return total
+
 
 def _shuffled_columns(node):
     if node.nodeName() == "AdaptiveSparkPlan":
@@ -42,15 +49,15 @@ def _shuffled_columns(node):
         yield from _shuffled_columns(children.apply(at))
 
 
-def _shuffled_rows(node):
+def _metric_sum(node, kinds, metric):
     kind = node.nodeName()
     if kind == "AdaptiveSparkPlan":
-        return _shuffled_rows(node.executedPlan())
+        return _metric_sum(node.executedPlan(), kinds, metric)
     if kind.endswith("QueryStage"):
-        return _shuffled_rows(node.plan())
-    own = node.metrics().apply("shuffleRecordsWritten").value() if kind == "Exchange" else 0
-    children = node.children()
-    return own + sum(_shuffled_rows(children.apply(at)) for at in range(children.size()))
+        return _metric_sum(node.plan(), kinds, metric)
+    own = node.metrics().apply(metric).value() if kind.startswith(kinds) else 0
+    children = [node.children().apply(at) for at in range(node.children().size())]
+    return own + sum(_metric_sum(child, kinds, metric) for child in children)
 
 
 def watched_plans(monkeypatch):
